@@ -138,3 +138,28 @@ def market_page(spark: SparkSession, tables_dir: str, snapshot_at=None, page: in
     if snapshot_at is None:
         snapshot_at = raw.agg(F.max("snapshot_at")).scalar()
     return reports.market_page(raw, snapshot_at, page, per_page)
+
+
+def _with_mart(sql: str) -> str:
+    return sql.replace("{mart}", f"({models.DAILY_METRICS_SQL})")
+
+
+# Reference SQL (DuckDB) of each job, over a view named market_history.
+STAGING_MARKET_SQL = models.STAGING_MARKET_SQL
+DAILY_METRICS_SQL = models.DAILY_METRICS_SQL
+DAILY_READING_COUNTS_SQL = models.DAILY_READING_COUNTS_SQL
+LATEST_DAY_SQL = _with_mart(reports.LATEST_DAY_SQL)
+LATEST_DAY_ROWS_SQL = _with_mart(reports.LATEST_DAY_ROWS_SQL)
+TOP_MARKET_CAP_SQL = _with_mart(reports.TOP_MARKET_CAP_SQL)
+DAILY_TOP_MARKET_CAP_SQL = _with_mart(reports.DAILY_TOP_MARKET_CAP_SQL)
+PRICE_HISTORY_SQL = _with_mart(reports.PRICE_HISTORY_SQL)
+LATEST_ASSET_ROWS_SQL = reports.LATEST_ASSET_ROWS_SQL
+CHECK_NOT_NULL_SQL = _with_mart(quality.CHECK_NOT_NULL_SQL)
+CHECK_UNIQUE_GRAIN_SQL = _with_mart(quality.CHECK_UNIQUE_GRAIN_SQL)
+QUALITY_TESTS_SQL = _with_mart(quality.QUALITY_TESTS_SQL)
+LAYER_COUNTS_SQL = _with_mart(quality.LAYER_COUNTS_SQL)
+ASSET_RENAMES_SQL = hr.ASSET_RENAMES_SQL
+SNAPSHOT_ASSET_COUNTS_SQL = hr.SNAPSHOT_ASSET_COUNTS_SQL
+COIN_LISTING_SPANS_SQL = hr.COIN_LISTING_SPANS_SQL
+DAILY_DISTINCT_ASSETS_SQL = hr.DAILY_DISTINCT_ASSETS_SQL
+SNAPSHOT_GAPS_SQL = hr.SNAPSHOT_GAPS_SQL
