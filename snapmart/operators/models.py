@@ -76,12 +76,17 @@ def _exact_mean_duckdb(col: str) -> str:
     DuckDB's own decimal average is a DOUBLE, so the sum is taken as a scaled
     integer and divided with integer arithmetic.
     """
-    scaled = f"CAST(replace(CAST(CAST(sum({col}) AS DECIMAL(38,18)) AS VARCHAR), '.', '') AS HUGEINT)"
+    total = f"CAST(sum({col}) AS DECIMAL(38,18))"
+    scaled = (
+        f"(CAST(trunc({total}) AS HUGEINT) * CAST(1000000000000000000 AS HUGEINT) "
+        f"+ CAST(({total} - trunc({total})) * 1000000000000000000 AS HUGEINT))"
+    )
     n = f"count({col})"
     q = (
         f"(sign({scaled}) * ((2 * abs({scaled}) * 10000 + {n}) // (2 * {n})))"
     )
-    digits = f"lpad(CAST(abs({q}) AS VARCHAR), 23, '0')"
+    raw_digits = f"CAST(abs({q}) AS VARCHAR)"
+    digits = f"lpad({raw_digits}, CAST(greatest(length({raw_digits}), 23) AS INTEGER), '0')"
     text = (
         f"(CASE WHEN {q} < 0 THEN '-' ELSE '' END || left({digits}, length({digits}) - 22) "
         f"|| '.' || right({digits}, 22))"

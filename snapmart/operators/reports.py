@@ -9,12 +9,15 @@ from snapmart.schemas import MART_COLUMNS
 
 # Dashboard order for the top list: a NULL peak market cap sorts above every value
 # (the warehouse's DESC puts NULLs first); ties break on the mart keys so LIMIT is deterministic.
-TOP_ORDER = [
-    F.col("max_market_cap").desc_nulls_first(),
-    F.col("coin_id").asc_nulls_first(),
-    F.col("symbol").asc_nulls_first(),
-    F.col("name").asc_nulls_first(),
-]
+def top_order() -> list:
+    return [
+        F.col("max_market_cap").desc_nulls_first(),
+        F.col("coin_id").asc_nulls_first(),
+        F.col("symbol").asc_nulls_first(),
+        F.col("name").asc_nulls_first(),
+    ]
+
+
 TOP_COLUMNS = ["snapshot_date", "coin_id", "symbol", "max_market_cap", "total_volume"]
 
 
@@ -37,7 +40,7 @@ def latest_day_rows(mart: DataFrame, staging: DataFrame | None = None) -> DataFr
 
 def top_market_cap(day_rows: DataFrame, k: int = 10) -> DataFrame:
     """The k rows of the latest day with the highest peak market cap, in dashboard order."""
-    return day_rows.orderBy(*TOP_ORDER).limit(k).select(*TOP_COLUMNS)
+    return day_rows.orderBy(*top_order()).limit(k).select(*TOP_COLUMNS)
 
 
 def daily_top_market_cap(mart: DataFrame, k: int = 10) -> DataFrame:
@@ -46,7 +49,7 @@ def daily_top_market_cap(mart: DataFrame, k: int = 10) -> DataFrame:
     The row_number filter lets Spark insert a partial per-date limit before the
     shuffle, so at most k rows per date and map task move.
     """
-    w = Window.partitionBy("snapshot_date").orderBy(*TOP_ORDER)
+    w = Window.partitionBy("snapshot_date").orderBy(*top_order())
     ranked = mart.withColumn("position", F.row_number().over(w))
     return ranked.where(F.col("position") <= k).select(
         "snapshot_date",

@@ -6,7 +6,35 @@ widest fixed-point type Spark offers for the unbounded NUMERIC of the history.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "STRING": StringType(),
+    "INT": IntegerType(),
+    "BIGINT": LongType(),
+    "DATE": DateType(),
+    "TIMESTAMP": TimestampType(),
+    "DECIMAL(38,18)": DecimalType(38, 18),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A StructType from 'name TYPE, ...' text, built without a running session."""
+    fields = []
+    for part in ddl.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name]))
+    return StructType(fields)
 
 # Eight payload fields a loader takes from each API record, in table order.
 PAYLOAD_COLUMNS = [
@@ -42,19 +70,19 @@ RAW_DDL = (
     "price_change_percentage_24h DECIMAL(38,18), market_cap_rank INT, "
     "snapshot_at TIMESTAMP, source_file STRING, loaded_at TIMESTAMP"
 )
-RAW_SCHEMA = StructType.fromDDL(RAW_DDL)
+RAW_SCHEMA = _schema(RAW_DDL)
 
 LAKE_FILES_DDL = (
     "file_path STRING, ingestion_date DATE, ingestion_hour STRING, "
     "modified_at TIMESTAMP, size_bytes BIGINT, content STRING"
 )
-LAKE_FILES_SCHEMA = StructType.fromDDL(LAKE_FILES_DDL)
+LAKE_FILES_SCHEMA = _schema(LAKE_FILES_DDL)
 
 API_PAGES_DDL = (
     "fetch_id BIGINT, run_at TIMESTAMP, requested_at TIMESTAMP, vs_currency STRING, "
     "page INT, per_page INT, attempt INT, status_code INT, elapsed_ms INT, body STRING"
 )
-API_PAGES_SCHEMA = StructType.fromDDL(API_PAGES_DDL)
+API_PAGES_SCHEMA = _schema(API_PAGES_DDL)
 
 MART_COLUMNS = [
     "coin_id",
