@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 DECIMAL_TYPE = "decimal(38,18)"
 
+# A string holds a plain number when it is a JSON-style number: optional sign,
+# digits with an optional fraction, optional exponent, and nothing else.
+PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+# Bare NaN and infinities are not JSON, but a JSON document holding them is still
+# read: before parsing they are replaced by these stand-in numbers, far beyond the
+# range of every typed column, and printed back under their own names.
+NON_FINITE_STAND_INS = {"NaN": -1.2345e300, "Infinity": 1.2346e300, "-Infinity": -1.2346e300}
+
 
 def json_kind(v: Column) -> Column:
     """JSON type of a variant value: string, number, boolean, null, object or array.
@@ -53,7 +62,10 @@ def decimal_value(v: Column, kind: Column) -> Column:
     """
     return (
         F.when(kind == "number", F.try_variant_get(v, "$", DECIMAL_TYPE))
-        .when(kind == "string", F.try_variant_get(v, "$", "string").try_cast(DECIMAL_TYPE))
+        .when(
+            (kind == "string") & F.try_variant_get(v, "$", "string").rlike(PLAIN_NUMBER_PATTERN),
+            F.try_variant_get(v, "$", "string").try_cast(DECIMAL_TYPE),
+        )
     )
 
 
@@ -70,4 +82,23 @@ def value_is_bad(v: Column, kind: Column, typed: Column) -> Column:
 def json_text(v: Column, kind: Column) -> Column:
     """A value as JSON text; non-finite numbers print bare (NaN, Infinity)."""
     j = F.to_json(v)
-    return F.when((kind == "number") & j.startswith('"'), F.regexp_replace(j, '^"|"$', "")).otherwise(j)
+    as_double = F.try_variant_get(v, "$", "double")
+    out = F.when((kind == "number") & j.startswith('"'), F.regexp_replace(j, '^"|"$', ""))
+    for name, stand_in in NON_FINITE_STAND_INS.items():
+        out = out.when((kind == "number") & (as_double == F.lit(stand_in)), F.lit(name))
+    return out.otherwise(j)
+
+
+def with_non_finite_stand_ins(text: Column) -> Column:
+    """JSON text with bare NaN / Infinity / -Infinity values replaced by stand-in numbers.
+
+    Only tokens in a value position (after ':', '[' or ',' and before ',', ']' or
+    '}') are replaced, so the words inside strings are left alone.
+    """
+    out = text
+    for name in ("-Infinity", "NaN", "Infinity"):
+        token = name.replace("-", "\\-")
+        out = F.regexp_replace(
+            out, rf"([:\[,]\s*){token}(?=\s*[,\]}}])", rf"$1{NON_FINITE_STAND_INS[name]!r}"
+        )
+    return out
