@@ -86,7 +86,7 @@ def with_partition(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, utc_date("snapshot_at").alias(PARTITION_COLUMN))
 
 
-def _write_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
+def write_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
     writer = df.sortWithinPartitions(PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -95,7 +95,7 @@ def _write_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
 
 def create_raw(history: DataFrame, wh: Warehouse) -> None:
     """Write a raw history (columns as the raw table) as the warehouse's raw table, replacing it."""
-    _write_partitions(with_partition(history), wh.raw_path, dynamic=False)
+    write_partitions(with_partition(history), wh.raw_path, dynamic=False)
 
 
 def read_raw(spark: SparkSession, wh: Warehouse, dates: list | None = None) -> DataFrame:
@@ -145,7 +145,7 @@ def upsert(spark: SparkSession, wh: Warehouse, batch: DataFrame, loaded_at: dt.d
     stored = read_raw(spark, wh, dates)
     kept = stored.join(winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
     new_content = with_partition(kept.unionByName(winners)).checkpoint()
-    _write_partitions(new_content, wh.raw_path, dynamic=True)
+    write_partitions(new_content, wh.raw_path, dynamic=True)
     n = winners.count()
     log.info("upserted %d keys into %d snapshot dates of %s", n, len(dates), wh.raw_path)
     return UpsertResult(dates, n)
