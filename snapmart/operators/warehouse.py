@@ -118,6 +118,16 @@ def last_wins(batch: DataFrame) -> DataFrame:
     return best.select(*KEY_COLUMNS, "w.source_file", *[F.col(f"w.{c}").alias(c) for c in PAYLOAD])
 
 
+def keep_greatest(rows: DataFrame, keys: list[str], rank: list[str], carry: list[str]) -> DataFrame:
+    """One row per key: the row greatest by the ``rank`` columns in order, NULLs lowest.
+
+    The choice is a max over a struct led by the rank columns, so it aggregates
+    partially before the shuffle and a hot key never gathers in one task.
+    """
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*rank, *carry)).alias("w"))
+    return best.select(*keys, *[F.col(f"w.{c}").alias(c) for c in rank + carry])
+
+
 def touched_dates(rows: DataFrame) -> list:
     """Distinct UTC snapshot dates of some rows: one value per calendar day, so bounded."""
     return sorted(r[0] for r in rows.select(utc_date("snapshot_at").alias("d")).distinct().collect())
