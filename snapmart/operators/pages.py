@@ -59,7 +59,8 @@ def paged_source(api_pages: DataFrame, currency: str = DEFAULT_CURRENCY) -> Data
 
 def response_records(source: DataFrame) -> DataFrame:
     """One row per element of each successful body: position, its string 'id' and the element as JSON."""
-    ok = source.where("ok").select("run_at", "page", F.posexplode(F.variant_get(body_array(F.col("body")), "$", "array<variant>")).alias("record_pos", "v"))
+    elements = F.variant_get(body_array(F.col("body")), "$", "array<variant>")
+    ok = source.where("ok").select("run_at", "page", F.posexplode(elements).alias("record_pos", "v"))
     id_v = F.try_variant_get("v", "$.id", "variant")
     is_string = F.schema_of_variant(id_v) == "STRING"
     return ok.select(
@@ -182,3 +183,34 @@ def page_retry_outcome(api_pages: DataFrame) -> DataFrame:
         "first_requested_at",
         "last_requested_at",
     )
+
+
+# Reference SQL (DuckDB) over a view named api_pages.
+_OK_SQL = "(CASE WHEN status_code = 200 AND json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)"
+
+PAGE_RETRY_OUTCOME_SQL = f"""
+SELECT run_at, vs_currency, page, count(*) AS attempts,
+       arg_max(status_code, attempt) AS final_status,
+       coalesce(arg_max({_OK_SQL}, attempt), false) AS succeeded,
+       CASE WHEN coalesce(arg_max({_OK_SQL}, attempt), false)
+            THEN CAST(json_array_length(arg_max(body, attempt)) AS BIGINT) END AS records,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+FROM api_pages GROUP BY run_at, vs_currency, page
+"""
+
+PAGE_FETCH_FAILURES_SQL = f"""
+WITH a AS (SELECT *, coalesce({_OK_SQL}, false) AS ok FROM api_pages)
+SELECT f.fetch_id, f.run_at, f.vs_currency, f.page, f.attempt, f.status_code,
+       CASE WHEN f.status_code IS NULL THEN 'timeout'
+            WHEN f.status_code <> 200 THEN 'http_' || f.status_code
+            ELSE 'not_array' END AS failure,
+       EXISTS (SELECT 1 FROM a s WHERE s.ok AND s.run_at = f.run_at AND s.vs_currency = f.vs_currency
+               AND s.page = f.page AND s.attempt > f.attempt) AS recovered
+FROM a f WHERE NOT f.ok
+"""
+
+PAGED_SOURCE_SQL = f"""
+SELECT run_at, page, per_page, attempt, status_code, body, coalesce({_OK_SQL}, false) AS ok
+FROM (SELECT *, row_number() OVER (PARTITION BY run_at, page ORDER BY attempt DESC) AS rn
+      FROM api_pages WHERE vs_currency = 'usd') WHERE rn = 1
+"""
