@@ -27,9 +27,25 @@ def read_market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, table_path(tables_dir, "market_history"), RAW_SCHEMA)
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer splits than cores.
+
+    Whole-file rows are costly to parse, and a listing stored as a few large row
+    groups would otherwise be parsed by a few tasks. A listing that already
+    arrives in enough splits is left as it is, so no shuffle is added then.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A whole-file listing of the lake: path relative to the lake root, mtime, size, text."""
-    return _read(spark, table_path(tables_dir, "lake_files"), LAKE_FILES_SCHEMA)
+    """A whole-file listing of the lake: path relative to the lake root, mtime, size, text.
+
+    Rows are spread over the cluster's cores first, since every job parses each file.
+    """
+    return spread(spark, _read(spark, table_path(tables_dir, "lake_files"), LAKE_FILES_SCHEMA))
 
 
 def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
