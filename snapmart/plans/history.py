@@ -7,9 +7,12 @@ except the one-row scalars a plan needs (the latest day, a snapshot time).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.functions.time import utc_date
 from snapmart.operators import history_reports as hr
 from snapmart.operators import models, quality, reports
 from snapmart.session import configure_session
@@ -49,15 +52,33 @@ def latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_day(_mart(spark, tables_dir))
 
 
+def _latest_day_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows of the history's latest UTC day only.
+
+    The day is one scalar (a partial max over a single column); the rows are then
+    selected with a range on snapshot_at, which the Parquet scan uses to skip
+    row groups and, on a table partitioned by date, whole partitions.
+    """
+    raw = _raw(spark, tables_dir)
+    day = raw.agg(utc_date(F.max("snapshot_at"))).first()[0]
+    if day is None:
+        return models.staging_market(raw)
+    start = (day - dt.date(1970, 1, 1)).days * 86_400
+    in_day = (F.col("snapshot_at") >= F.timestamp_seconds(F.lit(start))) & (
+        F.col("snapshot_at") < F.timestamp_seconds(F.lit(start + 86_400))
+    )
+    return models.staging_market(raw.where(in_day))
+
+
 def latest_day_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows of the global latest day."""
-    staging = _staging(spark, tables_dir)
+    staging = _latest_day_staging(spark, tables_dir)
     return reports.latest_day_rows(models.daily_metrics(staging), staging)
 
 
 def top_market_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard top 10 of the latest day by peak market cap."""
-    staging = _staging(spark, tables_dir)
+    staging = _latest_day_staging(spark, tables_dir)
     return reports.top_market_cap(reports.latest_day_rows(models.daily_metrics(staging), staging))
 
 
