@@ -40,14 +40,20 @@ def _parse(scanned: DataFrame) -> DataFrame:
 
 
 def load_files(
-    spark: SparkSession, wh: W.Warehouse, scanned: DataFrame, loaded_at: dt.datetime, quarantine_rejected: bool
+    spark: SparkSession,
+    wh: W.Warehouse,
+    scanned: DataFrame,
+    loaded_at: dt.datetime,
+    quarantine_rejected: bool,
+    parsed: DataFrame | None = None,
 ) -> tuple[W.UpsertResult, DataFrame]:
     """Load the accepted files among ``scanned`` into raw; returns the upsert result and the rejected files.
 
     With ``quarantine_rejected`` the rejected files are appended, whole, to the
     quarantine table; otherwise any rejection fails the run before anything is written.
+    ``parsed`` may pass the same files already parsed, so they are not parsed twice.
     """
-    parsed = _parse(scanned)
+    parsed = parsed if parsed is not None else _parse(scanned)
     verdicts = W.file_verdicts(parsed).checkpoint()
     if quarantine_rejected:
         rejected = W.quarantine(scanned, verdicts, wh)
@@ -159,13 +165,13 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, loaded_at: dt.datet
     return W.read_mart(spark, wh)
 
 
-def late_files(scanned: DataFrame, history: DataFrame) -> DataFrame:
-    """Snapshot files whose envelope time is before the history's newest snapshot and in no stored row.
+def late_files(parsed: DataFrame, history: DataFrame) -> DataFrame:
+    """Parsed snapshot files whose envelope time is before the history's newest snapshot and in no stored row.
 
     The history's distinct snapshot times are joined by shuffle (they grow with
     the history), not collected.
     """
-    envelope = lake.envelope_times(lake.ok_files(lake.parsed_files(scanned))).where("parse_ok")
+    envelope = lake.envelope_times(lake.ok_files(parsed)).where("parse_ok")
     newest = history.agg(F.max("snapshot_at")).scalar()
     if newest is None:
         return envelope.where(F.lit(False)).select("file_path")
@@ -179,9 +185,15 @@ def backfill_late_files(spark: SparkSession, tables_dir: str, loaded_at: dt.date
     wh = new_warehouse(spark, tables_dir)
     W.refresh_mart(spark, wh)
     scanned = _scan(spark, tables_dir)
-    late = late_files(scanned, read_market_history(spark, tables_dir))
+    parsed = _parse(scanned)
+    late = late_files(parsed, read_market_history(spark, tables_dir)).checkpoint()
     result, _ = load_files(
-        spark, wh, scanned.join(late, "file_path", "left_semi"), W.load_clock(loaded_at), quarantine_rejected=True
+        spark,
+        wh,
+        scanned.join(late, "file_path", "left_semi"),
+        W.load_clock(loaded_at),
+        quarantine_rejected=True,
+        parsed=parsed.join(late, "file_path", "left_semi"),
     )
     W.refresh_mart_dates(spark, wh, result.dates)
     return W.read_mart(spark, wh, result.dates)
