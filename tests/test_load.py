@@ -122,3 +122,38 @@ def test_streaming_mart_equals_mart_of_streamed_raw(spark, odd_dir):
     raw = streams.incremental_load(spark, odd_dir)
     assert rows_of(mart) == rows_of(models.daily_metrics(models.staging_market(raw)))
 
+
+
+def test_backfill_loads_only_late_files(spark, odd_dir):
+    from snapmart.operators import lake as lake_ops
+    from snapmart.operators import models
+    from snapmart.sources.tables import read_lake_files, read_market_history
+    from tests.helpers import rows_of
+
+    history = read_market_history(spark, odd_dir)
+    newest = max(r.snapshot_at for r in history.select("snapshot_at").collect())
+    stored = {r.snapshot_at for r in history.select("snapshot_at").distinct().collect()}
+    times = {r.file_path: r.snapshot_at for r in lake_plans.envelope_times(spark, odd_dir).collect() if r.parse_ok}
+    accepted = {r.source_file for r in lake_plans.load_constraints(spark, odd_dir).collect() if r.accepted}
+    late = {p for p, t in times.items() if p in accepted and t < newest and t not in stored}
+
+    got = load.backfill_late_files(spark, odd_dir, loaded_at=CLOCK)
+    scanned = lake_ops.lake_scan(read_lake_files(spark, odd_dir), keep_content=True)
+    batch = lake_ops.flatten_records(lake_ops.ok_files(lake_ops.parsed_files(scanned)))
+    batch = batch.where(batch.source_file.isin(sorted(late)))
+    wh = load.new_warehouse(spark, odd_dir)
+    W.upsert(spark, wh, batch, CLOCK)
+    days = sorted({dt.datetime(t.year, t.month, t.day).date() for p, t in times.items() if p in late})
+    want = models.daily_metrics(models.staging_market(W.read_raw(spark, wh))).where(
+        "snapshot_date IN (" + ",".join(f"DATE'{d}'" for d in days) + ")"
+    )
+    assert rows_of(got) == rows_of(want)
+
+
+def test_reload_range_only_touches_its_files(spark, odd_dir):
+    first = dt.date(2026, 3, 28)
+    raw = load.reload_date_range(spark, odd_dir, first, first, loaded_at=CLOCK).collect()
+    reloaded = {r.source_file for r in raw if r.loaded_at == CLOCK.replace(tzinfo=None)}
+    assert reloaded
+    assert all("ingestion_date=2026-03-28/" in f for f in reloaded)
+    assert len({(r.coin_id, r.snapshot_at) for r in raw}) == len(raw)
