@@ -207,19 +207,29 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def require_accepted(verdicts: DataFrame, what: str) -> None:
     """Fail, naming the files, when any of them is rejected; nothing is written then."""
-    bad = verdicts.where(F.col("reason").isNotNull()).select("file_path", "reason").collect()
-    if bad:
-        listed = ", ".join(f"{r.file_path} ({r.reason})" for r in bad[:20])
-        more = f" and {len(bad) - 20} more" if len(bad) > 20 else ""
+    rejected = verdicts.where(F.col("reason").isNotNull()).select("file_path", "reason")
+    shown = rejected.orderBy("file_path").limit(20).collect()
+    if shown:
+        total = rejected.count()
+        listed = ", ".join(f"{r.file_path} ({r.reason})" for r in shown)
+        more = f" and {total - len(shown)} more" if total > len(shown) else ""
         raise LoadRejectedError(f"{what}: rejected files {listed}{more}; nothing was loaded")
 
 
-def report_input(parsed_ok: DataFrame) -> list[tuple[str, int]]:
-    """Input records per file, repeats included, as the loader reports them (small: one row per file)."""
-    rows = parsed_ok.select("file_path", F.size("data").alias("n")).orderBy("file_path").collect()
-    for r in rows:
-        log.info("loading %d records from %s", r.n, r.file_path)
-    return [(r.file_path, r.n) for r in rows]
+def report_input(parsed_ok: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write the loader's per-file report (path and input records, repeats included) and log its totals.
+
+    The report is a table in the warehouse, one row per file; only its two
+    totals reach the Spark driver.
+    """
+    report = parsed_ok.select(
+        F.col("file_path").alias("source_file"), F.size("data").cast("bigint").alias("record_count")
+    )
+    path = f"{wh.root}/reports/load_summary"
+    report.write.mode("append").parquet(path)
+    totals = report.agg(F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("records")).first()
+    log.info("loading %s input records from %s files (per-file report in %s)", totals.records, totals.files, path)
+    return report
 
 
 # --------------------------------------------------------------------------- mart

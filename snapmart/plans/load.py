@@ -60,7 +60,7 @@ def load_files(
     else:
         W.require_accepted(verdicts, "load")
         rejected = verdicts.where(F.lit(False)).select("file_path", "reason")
-    W.report_input(lake.ok_files(parsed).join(verdicts.where(F.col("reason").isNull()), "file_path", "left_semi"))
+    W.report_input(lake.ok_files(parsed).join(verdicts.where(F.col("reason").isNull()), "file_path", "left_semi"), wh)
     result = W.upsert(spark, wh, W.accepted_records(parsed, verdicts), loaded_at)
     return result, rejected
 
