@@ -184,3 +184,17 @@ SNAPSHOT_ASSET_COUNTS_SQL = hr.SNAPSHOT_ASSET_COUNTS_SQL
 COIN_LISTING_SPANS_SQL = hr.COIN_LISTING_SPANS_SQL
 DAILY_DISTINCT_ASSETS_SQL = hr.DAILY_DISTINCT_ASSETS_SQL
 SNAPSHOT_GAPS_SQL = hr.SNAPSHOT_GAPS_SQL
+# With their default parameters: as of the newest load time; page 1 of 250 of the newest snapshot.
+FRESHNESS_CHECK_SQL = """
+SELECT max(snapshot_at) AS latest_snapshot_at, max(loaded_at) AS latest_loaded_at,
+       CAST(trunc((epoch_us(max(loaded_at)) - epoch_us(max(snapshot_at))) / 60000000.0) AS BIGINT) AS lag_minutes,
+       coalesce(trunc((epoch_us(max(loaded_at)) - epoch_us(max(snapshot_at))) / 60000000.0) > 120, true) AS stale
+FROM market_history
+"""
+MARKET_PAGE_SQL = """
+SELECT position, coin_id, symbol, name, current_price, market_cap, total_volume,
+       price_change_percentage_24h, market_cap_rank
+FROM (SELECT CAST(row_number() OVER (ORDER BY market_cap DESC NULLS LAST, coin_id ASC) AS BIGINT) AS position, *
+      FROM market_history WHERE snapshot_at = (SELECT max(snapshot_at) FROM market_history)) t
+WHERE position BETWEEN 1 AND 250
+"""

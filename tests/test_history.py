@@ -23,6 +23,8 @@ CASES = {
     "snapshot_gaps": history.SNAPSHOT_GAPS_SQL,
     "snapshot_asset_counts": history.SNAPSHOT_ASSET_COUNTS_SQL,
     "coin_listing_spans": history.COIN_LISTING_SPANS_SQL,
+    "freshness_check": history.FRESHNESS_CHECK_SQL,
+    "market_page": history.MARKET_PAGE_SQL,
 }
 
 
