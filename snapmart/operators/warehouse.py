@@ -25,13 +25,19 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from snapmart.functions.time import utc_date
 from snapmart.operators import lake, models, quality
-from snapmart.schemas import KEY_COLUMNS, MART_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from snapmart.schemas import KEY_COLUMNS, MART_COLUMNS, RAW_COLUMNS, RAW_DDL, RAW_SCHEMA
 
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMN = "snapshot_date"
 RAW_STORED_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField(PARTITION_COLUMN, DateType())])
 STAGING_VIEW = "stg_market"
+# Mart columns in table order; the partition column comes last in a partitioned table.
+MART_DDL = (
+    "coin_id STRING, symbol STRING, name STRING, avg_price DECIMAL(38,22), max_price DECIMAL(38,18), "
+    "min_price DECIMAL(38,18), total_volume DECIMAL(38,18), max_market_cap DECIMAL(38,18), "
+    "avg_price_change_percentage_24h DECIMAL(38,22), snapshot_date DATE"
+)
 
 REASON_NULL_KEY = "null_key"
 REASON_BAD_VALUE = "bad_value"
@@ -275,3 +281,38 @@ def run_quality_tests(spark: SparkSession, wh: Warehouse) -> DataFrame:
     results = quality.quality_tests(staging, read_mart(spark, wh))
     results.write.mode("overwrite").parquet(wh.tests_path)
     return spark.read.parquet(wh.tests_path)
+
+
+# ------------------------------------------------------------------------ catalog
+
+
+def register_tables(
+    spark: SparkSession, wh: Warehouse, raw_db: str = "raw", staging_db: str = "staging", mart_db: str = "analytics"
+) -> None:
+    """Name the warehouse's layers in the session catalog: raw and the mart as external tables, staging as a view.
+
+    The tables point at the warehouse folders (dropping them later leaves the
+    data in place); their partitions are recovered from the folders, so
+    ``spark.table('analytics.daily_metrics')`` reads what the last refresh wrote
+    and prunes on snapshot_date.
+    """
+    for db in (raw_db, staging_db, mart_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/catalog/{db}.db'")
+    raw_table, mart_table = f"{raw_db}.market_history", f"{mart_db}.daily_metrics"
+    spark.sql(f"DROP TABLE IF EXISTS {raw_table}")
+    spark.sql(
+        f"CREATE TABLE {raw_table} ({RAW_DDL}, {PARTITION_COLUMN} DATE) USING parquet "
+        f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{wh.raw_path}'"
+    )
+    spark.catalog.recoverPartitions(raw_table)
+    spark.sql(f"DROP TABLE IF EXISTS {mart_table}")
+    spark.sql(
+        f"CREATE TABLE {mart_table} ({MART_DDL}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) "
+        f"LOCATION '{wh.mart_path}'"
+    )
+    spark.catalog.recoverPartitions(mart_table)
+    columns = ", ".join(c for c in RAW_COLUMNS if c not in ("source_file", "loaded_at"))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {staging_db}.{STAGING_VIEW} AS SELECT {columns}, {PARTITION_COLUMN}, loaded_at "
+        f"FROM {raw_table}"
+    )

@@ -161,6 +161,7 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, loaded_at: dt.datet
     load_files(spark, wh, _scan(spark, tables_dir), W.load_clock(loaded_at), quarantine_rejected=True)
     W.publish_staging(spark, wh)
     W.refresh_mart(spark, wh)
+    W.register_tables(spark, wh)
     W.run_quality_tests(spark, wh)
     return W.read_mart(spark, wh)
 

@@ -157,3 +157,11 @@ def test_reload_range_only_touches_its_files(spark, odd_dir):
     assert reloaded
     assert all("ingestion_date=2026-03-28/" in f for f in reloaded)
     assert len({(r.coin_id, r.snapshot_at) for r in raw}) == len(raw)
+
+
+def test_end_to_end_names_its_layers(spark, small_dir):
+    from tests.helpers import rows_of
+
+    mart = load.end_to_end_refresh(spark, small_dir, loaded_at=CLOCK)
+    assert rows_of(spark.table("analytics.daily_metrics").select(*mart.columns)) == rows_of(mart)
+    assert spark.table("staging.stg_market").count() == spark.table("raw.market_history").count()
