@@ -74,3 +74,23 @@ def test_lake_keys_do_not_depend_on_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r[:2] + r[3:] for r in before] == after
+
+
+def test_stream_of_landed_lake_folder_loads_every_page(spark, small_dir, tmp_path):
+    from snapmart.operators import warehouse as W
+    from snapmart.plans.load import new_warehouse
+    from snapmart.streaming import lake_stream
+
+    root = str(tmp_path / "lake")
+    landed = ingest.land_market_pages(spark, small_dir, lake_root=root)
+    wh = new_warehouse(spark, small_dir)
+    before = W.read_raw(spark, wh).count()
+    for _ in range(2):
+        lake_stream.run_lake_stream(spark, wh, lake_stream.lake_text_stream(spark, root, files_per_trigger=3), "folder")
+    raw = W.read_raw(spark, wh)
+    files = {r.file_path for r in landed.collect()}
+    loaded = {r.source_file for r in raw.where(raw.source_file.isin(sorted(files))).select("source_file").distinct().collect()}
+    empty = {r.file_path for r in landed.where("record_count = 0").collect()}
+    assert loaded == files - empty
+    keys = raw.select("coin_id", "snapshot_at").distinct().count()
+    assert keys == raw.count() >= before
