@@ -73,7 +73,7 @@ def lake_scan(
         cols.append("content")
     scanned = lake_files.where(path.rlike(pattern)).select(*cols)
     name = F.col("file_name")
-    return scanned.where((F.col("ingestion_hour") != "") & (name != "") & (name != ".json"))
+    return scanned.where((F.col("ingestion_hour") != "") & (name != ""))
 
 
 def require_files(scanned: DataFrame) -> DataFrame:

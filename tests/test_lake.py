@@ -38,7 +38,7 @@ def python_status(text: str) -> str:
 
 def lake_rows(tables_dir: str):
     t = pq.read_table(f"{tables_dir}/lake_files.parquet").to_pylist()
-    return [r for r in t if PATTERN.match(r["file_path"]) and PATTERN.match(r["file_path"]).group(3) != ".json"]
+    return [r for r in t if PATTERN.match(r["file_path"])]
 
 
 def test_scan_keeps_only_snapshot_files(spark, odd_dir):
