@@ -121,6 +121,39 @@ def coin_listing_spans(raw: DataFrame) -> DataFrame:
     )
 
 
+def rank_drift(raw: DataFrame, min_assets: int = 2) -> DataFrame:
+    """Rows whose place in their snapshot by stored rank differs from their place by market cap.
+
+    Within each snapshot_at, rows with a positive market cap get two places: by
+    market_cap_rank ascending (unranked last) and by market_cap descending; ties
+    share a place. The stored ranks count the whole market, so only the order is
+    compared, not the numbers. Snapshots with fewer than ``min_assets`` such rows
+    (the solo polls of one asset) are left out. A difference shows ranks that
+    moved while the pages of a run were fetched.
+
+    The window is partitioned by snapshot_at: its largest group is one run's
+    listing, bounded by the number of listed assets, not by the history's length.
+    """
+    ranked = raw.where(F.col("market_cap") > 0).select("snapshot_at", "coin_id", "market_cap", "market_cap_rank")
+    per_snapshot = Window.partitionBy("snapshot_at")
+    scored = ranked.select(
+        "*",
+        F.rank().over(per_snapshot.orderBy(F.col("market_cap_rank").asc_nulls_last())).cast("int").alias("rank_place"),
+        F.rank().over(per_snapshot.orderBy(F.col("market_cap").desc())).cast("int").alias("cap_place"),
+        F.count(F.lit(1)).over(per_snapshot).alias("ranked_assets"),
+    )
+    drift = scored.where((F.col("ranked_assets") >= min_assets) & (F.col("rank_place") != F.col("cap_place")))
+    return drift.select(
+        "snapshot_at",
+        "coin_id",
+        "market_cap",
+        "market_cap_rank",
+        "rank_place",
+        "cap_place",
+        (F.col("rank_place") - F.col("cap_place")).alias("place_gap"),
+    )
+
+
 # Reference SQL (DuckDB) over a view named market_history.
 ASSET_RENAMES_SQL = """
 SELECT coin_id, symbol, name, min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen,
@@ -158,3 +191,12 @@ SELECT timezone('UTC', s.h) AS gap_hour,
          AS hours_since_previous
 FROM spine s WHERE s.h NOT IN (SELECT h FROM full_hours)
 """
+RANK_DRIFT_SQL = """
+SELECT snapshot_at, coin_id, market_cap, market_cap_rank, rank_place, cap_place, rank_place - cap_place AS place_gap
+FROM (SELECT snapshot_at, coin_id, market_cap, market_cap_rank,
+             CAST(rank() OVER (PARTITION BY snapshot_at ORDER BY market_cap_rank ASC NULLS LAST) AS INTEGER) AS rank_place,
+             CAST(rank() OVER (PARTITION BY snapshot_at ORDER BY market_cap DESC) AS INTEGER) AS cap_place,
+             count(*) OVER (PARTITION BY snapshot_at) AS ranked_assets
+      FROM market_history WHERE market_cap > 0) t
+WHERE ranked_assets >= 2 AND rank_place <> cap_place
+"""

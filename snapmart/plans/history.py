@@ -140,6 +140,11 @@ def snapshot_asset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hr.snapshot_asset_counts(_raw(spark, tables_dir))
 
 
+def rank_drift(spark: SparkSession, tables_dir: str, min_assets: int = 2) -> DataFrame:
+    """Rows whose stored rank differs from their rank by market cap within their snapshot."""
+    return hr.rank_drift(_raw(spark, tables_dir), min_assets)
+
+
 def coin_listing_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per asset: first and last snapshot, counts and distinct names."""
     return hr.coin_listing_spans(_raw(spark, tables_dir))
@@ -182,6 +187,7 @@ LAYER_COUNTS_SQL = _with_mart(quality.LAYER_COUNTS_SQL)
 ASSET_RENAMES_SQL = hr.ASSET_RENAMES_SQL
 SNAPSHOT_ASSET_COUNTS_SQL = hr.SNAPSHOT_ASSET_COUNTS_SQL
 COIN_LISTING_SPANS_SQL = hr.COIN_LISTING_SPANS_SQL
+RANK_DRIFT_SQL = hr.RANK_DRIFT_SQL
 DAILY_DISTINCT_ASSETS_SQL = hr.DAILY_DISTINCT_ASSETS_SQL
 SNAPSHOT_GAPS_SQL = hr.SNAPSHOT_GAPS_SQL
 # With their default parameters: as of the newest load time; page 1 of 250 of the newest snapshot.

@@ -23,6 +23,7 @@ CASES = {
     "snapshot_gaps": history.SNAPSHOT_GAPS_SQL,
     "snapshot_asset_counts": history.SNAPSHOT_ASSET_COUNTS_SQL,
     "coin_listing_spans": history.COIN_LISTING_SPANS_SQL,
+    "rank_drift": history.RANK_DRIFT_SQL,
     "freshness_check": history.FRESHNESS_CHECK_SQL,
     "market_page": history.MARKET_PAGE_SQL,
 }
@@ -56,3 +57,25 @@ def test_top_list_puts_unknown_market_cap_first(spark):
     )
     ordered = [r.coin_id for r in mart.orderBy(*reports.top_order()).collect()]
     assert ordered == ["b", "c", "a"]
+
+
+def test_rank_drift_flags_order_changes(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from snapmart.operators import history_reports as hr
+    from snapmart.schemas import RAW_SCHEMA
+
+    t = dt.datetime(2026, 3, 30, 12)
+    # Made-up snapshot: b and c swapped their stored ranks; the solo poll at t2 is ignored.
+    rows = [
+        ("a", 300, 1, t), ("b", 100, 2, t), ("c", 200, 3, t), ("d", None, None, t),
+        ("b", 100, 9, t + dt.timedelta(minutes=5)),
+    ]
+    raw = spark.createDataFrame(
+        [(c, None, None, None, None if cap is None else Decimal(cap), None, None, rank, at, None, at)
+         for c, cap, rank, at in rows],
+        RAW_SCHEMA,
+    )
+    got = {(r.coin_id, r.rank_place, r.cap_place) for r in hr.rank_drift(raw).collect()}
+    assert got == {("b", 2, 3), ("c", 3, 2)}
