@@ -11,6 +11,7 @@ The chunks lie in a table bucketed by chunk: answers join it without moving text
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -67,8 +68,9 @@ class ChunkTable:
 
     def __exit__(self, *_) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        for made in (self.path, f"{self.path}-answers"):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def ask(self, question: Callable, answer: Callable, topic: int, told: DataFrame | None = None, narrow: bool = False) -> DataFrame:
         """Answers to the question that every chunk asks about its hashes.
@@ -112,6 +114,12 @@ class ChunkTable:
         questions = self.each(asked, MESSAGE_SCHEMA, told)
         return questions.repartitionById(parts, "part").mapInArrow(answered, MESSAGE_SCHEMA)
 
+    def keep(self, answers: DataFrame) -> DataFrame:
+        """Write answers beside the chunks, for questions that need them again."""
+        path = f"{self.path}-answers/{uuid.uuid4().hex}"
+        answers.write.parquet(path)
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+
     def each(self, work: Callable[[Chunk, dict], pa.Table], schema: str, told: DataFrame | None = None) -> DataFrame:
         """Apply work to every chunk, with the answers it got: by topic, ascending hashes and their values."""
         if told is None:

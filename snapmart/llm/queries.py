@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.llm import passages
+from snapmart.llm import passages, substrings
 from snapmart.sources.tables import table_path
 
 
@@ -15,3 +15,8 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those cut because an earlier document has the passage, and a digest of the rest."""
     return passages.remove_repeats(spark, documents(spark, tables_dir), outputs=("n_words", "n_removed", "kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its bytes, those in strings of 200 bytes that occur elsewhere too, and a digest of the rest."""
+    return substrings.remove_repeated_strings(spark, documents(spark, tables_dir), outputs=("n_bytes", "n_removed", "n_spans", "kept_sha256"))

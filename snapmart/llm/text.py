@@ -116,7 +116,19 @@ def text_slices(column: pa.Array, limit: int = 4 << 20):
 
 def union_length(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     """Mask of n items that any window [start, start + width) covers."""
-    edge = np.zeros(n + 1, np.int32)
-    np.add.at(edge, starts, 1) if len(starts) < 1000 else edge.__iadd__(np.bincount(starts, minlength=n + 1).astype(np.int32))
-    edge -= np.bincount(np.minimum(starts + width, n), minlength=n + 1).astype(np.int32)
+    edge = np.bincount(starts, minlength=n + 1) - np.bincount(np.minimum(starts + width, n), minlength=n + 1)
     return np.cumsum(edge[:-1]) > 0
+
+
+def rolling_hash(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all spans of one width, by start."""
+    if len(sums) <= width:
+        return np.empty(0, np.uint64)
+    return mix((sums[width:] - sums[:-width]) * _power(_INVERSE, len(sums))[: len(sums) - width])
+
+
+def ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All integers of the ranges [start, stop), and which range each comes from."""
+    size = np.maximum(stop - start, 0)
+    of = np.repeat(np.arange(len(start)), size)
+    return np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size) + start[of], of
