@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapmart.llm import passages, substrings
+from snapmart.llm import language, packing, passages, substrings
 from snapmart.sources.tables import table_path
 
 
@@ -20,3 +21,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its bytes, those in strings of 200 bytes that occur elsewhere too, and a digest of the rest."""
     return substrings.remove_repeated_strings(spark, documents(spark, tables_dir), outputs=("n_bytes", "n_removed", "n_spans", "kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, packed into sequences of at most 2048: one row per piece."""
+    return packing.pack_documents(spark, documents(spark, tables_dir), with_ids=False)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents, held out by id, takes no part in the training."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    model = language.fit(docs.where("NOT held_out"))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
