@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import language, packing, passages, substrings
+from snapmart.llm import language, neardup, packing, passages, substrings
 from snapmart.sources.tables import table_path
 
 
@@ -33,3 +33,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
     model = language.fit(docs.where("NOT held_out"))
     return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles overlap by at least 85 percent, and the one to keep of each."""
+    return neardup.near_duplicates(spark, documents(spark, tables_dir), percent=85)
