@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from snapmart.llm.graph import components, stored
 from snapmart.llm.text import LOWER, mix, rolling_hash, running_sums, split_words, text_slices, word_hashes
 
 BANDS, ROWS = 22, 5  # of pairs at a similarity of 0.85, about 3 in a million share no band
+BLOCK = 1024  # documents compared with as many others in one step
+COLUMNS = 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +71,59 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _common(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """How many shingles each left set has in common with each right one."""
+    sizes = [np.diff(np.concatenate([[0], np.cumsum([len(x) for x in t["shingles"]])])) for t in (left, right)]
+    hashes = [np.concatenate([x.values.to_numpy() for x in t["shingles"]]) for t in (left, right)]
+    shared = np.intersect1d(*map(np.unique, hashes), assume_unique=True)
+    found = []
+    for values, size in zip(hashes, sizes):
+        row, at = np.repeat(np.arange(len(size)), size), np.searchsorted(shared, values)
+        here = np.r_[shared, 0][at] == values if len(shared) else np.zeros(len(values), bool)
+        order = np.argsort(at[here], kind="stable")
+        found.append((row[here][order], at[here][order]))
+    out = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
+    for start in range(0, len(shared), COLUMNS):
+        dense = []
+        for (row, at), size in zip(found, sizes):
+            a, b = np.searchsorted(at, [start, start + COLUMNS])
+            x = np.zeros((len(size), min(COLUMNS, len(shared) - start)), np.float32)
+            x[row[a:b], at[a:b] - start] = 1
+            dense.append(x)
+        out += dense[0] @ dense[1].T
+    return out
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one centre that are still in different groups.
+
+    All but a centre's largest group meet all its documents, in blocks of bounded size;
+    of the links of a document to another group, one is enough.
+    """
+    placed = stored(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    sizes = placed.groupBy("centre", "component").agg(F.count("*").alias("size")).groupBy("centre").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.where("all > main.size").select("centre", F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.size")).alias("few"), blocks(F.col("all")).alias("many"))
+    apart = placed.join(stored(sizes, "sizes"), "centre").join(sets, "doc_id")
+    own, every = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["centre", "doc_id", "component", "shingles"]
+    left = apart.where("component != main").select(*columns, F.lit(True).alias("left"), own("few").alias("i"), "many").select("*", every("many").alias("j")).drop("many")
+    right = apart.select(*columns, F.lit(False).alias("left"), own("many").alias("j"), "few").select("*", every("few").alias("i")).drop("few")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        left, right = rows.filter(rows["left"]), rows.filter(pc.invert(rows["left"]))
+        if not left.num_rows or not right.num_rows:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        n, m = (np.array([len(x) for x in t["shingles"]]) for t in (left, right))
+        common = _common(left, right)
+        group = right["component"].to_numpy()
+        x, y = np.nonzero((100 * common >= percent * (n[:, None] + m[None, :] - common)) & (left["component"].to_numpy()[:, None] != group[None, :]))
+        _, one = np.unique(np.stack([x, group[y]], 1), axis=0, return_index=True)
+        return pa.table({"a": left["doc_id"].to_numpy()[x[one]], "b": right["doc_id"].to_numpy()[y[one]]})
+
+    return left.unionByName(right).groupBy("centre", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -108,28 +164,14 @@ def near_duplicates(
     shared = stored(distinct.join(sizes, "band"), "shared")
     weight = stored(shared.groupBy("doc_id").agg(F.sum("size").alias("weight")), "weights")
     # The document that shares most is the likeliest origin of a band's copies.
-    centre = stored(shared.join(weight, "doc_id").groupBy("band").agg(F.max(F.struct("weight", -F.col("doc_id"), "n")).alias("c")).select("band", (-F.col("c.col2")).alias("b"), F.col("c.n").alias("m")), "centres")
-    near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    pairs = shared.join(centre, "band").where(near & (F.col("doc_id") != F.col("b"))).select(F.col("doc_id").alias("a"), "b").distinct()
+    centre = stored(shared.join(weight, "doc_id").groupBy("band").agg(F.max(F.struct("weight", -F.col("doc_id"), "n")).alias("c")).select("band", (-F.col("c.col2")).alias("centre"), F.col("c.n").alias("m")), "centres")
+    members = stored(shared.join(centre, "band").select("doc_id", "n", "centre", "m").distinct(), "members")
     sets = stored(source.join(weight.select("doc_id"), "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, shingles array<long>"), "sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
-
-    links = stored(linked(pairs), "links")
-    groups = stored(components(links), "groups")
-    # Documents of one band that are still apart: all but the band's largest group meet the whole band.
-    placed = stored(shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "placed")
-    counts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
-    main = stored(counts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("band", F.col("main.component").alias("main")), "main")
-    apart = stored(placed.join(main, "band"), "apart")
-    other = apart.select("band", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = apart.where("component != main").join(other, "band").where(near & F.expr("component != other AND (other = main OR doc_id < b)"))
-    rest = rest.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-    tested = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = stored(linked(rest.join(tested, ["a", "b"], "left_anti")), "links")
+    both = F.size(F.array_intersect("of_doc_id", "of_centre"))
+    pairs = members.where(f"doc_id != centre AND 100 * least(n, m) >= {percent} * greatest(n, m)").join(side("doc_id"), "doc_id").join(side("centre"), "centre")
+    links = stored(pairs.where(100 * both >= percent * (F.col("n") + F.col("m") - both)).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), "links")
+    more = stored(_links_between_groups(members.select("doc_id", "centre"), stored(components(links), "groups"), sets, percent), "links")
 
     every = links.union(more).union(copies.select("doc_id", "first"))
     found = stored(components(every), "groups").withColumnRenamed("node", "doc_id")
