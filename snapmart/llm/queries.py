@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import language, neardup, packing, passages, substrings
+from snapmart.llm import language, neardup, packing, passages, substrings, vectors, warc
 from snapmart.sources.tables import table_path
 
 
@@ -38,3 +38,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles overlap by at least 85 percent, and the one to keep of each."""
     return neardup.near_duplicates(spark, documents(spark, tables_dir), percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label whose cosine is at least 0.93."""
+    return vectors.near_duplicate_vectors(spark, spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive, repeated payloads as revisits, and report what the archive holds."""
+    path = warc.archive_pages(spark, spark.read.parquet(table_path(tables_dir, "pages")))
+    page = lambda name: F.regexp_extract(name, "([-0-9]+)$", 1).cast("long")
+    records = spark.read.format("warc").load(path).where("record_type IN ('response', 'revisit')")
+    size = F.coalesce(F.length("payload").cast("long"), "payload_bytes")
+    return records.select(page("record_id").alias("page_id"), size.alias("payload_bytes"), "payload_digest", "record_type", page("refers_to").alias("refers_to"))
