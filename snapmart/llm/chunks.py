@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +40,12 @@ class Chunk(NamedTuple):
     data: np.ndarray
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     base, n = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         batch = batch.take(pc.sort_indices(batch.column(0)))
         ids = batch.column(0).to_numpy()
-        for at, to, data, offsets in text_slices(batch.column(1), CHUNK_BYTES):
+        for at, to, data, offsets in text_slices(batch.column(1), chunk_bytes):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([base + n]), *(pa.array([x.tobytes()], pa.binary()) for x in (ids[at:to], offsets, data))], ["chunk", "ids", "offsets", "text"]
             )
@@ -54,14 +55,15 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class ChunkTable:
     """The chunks of documents in a bucketed table that lasts while the context is open."""
 
-    def __init__(self, spark: SparkSession, docs: DataFrame, id_col: str, text_col: str):
+    def __init__(self, spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES):
+        self.chunk_bytes = chunk_bytes
         self.spark, self.parts = spark, int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.path = scratch_dir(spark, "chunks")
         self.name = self.path.rpartition("/")[2].replace("-", "_")
         self.source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def __enter__(self) -> ChunkTable:
-        packed = self.source.mapInArrow(_pack, CHUNK_SCHEMA)
+        packed = self.source.mapInArrow(partial(_pack, chunk_bytes=self.chunk_bytes), CHUNK_SCHEMA)
         packed.write.bucketBy(self.parts, "chunk").option("path", self.path).option("compression", "zstd").saveAsTable(self.name)
         self.table = self.spark.table(self.name)
         return self
@@ -114,6 +116,21 @@ class ChunkTable:
         questions = self.each(asked, MESSAGE_SCHEMA, told)
         return questions.repartitionById(parts, "part").mapInArrow(answered, MESSAGE_SCHEMA)
 
+    def mark(self, ids: DataFrame, topic: int) -> DataFrame:
+        """Tell each chunk which of its documents have their id among the given ones, as answers whose keys are ids."""
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    own = np.frombuffer(own, np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), chunk)), pa.array(own)], ["chunk", "id"])
+
+        def told(rows: pa.Table) -> pa.Table:
+            return _messages([(0, rows["chunk"][0].as_py(), topic, rows["id"].to_numpy().astype(np.uint64).tobytes(), b"")])
+
+        own = self.table.select("chunk", "ids").mapInArrow(listed, "chunk long, id long")
+        return own.join(ids.toDF("id"), "id", "left_semi").groupBy("chunk").applyInArrow(told, MESSAGE_SCHEMA)
+
     def keep(self, answers: DataFrame) -> DataFrame:
         """Write answers beside the chunks, for questions that need them again."""
         path = f"{self.path}-answers/{uuid.uuid4().hex}"

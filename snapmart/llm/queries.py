@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import language, neardup, packing, passages, substrings, vectors, warc
+from snapmart.llm import decontaminate, language, neardup, packing, passages, scoring, substrings, vectors, warc
 from snapmart.sources.tables import table_path
 
 
@@ -52,3 +52,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = spark.read.format("warc").load(path).where("record_type IN ('response', 'revisit')")
     size = F.coalesce(F.length("payload").cast("long"), "payload_bytes")
     return records.select(page("record_id").alias("page_id"), size.alias("payload_bytes"), "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded."""
+    return decontaminate.find_benchmark_passages(spark, documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document resembles those labelled good than the corpus as a whole."""
+    good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
+    return scoring.cross_entropy_difference(spark, documents(spark, tables_dir), good)
