@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm.text import LOWER, of_documents, split_words, text_slices, word_hashes
+from snapmart.llm.text import LOWER, of_documents, ranges, split_words, text_slices, word_hashes
 
 FEATURES = 1 << 14
-RANK = 128
+RANK = 192
 WINDOW, STRIDE = 32, 16
 ITEMS = 20_000  # benchmark items compared at once; more are taken in blocks
 CONTENT = np.zeros(256, bool)  # a word is a run of letters, digits and non-ASCII bytes
@@ -118,7 +118,7 @@ def find_benchmark_passages(
     frequency, total = _frequencies(texts.select("text"))
     idf = np.log((total + 1) / (frequency + 1)).astype(np.float32)
     basis = _subspace(items.select("text"), idf)
-    weighted = basis * idf[:, None]
+    weighted = np.vstack([basis * idf[:, None], np.zeros((1, RANK), np.float32)])  # the last row stands for no word
     schema = "doc_id long, item_id long, similarity double, common_share double, has_answer boolean"
 
     blocks = max(1, -(-items.count() // ITEMS))
@@ -127,7 +127,7 @@ def find_benchmark_passages(
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         vectors, words = _item_vectors(own["text"].combine_chunks(), idf)
         keep = [i for i, w in enumerate(words) if len(w) >= 8]
-        model = spark.sparkContext.broadcast((weighted, idf, (vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep]))
+        model = spark.sparkContext.broadcast((weighted, np.r_[idf, np.float32(0)], (vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep]))
         part = texts.mapInArrow(lambda batches, m=model: _matches(batches, m.value, cosine, share, answer_words), schema)
         found = part if found is None else found.union(part)
     return found
@@ -141,12 +141,7 @@ def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, sha
             first, hashes, feature = _words(data, offsets)
             if not len(hashes) or not ids:
                 continue
-            n = np.diff(first)
-            steps = np.where(n > 0, np.maximum(1, -(-(n - WINDOW) // STRIDE) + 1), 0)
-            doc = np.repeat(np.arange(len(n)), steps)
-            start = first[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(steps) - steps, steps)) * STRIDE
-            end = np.minimum(start + WINDOW, first[doc + 1])
-            near = _similar(weighted, idf, feature, start, end, latent)
+            doc, start, near = _similar(weighted, idf, first, feature, latent)
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for w, item in zip(*np.nonzero(near >= cosine)):
                 key = int(doc[w]), int(item)
@@ -163,15 +158,21 @@ def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, sha
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [()] * 5, kinds)], ["doc_id", "item_id", "similarity", "common_share", "has_answer"])
 
 
-def _similar(weighted: np.ndarray, idf: np.ndarray, feature: np.ndarray, start: np.ndarray, end: np.ndarray, latent: np.ndarray) -> np.ndarray:
-    """Cosines between windows and items: half windows are summed once and added in pairs."""
-    half = np.minimum(start + STRIDE, end)
-    edges = np.unique(np.concatenate([start, half, end]))
-    edges = edges[edges < len(feature)]
-    projected = np.add.reduceat(weighted[feature], edges)
-    squares = np.add.reduceat(idf[feature] ** 2, edges)
-    a, b = np.searchsorted(edges, start), np.minimum(np.searchsorted(edges, half), len(edges) - 1)
-    two = (half < end)[:, None]
-    x = projected[a] + np.where(two, projected[b], 0)
-    norm = np.sqrt(squares[a] + np.where(two[:, 0], squares[b], 0))
-    return (x @ latent) / np.maximum(norm, 1e-6)[:, None]
+def _similar(weighted: np.ndarray, idf: np.ndarray, first: np.ndarray, feature: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of all documents (document, first word) and their cosines with the items.
+
+    A window is two neighbouring strides, so each stride is projected once.
+    """
+    strides = -(-np.diff(first) // STRIDE)
+    start, doc = ranges(np.zeros(len(strides), np.int64), strides)
+    start = first[doc] + start * STRIDE
+    at = start[:, None] + np.arange(STRIDE)
+    used = np.where(at < first[doc + 1][:, None], feature[np.minimum(at, len(feature) - 1)], FEATURES)
+    projected = weighted[used].sum(1)
+    squares = (idf[used] ** 2).sum(1)
+    follows = np.r_[doc[1:] == doc[:-1], False]
+    projected[:-1] += projected[1:] * follows[:-1, None]
+    squares[:-1] += squares[1:] * follows[:-1]
+    window = np.r_[True, doc[1:] != doc[:-1]] | follows  # not a document's last stride, unless it is the only one
+    near = (projected[window] @ latent) / np.sqrt(np.maximum(squares[window], 1e-12))[:, None]
+    return doc[window], start[window], near

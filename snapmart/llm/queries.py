@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontaminate, language, neardup, packing, passages, scoring, substrings, vectors, warc
-from snapmart.sources.tables import table_path
+from snapmart.llm import decontaminate, language, licenses, neardup, packing, passages, scoring, substrings, vectors, warc
+from snapmart.sources.tables import spread, table_path
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "documents"))
+    return spread(spark, spark.read.parquet(table_path(tables_dir, "documents")))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +63,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document resembles those labelled good than the corpus as a whole."""
     good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
     return scoring.cross_entropy_difference(spark, documents(spark, tables_dir), good)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document: places of plain phrases, and labels from the signature rules."""
+    return licenses.scan_licenses(documents(spark, tables_dir))
