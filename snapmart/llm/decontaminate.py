@@ -115,13 +115,16 @@ def find_benchmark_passages(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
+    schema = "doc_id long, item_id long, similarity double, common_share double, has_answer boolean"
+    count = items.count()
+    if not count:
+        return spark.createDataFrame([], schema)
     frequency, total = _frequencies(texts.select("text"))
     idf = np.log((total + 1) / (frequency + 1)).astype(np.float32)
     basis = _subspace(items.select("text"), idf)
     weighted = np.vstack([basis * idf[:, None], np.zeros((1, RANK), np.float32)])  # the last row stands for no word
-    schema = "doc_id long, item_id long, similarity double, common_share double, has_answer boolean"
 
-    blocks = max(1, -(-items.count() // ITEMS))
+    blocks = max(1, -(-count // ITEMS))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
