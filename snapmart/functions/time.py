@@ -42,7 +42,8 @@ def utc_hour_start(ts: Column | str) -> Column:
 
 def utc_wall(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as a TIMESTAMP_NTZ for formatting."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)) / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_format(ts: Column | str, pattern: str) -> Column:

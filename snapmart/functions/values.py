@@ -17,10 +17,19 @@ DECIMAL_TYPE = "decimal(38,18)"
 # digits with an optional fraction, optional exponent, and nothing else.
 PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Bare NaN and infinities are not JSON, but a JSON document holding them is still
-# read: before parsing they are replaced by these stand-in numbers, far beyond the
-# range of every typed column, and printed back under their own names.
-NON_FINITE_STAND_INS = {"NaN": -1.2345e300, "Infinity": 1.2346e300, "-Infinity": -1.2346e300}
+# Closes the array that a document is wrapped in, to tell one document from several.
+END_MARKER = "~end-of-document~"
+# Python's json module also reads bare NaN and infinities, but no single quotes.
+LENIENT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def one_document(text: Column) -> Column:
+    """The one JSON value of a text as a VARIANT, or NULL when the text is not exactly one value."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]'))
+    parsed = F.coalesce(F.try_parse_json(wrapped), F.from_json(wrapped, "variant", LENIENT))
+    last = F.try_variant_get(parsed, "$[1]", "string") == F.lit(END_MARKER)
+    exactly_one = last & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(exactly_one, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:
@@ -82,23 +91,4 @@ def value_is_bad(v: Column, kind: Column, typed: Column) -> Column:
 def json_text(v: Column, kind: Column) -> Column:
     """A value as JSON text; non-finite numbers print bare (NaN, Infinity)."""
     j = F.to_json(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    out = F.when((kind == "number") & j.startswith('"'), F.regexp_replace(j, '^"|"$', ""))
-    for name, stand_in in NON_FINITE_STAND_INS.items():
-        out = out.when((kind == "number") & (as_double == F.lit(stand_in)), F.lit(name))
-    return out.otherwise(j)
-
-
-def with_non_finite_stand_ins(text: Column) -> Column:
-    """JSON text with bare NaN / Infinity / -Infinity values replaced by stand-in numbers.
-
-    Only tokens in a value position (after ':', '[' or ',' and before ',', ']' or
-    '}') are replaced, so the words inside strings are left alone.
-    """
-    out = text
-    for name in ("-Infinity", "NaN", "Infinity"):
-        token = name.replace("-", "\\-")
-        out = F.regexp_replace(
-            out, rf"([:\[,]\s*){token}(?=\s*[,\]}}])", rf"$1{NON_FINITE_STAND_INS[name]!r}"
-        )
-    return out
+    return F.when((kind == "number") & j.startswith('"'), F.regexp_replace(j, '^"|"$', "")).otherwise(j)

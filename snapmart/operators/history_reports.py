@@ -39,8 +39,7 @@ def daily_distinct_assets_approx(raw: DataFrame, relative_error: float = 0.01) -
     """Estimated distinct coin_id per UTC day (HyperLogLog++), as a double.
 
     Each task keeps one fixed-size sketch per day, so the shuffle carries a few
-    kilobytes per day whatever the row count; small days are counted exactly by
-    the sketch's sparse form.
+    kilobytes per day whatever the row count.
     """
     return raw.groupBy(utc_date("snapshot_at").alias("snapshot_date")).agg(
         F.approx_count_distinct("coin_id", rsd=relative_error).cast("double").alias("assets")

@@ -21,7 +21,6 @@ from snapmart.functions import values as V
 from snapmart.functions.time import file_stamp_time, parse_iso_instant, utc_date, utc_hour
 from snapmart.schemas import LAKE_DATASET, LAKE_SOURCE
 
-END_MARKER = "~end-of-document~"
 
 STATUS_OK = "ok"
 STATUS_INVALID_JSON = "invalid_json"
@@ -83,24 +82,14 @@ def require_files(scanned: DataFrame) -> DataFrame:
     return scanned
 
 
-def _parse_document(content: Column) -> Column:
-    """The one JSON value of a file as a VARIANT, or NULL when the text is not exactly one value."""
-    wrapped = F.concat(F.lit("["), content, F.lit(f',"{END_MARKER}"]'))
-    parsed = F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(V.with_non_finite_stand_ins(wrapped)))
-    exactly_one = (F.try_variant_get(parsed, "$[1]", "string") == F.lit(END_MARKER)) & F.try_variant_get(
-        parsed, "$[2]", "variant"
-    ).isNull()
-    return F.when(exactly_one, F.variant_get(parsed, "$[0]", "variant"))
-
-
 def parsed_files(scanned_with_content: DataFrame) -> DataFrame:
     """Scanned files with the parsed document, its parts and the validation status.
 
-    Added columns: ``doc`` (VARIANT), ``data`` (ARRAY<VARIANT>), ``ingested_at_utc``
-    (the metadata value as a VARIANT), ``status``.
+    Added columns: ``data`` (ARRAY<VARIANT>), ``ingested_at_utc`` (the metadata value
+    as a VARIANT), ``status``. The text stays in ``content``.
     """
-    doc = _parse_document(F.col("content"))
-    df = scanned_with_content.select(*SCAN_COLUMNS, doc.alias("doc")).select(
+    doc = V.one_document(F.col("content"))
+    df = scanned_with_content.select(*SCAN_COLUMNS, "content", doc.alias("doc")).select(
         "*",
         F.variant_get("doc", "$.data", "variant").alias("_data_v"),
         F.try_variant_get("doc", "$.data", "array<variant>").alias("data"),
@@ -123,7 +112,7 @@ def parsed_files(scanned_with_content: DataFrame) -> DataFrame:
         .when(record_not_object, F.lit(STATUS_INVALID_RECORD))
         .otherwise(F.lit(STATUS_OK))
     )
-    return df.select(*SCAN_COLUMNS, "doc", "data", "_meta", "ingested_at_utc", status.alias("status"))
+    return df.select(*SCAN_COLUMNS, "content", "data", "_meta", "ingested_at_utc", status.alias("status"))
 
 
 def envelope_validation(parsed: DataFrame) -> DataFrame:
@@ -140,7 +129,8 @@ def envelope_validation(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_path", "status")
 
 
-def _snapshot_at(ts_variant: Column) -> Column:
+def snapshot_instant(ts_variant: Column) -> Column:
+    """The instant that an envelope's time denotes, or NULL."""
     kind = V.json_kind(ts_variant)
     return parse_iso_instant(V.text_value(ts_variant, kind))
 
@@ -152,7 +142,7 @@ def ok_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == STATUS_OK).select(
         "*",
         F.coalesce(V.text_value(ts, kind), F.to_json(ts)).alias("ingested_at_text"),
-        _snapshot_at(ts).alias("snapshot_at"),
+        snapshot_instant(ts).alias("snapshot_at"),
     )
 
 
@@ -259,49 +249,39 @@ def typed_records(ok: DataFrame) -> DataFrame:
     return bad_values.unionByName(bad_times)
 
 
+def _bad_fields(record: Column) -> Column:
+    """How many of a record's loaded fields hold a value that cannot take its column type."""
+    bad = F.lit(0)
+    for name in LOADED_FIELDS:
+        v = V.field(record, name)
+        kind = V.json_kind(v)
+        if name in TEXT_COLUMNS:
+            wrong = V.text_is_bad(v, kind)
+        else:
+            wrong = V.value_is_bad(v, kind, V.rank_value(v, kind) if name == RANK_COLUMN else V.decimal_value(v, kind))
+        bad = bad + F.when(wrong, 1).otherwise(0)
+    return bad
+
+
+def file_checks(data: Column, snapshot_at: Column) -> tuple[Column, Column]:
+    """(null keys, bad values) of one valid file, counted within its own row."""
+    no_id = F.size(F.filter(data, lambda r: F.coalesce(V.json_kind(V.field(r, "id")), F.lit("null")) == "null"))
+    null_keys = F.when(snapshot_at.isNull(), F.size(data)).otherwise(no_id)
+    bad = F.aggregate(data, F.lit(0), lambda n, r: n + _bad_fields(r))
+    return null_keys.cast("bigint"), (bad + F.when(snapshot_at.isNull(), 1).otherwise(0)).cast("bigint")
+
+
 def load_constraints(ok: DataFrame) -> DataFrame:
     """Per valid file: records, null keys, bad values and whether the file may be loaded.
 
     A file is accepted only when no record has a NULL key (``id`` absent or null,
-    or every record when the envelope time does not parse) and no value is bad;
-    the check runs before anything is written, so a file loads whole or not at all.
+    or every record when the envelope time does not parse) and no value is bad, an
+    ``id`` that is not a string included. The check runs before anything is written, so
+    a file loads whole or not at all.
     """
-    per_file = ok.select(
-        F.col("file_path").alias("source_file"),
-        F.size("data").cast("bigint").alias("records"),
-        F.col("snapshot_at").isNull().alias("_bad_time"),
-    )
-    typed = _typed(_record_fields(ok))
-    record_stats = typed.select(
-        "source_file",
-        (F.col("coin_id").isNull() | F.col("snapshot_at").isNull()).alias("null_key"),
-        F.size(
-            F.filter(
-                F.array(
-                    *[
-                        (V.text_is_bad(F.col(f"v_{n}"), F.col(f"k_{n}")) if n in TEXT_COLUMNS else
-                         V.value_is_bad(F.col(f"v_{n}"), F.col(f"k_{n}"), F.col(TEXT_COLUMNS.get(n, n))))
-                        for n in LOADED_FIELDS
-                    ]
-                ),
-                lambda b: b,
-            )
-        ).alias("bad"),
-    ).groupBy("source_file").agg(
-        F.count_if("null_key").alias("null_keys"), F.sum("bad").cast("bigint").alias("bad_in_records")
-    )
-    out = per_file.join(record_stats, "source_file", "left")
-    null_keys = F.coalesce(F.col("null_keys"), F.lit(0)).cast("bigint")
-    bad_values = (
-        F.coalesce(F.col("bad_in_records"), F.lit(0)) + F.when(F.col("_bad_time"), 1).otherwise(0)
-    ).cast("bigint")
-    return out.select(
-        "source_file",
-        "records",
-        null_keys.alias("null_keys"),
-        bad_values.alias("bad_values"),
-        ((null_keys == 0) & (bad_values == 0)).alias("accepted"),
-    )
+    null_keys, bad_values = file_checks(F.col("data"), F.col("snapshot_at"))
+    out = ok.select(F.col("file_path").alias("source_file"), F.size("data").cast("bigint").alias("records"), null_keys.alias("null_keys"), bad_values.alias("bad_values"))
+    return out.withColumn("accepted", F.expr("null_keys = 0 AND bad_values = 0"))
 
 
 def load_summary(ok: DataFrame) -> DataFrame:
@@ -356,7 +336,7 @@ def newest_folder(scanned: DataFrame) -> tuple:
 
 def stamp_time(parsed: DataFrame) -> Column:
     """A file's run time: the first compact stamp in its name, else its envelope time to the second."""
-    envelope_time = _snapshot_at(F.col("ingested_at_utc"))
+    envelope_time = snapshot_instant(F.col("ingested_at_utc"))
     truncated = F.timestamp_seconds(F.floor(F.unix_micros(envelope_time) / F.lit(1_000_000)))
     return F.coalesce(file_stamp_time(F.col("file_name")), truncated)
 
@@ -379,7 +359,7 @@ def latest_snapshot(scanned_with_content: DataFrame) -> DataFrame:
     envelope = in_folder.select(
         "file_path",
         "file_name",
-        F.variant_get(_parse_document(F.col("content")), "$.metadata.ingested_at_utc", "variant").alias(
+        F.variant_get(V.one_document(F.col("content")), "$.metadata.ingested_at_utc", "variant").alias(
             "ingested_at_utc"
         ),
     )

@@ -61,15 +61,6 @@ def daily_reading_counts(staging: DataFrame) -> DataFrame:
     )
 
 
-def mart_for_dates(staging: DataFrame, dates: DataFrame) -> DataFrame:
-    """Mart rows of the given dates only; ``dates`` has one column, snapshot_date.
-
-    The date set is small (one row per day), so it is broadcast and the filter runs
-    before the aggregation.
-    """
-    return daily_metrics(staging.join(F.broadcast(dates.distinct()), "snapshot_date", "left_semi"))
-
-
 def _exact_mean_duckdb(col: str) -> str:
     """DuckDB text of an exact mean rounded half up to 22 places as DECIMAL(38,22).
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.time import iso_utc_text, utc_date, utc_format
+from snapmart.functions.values import one_document
 from snapmart.schemas import LAKE_DATASET, LAKE_SOURCE
 
 PAGE_KEY = ["run_at", "vs_currency", "page"]
@@ -23,7 +24,7 @@ DEFAULT_CURRENCY = "usd"
 
 def body_array(body: Column) -> Column:
     """The body parsed as a VARIANT array, or NULL when it is not exactly one JSON array."""
-    v = F.try_parse_json(body)
+    v = one_document(body)
     return F.when(F.schema_of_variant(v).startswith("ARRAY"), v)
 
 

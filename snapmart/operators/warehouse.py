@@ -58,6 +58,10 @@ def load_clock(at: dt.datetime | None = None) -> dt.datetime:
     return t.astimezone(dt.timezone.utc)
 
 
+class TableExistsError(RuntimeError):
+    """The catalog has another table of a name that a layer should get."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of one warehouse: raw, quarantine, mart and data-test results."""
@@ -88,12 +92,22 @@ class Warehouse:
 # ---------------------------------------------------------------------------- raw
 
 
+def read_written(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame:
+    """A table of the warehouse; one that nothing has been written to yet is empty. Other errors pass through."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def with_partition(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, utc_date("snapshot_at").alias(PARTITION_COLUMN))
 
 
 def write_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.sortWithinPartitions(PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).mode("overwrite")
+    """Write by date. Each date's rows meet in as few tasks as their size asks for, so a date gets few files."""
+    clustered = df.hint("rebalance", PARTITION_COLUMN)
+    writer = clustered.write.partitionBy(PARTITION_COLUMN).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -106,7 +120,7 @@ def create_raw(history: DataFrame, wh: Warehouse) -> None:
 
 def read_raw(spark: SparkSession, wh: Warehouse, dates: list | None = None) -> DataFrame:
     """The stored raw table, optionally pruned to some snapshot dates; columns as the raw table."""
-    df = spark.read.schema(RAW_STORED_SCHEMA).parquet(wh.raw_path)
+    df = read_written(spark, RAW_STORED_SCHEMA, wh.raw_path)
     if dates is not None:
         df = df.where(F.col(PARTITION_COLUMN).isin(dates))
     return df.select(*RAW_COLUMNS)
@@ -170,56 +184,53 @@ def upsert(spark: SparkSession, wh: Warehouse, batch: DataFrame, loaded_at: dt.d
 # ---------------------------------------------------------------------- acceptance
 
 
-def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per scanned file: status, records and, for a rejected file, the reason.
+def judged_files(parsed: DataFrame) -> DataFrame:
+    """Parsed files with the reason for which each is rejected, NULL for an accepted one.
 
-    reason is the validation status when it is not 'ok', else 'null_key' when a
-    record lacks its key, else 'bad_value' when a value cannot take its type; NULL
-    for an accepted file.
+    The reason is the validation status when it is not 'ok', else 'null_key' when a
+    record lacks its key, else 'bad_value' when a value cannot take its type. All of it
+    is found within the file's own row. Only rejected files keep their text.
     """
-    ok = lake.ok_files(parsed)
-    checks = lake.load_constraints(ok).select(F.col("source_file").alias("file_path"), "null_keys", "bad_values")
-    files = parsed.select("file_path", "modified_at", "status").join(checks, "file_path", "left")
+    null_keys, bad_values = lake.file_checks(F.col("data"), lake.snapshot_instant(F.col("ingested_at_utc")))
     reason = (
         F.when(F.col("status") != lake.STATUS_OK, F.col("status"))
-        .when(F.col("null_keys") > 0, F.lit(REASON_NULL_KEY))
-        .when(F.col("bad_values") > 0, F.lit(REASON_BAD_VALUE))
+        .when(null_keys > 0, F.lit(REASON_NULL_KEY))
+        .when(bad_values > 0, F.lit(REASON_BAD_VALUE))
     )
-    return files.select("file_path", "modified_at", "status", reason.alias("reason"))
+    return parsed.withColumn("reason", reason).withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
 
 
-def accepted_records(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """flatten_records rows of the accepted files only."""
-    accepted = verdicts.where(F.col("reason").isNull()).select(F.col("file_path").alias("source_file"))
-    return lake.flatten_records(lake.ok_files(parsed)).join(accepted, "source_file", "left_semi")
+def accepted_files(judged: DataFrame) -> DataFrame:
+    return lake.ok_files(judged.where(F.col("reason").isNull()))
 
 
-def quarantine(scanned: DataFrame, verdicts: DataFrame, wh: Warehouse) -> DataFrame:
-    """Append the rejected files, whole, with their reason to the quarantine table; returns them.
+QUARANTINE_DDL = "file_path STRING, reason STRING, modified_at TIMESTAMP, content STRING, job STRING, batch_id BIGINT"
 
-    ``scanned`` is the lake listing with content; only the rejected files' text is joined in.
+
+def quarantine(judged: DataFrame, wh: Warehouse, job: str, batch_id: int) -> None:
+    """Set the rejected files aside, whole, with their reason.
+
+    Every job and batch has a folder of its own, so a batch that runs again replaces
+    what it wrote, and nothing else.
     """
-    rejected = verdicts.where(F.col("reason").isNotNull()).select("file_path", "reason")
-    whole = rejected.join(scanned.select("file_path", "modified_at", "content"), "file_path")
-    whole.write.mode("append").parquet(wh.quarantine_path)
-    return rejected
+    rejected = judged.where(F.col("reason").isNotNull()).select("file_path", "reason", "modified_at", "content")
+    rejected.write.mode("overwrite").parquet(f"{wh.quarantine_path}/job={job}/batch_id={batch_id}")
 
 
-def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.schema(
-        "file_path STRING, reason STRING, modified_at TIMESTAMP, content STRING"
-    ).parquet(wh.quarantine_path)
+def read_quarantine(spark: SparkSession, wh: Warehouse, job: str | None = None) -> DataFrame:
+    df = read_written(spark, QUARANTINE_DDL, wh.quarantine_path)
+    return df if job is None else df.where(F.col("job") == job)
 
 
-def require_accepted(verdicts: DataFrame, what: str) -> None:
-    """Fail, naming the files, when any of them is rejected; nothing is written then."""
-    rejected = verdicts.where(F.col("reason").isNotNull()).select("file_path", "reason")
-    shown = rejected.orderBy("file_path").limit(20).collect()
-    if shown:
-        total = rejected.count()
-        listed = ", ".join(f"{r.file_path} ({r.reason})" for r in shown)
-        more = f" and {total - len(shown)} more" if total > len(shown) else ""
-        raise LoadRejectedError(f"{what}: rejected files {listed}{more}; nothing was loaded")
+def require_accepted(judged: DataFrame, what: str) -> None:
+    """Fail, naming every rejected file, when there is any; nothing is written then.
+
+    Only for loads of one run's or one named file, whose rejected files are few.
+    """
+    rejected = judged.where(F.col("reason").isNotNull()).select("file_path", "reason").orderBy("file_path").collect()
+    if rejected:
+        listed = ", ".join(f"{r.file_path} ({r.reason})" for r in rejected)
+        raise LoadRejectedError(f"{what}: rejected files {listed}; nothing was loaded")
 
 
 def report_input(parsed_ok: DataFrame, wh: Warehouse) -> DataFrame:
@@ -251,7 +262,7 @@ def publish_staging(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def refresh_mart(spark: SparkSession, wh: Warehouse) -> None:
     """Rebuild the whole mart from raw; dates no longer in raw vanish."""
     mart = models.daily_metrics(models.staging_market(read_raw(spark, wh)))
-    mart.select(*MART_COLUMNS).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(wh.mart_path)
+    write_partitions(mart.select(*MART_COLUMNS), wh.mart_path, dynamic=False)
 
 
 def refresh_mart_dates(spark: SparkSession, wh: Warehouse, dates: list) -> None:
@@ -259,17 +270,11 @@ def refresh_mart_dates(spark: SparkSession, wh: Warehouse, dates: list) -> None:
     if not dates:
         return
     mart = models.daily_metrics(models.staging_market(read_raw(spark, wh, dates)))
-    (
-        mart.select(*MART_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(wh.mart_path)
-    )
+    write_partitions(mart.select(*MART_COLUMNS), wh.mart_path, dynamic=True)
 
 
 def read_mart(spark: SparkSession, wh: Warehouse, dates: list | None = None) -> DataFrame:
-    df = spark.read.parquet(wh.mart_path)
+    df = read_written(spark, MART_DDL, wh.mart_path)
     if dates is not None:
         df = df.where(F.col(PARTITION_COLUMN).isin(dates))
     return df.select(*MART_COLUMNS)
@@ -299,20 +304,24 @@ def register_tables(
     for db in (raw_db, staging_db, mart_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/catalog/{db}.db'")
     raw_table, mart_table = f"{raw_db}.market_history", f"{mart_db}.daily_metrics"
-    spark.sql(f"DROP TABLE IF EXISTS {raw_table}")
-    spark.sql(
-        f"CREATE TABLE {raw_table} ({RAW_DDL}, {PARTITION_COLUMN} DATE) USING parquet "
-        f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{wh.raw_path}'"
-    )
-    spark.catalog.recoverPartitions(raw_table)
-    spark.sql(f"DROP TABLE IF EXISTS {mart_table}")
-    spark.sql(
-        f"CREATE TABLE {mart_table} ({MART_DDL}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) "
-        f"LOCATION '{wh.mart_path}'"
-    )
-    spark.catalog.recoverPartitions(mart_table)
+    tables = [(raw_table, f"{RAW_DDL}, {PARTITION_COLUMN} DATE", wh.raw_path), (mart_table, MART_DDL, wh.mart_path)]
+    for name, _, path in tables:
+        _require_own(spark, name, path)
+    for name, columns, path in tables:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'")
+        spark.catalog.recoverPartitions(name)
     columns = ", ".join(c for c in RAW_COLUMNS if c not in ("source_file", "loaded_at"))
     spark.sql(
-        f"CREATE OR REPLACE VIEW {staging_db}.{STAGING_VIEW} AS SELECT {columns}, {PARTITION_COLUMN}, loaded_at "
+        f"CREATE VIEW IF NOT EXISTS {staging_db}.{STAGING_VIEW} AS SELECT {columns}, {PARTITION_COLUMN}, loaded_at "
         f"FROM {raw_table}"
     )
+
+
+def _require_own(spark: SparkSession, name: str, path: str) -> None:
+    """Fail when a table of that name exists and lies elsewhere; it is someone else's and stays as it is."""
+    if not spark.catalog.tableExists(name):
+        return
+    rows = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    plain = lambda x: (x or "").removeprefix("file:").replace("//", "/").rstrip("/")
+    if plain(rows.get("Location")) != plain(path):
+        raise TableExistsError(f"{name} already exists at {rows.get('Location')}, not at {path}; it was left as it is")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators import pages
 from snapmart.operators import warehouse as W
-from snapmart.plans.load import load_files, new_warehouse
+from snapmart.plans.load import load_files, opened
 from snapmart.session import configure_session, scratch_dir
 from snapmart.sources.lake_files import read_lake_dir, write_lake_files
 from snapmart.sources.tables import read_api_pages
@@ -86,17 +86,26 @@ def land_market_pages(
     api = _api(spark, tables_dir)
     root = lake_root or scratch_dir(spark, f"lake-{currency}")
     landed = pages.landed_pages(api, currency)
-    _report_failed_pages(api, currency)
+    _report_failed_pages(api, currency, root)
     land_pages(landed, root)
     return landed.select(
         "run_at", "page", "file_path", "ingestion_date", "ingestion_hour", "ingested_at_utc", "record_count", "data"
     )
 
 
-def _report_failed_pages(api: DataFrame, currency: str) -> None:
-    failed = pages.paged_source(api, currency).where(~F.col("ok")).select("run_at", "page", "status_code")
-    for r in failed.orderBy("run_at", "page").limit(50).collect():
-        log.warning("page %s of run %s failed (status %s); not landed", r.page, r.run_at, r.status_code)
+FAILED_PAGES_DDL = "run_at TIMESTAMP, page INT, status_code INT, vs_currency STRING"
+
+
+def _report_failed_pages(api: DataFrame, currency: str, lake_root: str) -> None:
+    """Add every page whose final attempt failed to the report table beside the lake's files."""
+    failed = pages.paged_source(api, currency).where(~F.col("ok")).select("run_at", "page", "status_code", F.lit(currency).alias("vs_currency"))
+    failed.write.mode("append").parquet(f"{lake_root}/reports/failed_pages")
+    log.warning("pages that failed and were not landed are listed in %s/reports/failed_pages", lake_root)
+
+
+def read_failed_pages(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The failed pages reported by all landings in a lake."""
+    return W.read_written(spark, FAILED_PAGES_DDL, f"{lake_root}/reports/failed_pages")
 
 
 def with_retries(step: Callable[[], T], name: str, retries: int = STEP_RETRIES, delay: float = RETRY_DELAY_SECONDS) -> T:
@@ -120,22 +129,26 @@ def hourly_ingest_load(
     run_at: dt.datetime | None = None,
     loaded_at: dt.datetime | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    warehouse: str | W.Warehouse | None = None,
+    lake_root: str | None = None,
 ) -> DataFrame:
     """One scheduled cycle: land run ``run_at``'s pages, then upsert them into raw; returns raw.
 
-    Without ``run_at`` the newest run is taken. Landed files are read back from the
+    Without ``run_at`` the newest run that asked for ``usd`` pages is taken. Landed files are read back from the
     lake, validated as a whole before anything is written, and loaded with their
     lake paths as source. A run with no landed page fails without writing.
     """
     api = _api(spark, tables_dir)
     if run_at is None:
-        run_at = api.agg(F.max("run_at")).scalar()
-    landed = pages.landed_pages(api.where(F.col("run_at") == F.lit(run_at)))
+        run_at = api.where(F.col("vs_currency") == pages.DEFAULT_CURRENCY).agg(F.max("run_at")).scalar()
+    attempts = api.where(F.col("run_at") == F.lit(run_at))
+    lake_root = lake_root or scratch_dir(spark, "lake-usd")
+    _report_failed_pages(attempts, pages.DEFAULT_CURRENCY, lake_root)
+    landed = pages.landed_pages(attempts)
     if landed.isEmpty():
         raise W.LoadRejectedError(f"ingest: no page of run {run_at} landed; nothing was written")
-    lake_root = scratch_dir(spark, "lake-usd")
     with_retries(lambda: land_pages(landed, lake_root), "land", delay=retry_delay)
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     clock = W.load_clock(loaded_at)
 
     def load() -> None:

@@ -1,8 +1,9 @@
 """Loader runs: lake files into the raw history, then the staging view, mart and data tests.
 
-Each job builds a warehouse under a fresh folder in the cluster's shared
-checkpoint directory, starts raw from the stored history table, runs its load and
-returns what it wrote, read back from storage. ``load_clock`` is captured once
+Each job loads into the warehouse it is given, so runs build on each other. Without
+one it builds a warehouse under a fresh folder in the cluster's shared checkpoint
+directory and starts raw from the stored history table. It returns what it wrote,
+read back from storage. ``load_clock`` is captured once
 per run and stamped on every row written; pass it to make a run repeatable.
 
 The lake listing is parsed once per run and checkpointed, so validation,
@@ -31,63 +32,59 @@ def new_warehouse(spark: SparkSession, tables_dir: str) -> W.Warehouse:
     return wh
 
 
-def _scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lake.lake_scan(read_lake_files(spark, tables_dir), keep_content=True)
+def opened(spark: SparkSession, tables_dir: str, warehouse: str | W.Warehouse | None) -> W.Warehouse:
+    """The warehouse at a folder, as it stands, or a new one when none is given."""
+    if warehouse is None:
+        return new_warehouse(spark, tables_dir)
+    configure_session(spark)
+    return W.Warehouse(warehouse) if isinstance(warehouse, str) else warehouse
 
 
-def _parse(scanned: DataFrame) -> DataFrame:
-    return lake.parsed_files(scanned).checkpoint()
+def _scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake.lake_scan(read_lake_files(spark, tables_dir), keep_content=True)
 
 
 def load_files(
-    spark: SparkSession,
-    wh: W.Warehouse,
-    scanned: DataFrame,
-    loaded_at: dt.datetime,
-    quarantine_rejected: bool,
-    parsed: DataFrame | None = None,
+    spark: SparkSession, wh: W.Warehouse, scanned: DataFrame, loaded_at: dt.datetime, quarantine_rejected: bool
 ) -> tuple[W.UpsertResult, DataFrame]:
-    """Load the accepted files among ``scanned`` into raw; returns the upsert result and the rejected files.
+    """Load the accepted files among ``scanned`` into raw; returns the upsert result and all files with their reasons.
 
-    With ``quarantine_rejected`` the rejected files are appended, whole, to the
+    With ``quarantine_rejected`` the rejected files are set aside, whole, in the
     quarantine table; otherwise any rejection fails the run before anything is written.
-    ``parsed`` may pass the same files already parsed, so they are not parsed twice.
     """
-    parsed = parsed if parsed is not None else _parse(scanned)
-    verdicts = W.file_verdicts(parsed).checkpoint()
+    judged = W.judged_files(lake.parsed_files(scanned)).checkpoint()
     if quarantine_rejected:
-        rejected = W.quarantine(scanned, verdicts, wh)
+        W.quarantine(judged, wh, "load", int(loaded_at.timestamp() * 1_000_000))
     else:
-        W.require_accepted(verdicts, "load")
-        rejected = verdicts.where(F.lit(False)).select("file_path", "reason")
-    W.report_input(lake.ok_files(parsed).join(verdicts.where(F.col("reason").isNull()), "file_path", "left_semi"), wh)
-    result = W.upsert(spark, wh, W.accepted_records(parsed, verdicts), loaded_at)
-    return result, rejected
+        W.require_accepted(judged, "load")
+    accepted = W.accepted_files(judged)
+    W.report_input(accepted, wh)
+    return W.upsert(spark, wh, lake.flatten_records(accepted), loaded_at), judged
 
 
-def raw_upsert(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+def raw_upsert(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
     """Upsert every acceptable lake file into the raw history; returns the whole raw table.
 
     Rejected files are set aside whole in the quarantine table and load nothing.
     """
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     load_files(spark, wh, _scan(spark, tables_dir), W.load_clock(loaded_at), quarantine_rejected=True)
     return W.read_raw(spark, wh)
 
 
-def quarantine_load(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load the acceptable lake files into raw; returns each rejected file with its reason."""
-    wh = new_warehouse(spark, tables_dir)
-    load_files(spark, wh, _scan(spark, tables_dir), W.load_clock(loaded_at), quarantine_rejected=True)
-    return W.read_quarantine(spark, wh).select("file_path", "reason")
+def quarantine_load(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
+    """Load the acceptable lake files into raw; returns each file this run rejected with its reason."""
+    wh = opened(spark, tables_dir, warehouse)
+    _, judged = load_files(spark, wh, _scan(spark, tables_dir), W.load_clock(loaded_at), quarantine_rejected=True)
+    return judged.where("reason IS NOT NULL").select("file_path", "reason")
 
 
-def load_latest_snapshot(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+def load_latest_snapshot(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
     """The default loader run: load the newest run's files; fails when one of them is rejected.
 
     Only the chosen files count; earlier snapshots that were never loaded stay missing.
     """
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     scanned = lake.require_files(_scan(spark, tables_dir))
     chosen = lake.latest_snapshot(scanned).select("file_path")
     load_files(
@@ -106,7 +103,7 @@ def named_file(lake_files: DataFrame, file_path: str) -> DataFrame:
 
 
 def load_named_file(
-    spark: SparkSession, tables_dir: str, file_path: str | None = None, loaded_at: dt.datetime | None = None
+    spark: SparkSession, tables_dir: str, file_path: str | None = None, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None
 ) -> DataFrame:
     """Load one named lake file; fails when it is unknown or rejected, leaving raw unchanged.
 
@@ -120,7 +117,7 @@ def load_named_file(
     one = named_file(files, file_path)
     if one.isEmpty():
         raise W.LoadRejectedError(f"load: no lake file {file_path}")
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     load_files(spark, wh, one, W.load_clock(loaded_at), quarantine_rejected=False)
     return W.read_raw(spark, wh)
 
@@ -134,45 +131,49 @@ def _oldest_unloaded(spark: SparkSession, tables_dir: str) -> str:
     return row.file_path
 
 
-def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_refresh(spark: SparkSession, tables_dir: str, warehouse: str | W.Warehouse | None = None) -> DataFrame:
     """Publish the staging view and rebuild the whole mart from raw; returns the written mart."""
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     W.publish_staging(spark, wh)
     W.refresh_mart(spark, wh)
     return W.read_mart(spark, wh)
 
 
-def mart_incremental_refresh(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+def mart_incremental_refresh(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
     """Load all acceptable files, then recompute only the mart dates the load touched; returns those rows."""
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     W.refresh_mart(spark, wh)
     result, _ = load_files(spark, wh, _scan(spark, tables_dir), W.load_clock(loaded_at), quarantine_rejected=True)
     W.refresh_mart_dates(spark, wh, result.dates)
     return W.read_mart(spark, wh, result.dates)
 
 
-def end_to_end_refresh(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+def end_to_end_refresh(
+    spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None, catalog: bool = False
+) -> DataFrame:
     """The manual full cycle: quarantine-load the lake, publish staging, rebuild the mart, run the tests.
 
     Steps run in this order and a failing step raises, so later ones never run.
-    Returns the written mart.
+    Returns the written mart. With ``catalog`` the layers also get names in the session
+    catalog; the run fails if other tables have those names.
     """
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     load_files(spark, wh, _scan(spark, tables_dir), W.load_clock(loaded_at), quarantine_rejected=True)
     W.publish_staging(spark, wh)
     W.refresh_mart(spark, wh)
-    W.register_tables(spark, wh)
+    if catalog:
+        W.register_tables(spark, wh)
     W.run_quality_tests(spark, wh)
     return W.read_mart(spark, wh)
 
 
-def late_files(parsed: DataFrame, history: DataFrame) -> DataFrame:
-    """Parsed snapshot files whose envelope time is before the history's newest snapshot and in no stored row.
+def late_files(scanned: DataFrame, history: DataFrame) -> DataFrame:
+    """Snapshot files whose envelope time is before the history's newest snapshot and in no stored row.
 
     The history's distinct snapshot times are joined by shuffle (they grow with
     the history), not collected.
     """
-    envelope = lake.envelope_times(lake.ok_files(parsed)).where("parse_ok")
+    envelope = lake.envelope_times(lake.ok_files(lake.parsed_files(scanned))).where("parse_ok")
     newest = history.agg(F.max("snapshot_at")).scalar()
     if newest is None:
         return envelope.where(F.lit(False)).select("file_path")
@@ -181,23 +182,19 @@ def late_files(parsed: DataFrame, history: DataFrame) -> DataFrame:
     return candidates.join(stored_times, "snapshot_at", "left_anti").select("file_path")
 
 
-def backfill_late_files(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load the late files for snapshot times raw lacks; returns the refreshed mart rows of their dates."""
-    wh = new_warehouse(spark, tables_dir)
-    W.refresh_mart(spark, wh)
+def backfill_late_files(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
+    """Load the late files for snapshot times raw lacks; returns the refreshed mart rows of their dates.
+
+    The dates are those of the accepted files' envelope times, files without records included.
+    """
+    wh = opened(spark, tables_dir, warehouse)
     scanned = _scan(spark, tables_dir)
-    parsed = _parse(scanned)
-    late = late_files(parsed, read_market_history(spark, tables_dir)).checkpoint()
-    result, _ = load_files(
-        spark,
-        wh,
-        scanned.join(late, "file_path", "left_semi"),
-        W.load_clock(loaded_at),
-        quarantine_rejected=True,
-        parsed=parsed.join(late, "file_path", "left_semi"),
-    )
-    W.refresh_mart_dates(spark, wh, result.dates)
-    return W.read_mart(spark, wh, result.dates)
+    late = late_files(scanned, W.read_raw(spark, wh)).checkpoint()
+    chosen = scanned.join(late, "file_path", "left_semi")
+    _, judged = load_files(spark, wh, chosen, W.load_clock(loaded_at), quarantine_rejected=True)
+    dates = W.touched_dates(W.accepted_files(judged))
+    W.refresh_mart_dates(spark, wh, dates)
+    return W.read_mart(spark, wh, dates)
 
 
 def reload_date_range(
@@ -206,6 +203,7 @@ def reload_date_range(
     first: dt.date | str | None = None,
     last: dt.date | str | None = None,
     loaded_at: dt.datetime | None = None,
+    warehouse: str | W.Warehouse | None = None,
 ) -> DataFrame:
     """Reload every acceptable lake file of a folder date range (both ends included); returns raw.
 
@@ -217,6 +215,6 @@ def reload_date_range(
         span = scanned.agg(F.min("ingestion_date").alias("a"), F.max("ingestion_date").alias("b")).first()
         first, last = first or span.a, last or span.b
     in_range = scanned.where(F.col("ingestion_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    wh = new_warehouse(spark, tables_dir)
+    wh = opened(spark, tables_dir, warehouse)
     load_files(spark, wh, in_range, W.load_clock(loaded_at), quarantine_rejected=True)
     return W.read_raw(spark, wh)

@@ -45,6 +45,8 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = _checkpoint_dir(spark)
     if base is None:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster reach")
         base = tempfile.mkdtemp(prefix="snapmart-ckpt-")
         spark.sparkContext.setCheckpointDir(base)
         base = _checkpoint_dir(spark) or base

@@ -24,10 +24,16 @@ WRITTEN_SCHEMA = "file_path string, size_bytes bigint"
 def write_lake_files(files: DataFrame, lake_root: str) -> DataFrame:
     """Write each row's ``content`` to ``<lake_root>/<file_path>``; returns (file_path, size_bytes) per file.
 
+    A root without a scheme lies in Spark's default file system, as it does for reads.
     Lazy: the files are written when the result is evaluated, once per row. The
     task function refers to nothing of this package, so executors need only pyarrow.
     """
 
+    spark = files.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    lake_root = qualified.replace("s3a://", "s3://", 1)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
 

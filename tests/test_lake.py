@@ -147,3 +147,17 @@ def test_empty_lake_fails(spark):
     listing = _listing(spark, {"raw/marketfeed/market_snapshot/stray.json": "{}"})
     with pytest.raises(lake.EmptyLakeError):
         lake.require_files(lake.lake_scan(listing))
+
+
+def test_number_as_id_is_a_bad_value_and_not_a_null_key(spark):
+    path = BASE + "x.json"  # made up for the test
+    ok = lake.ok_files(lake.parsed_files(lake.lake_scan(_listing(spark, {path: _envelope([{"id": 123}, {"id": None}, {}])}), keep_content=True)))
+    row = lake.load_constraints(ok).first()
+    assert (row.records, row.null_keys, row.bad_values, row.accepted) == (3, 2, 1, False)
+
+
+def test_words_inside_strings_stay_in_files_with_a_bare_nan(spark):
+    path = BASE + "x.json"  # made up for the test
+    text = _envelope([{"id": "a", "name": "x, NaN, y", "other": "HERE"}]).replace('"HERE"', "NaN")
+    ok = lake.ok_files(lake.parsed_files(lake.lake_scan(_listing(spark, {path: text}), keep_content=True)))
+    assert [r.name for r in lake.flatten_records(ok).collect()] == ["x, NaN, y"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,9 +78,12 @@ def test_quarantine_lists_every_rejected_file(spark, odd_dir):
 
 
 def test_named_file_rejection_leaves_raw_unchanged(spark, odd_dir):
+    wh = load.new_warehouse(spark, odd_dir)
+    before = sorted(W.read_raw(spark, wh).inputFiles())
     bad = next(r.file_path for r in load.quarantine_load(spark, odd_dir, loaded_at=CLOCK).collect())
     with pytest.raises(W.LoadRejectedError):
-        load.load_named_file(spark, odd_dir, bad, loaded_at=CLOCK)
+        load.load_named_file(spark, odd_dir, bad, loaded_at=CLOCK, warehouse=wh)
+    assert sorted(W.read_raw(spark, wh).inputFiles()) == before
 
 
 def test_mart_refresh_equals_daily_metrics(spark, small_dir):
@@ -162,6 +166,56 @@ def test_reload_range_only_touches_its_files(spark, odd_dir):
 def test_end_to_end_names_its_layers(spark, small_dir):
     from tests.helpers import rows_of
 
-    mart = load.end_to_end_refresh(spark, small_dir, loaded_at=CLOCK)
+    mart = load.end_to_end_refresh(spark, small_dir, loaded_at=CLOCK, catalog=True)
     assert rows_of(spark.table("analytics.daily_metrics").select(*mart.columns)) == rows_of(mart)
     assert spark.table("staging.stg_market").count() == spark.table("raw.market_history").count()
+
+
+def test_existing_table_of_a_layers_name_survives(spark, small_dir, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS taken")
+    spark.range(3).write.mode("overwrite").saveAsTable("taken.market_history")
+    with pytest.raises(W.TableExistsError, match="taken.market_history already exists"):
+        W.register_tables(spark, W.Warehouse(str(tmp_path)), raw_db="taken", staging_db="taken", mart_db="taken")
+    assert spark.table("taken.market_history").count() == 3
+
+
+def test_every_rejected_file_is_named(spark):
+    rows = [(f"raw/{i:02d}.json", "invalid_json") for i in range(25)]  # made up for the test
+    with pytest.raises(W.LoadRejectedError) as error:
+        W.require_accepted(spark.createDataFrame(rows, "file_path string, reason string"), "load")
+    assert all(path in str(error.value) for path, _ in rows)
+
+
+def test_hourly_runs_build_on_each_other(spark, small_dir, tmp_path):
+    from snapmart.plans import ingest
+
+    runs = [r.run_at for r in ingest.paged_source(spark, small_dir).where("ok").select("run_at").distinct().orderBy("run_at").limit(2).collect()]
+    wh = load.new_warehouse(spark, small_dir)
+    before = W.read_raw(spark, wh).count()
+    sizes, files = [], []
+    for run in runs:
+        sizes.append(ingest.hourly_ingest_load(spark, small_dir, run, CLOCK, 0, wh, str(tmp_path / "lake")).count())
+        files.append(set(W.read_raw(spark, wh).inputFiles()))
+    assert before < sizes[0] < sizes[1]
+    assert files[0] & files[1]  # dates that the second run did not touch keep their files
+
+
+def test_stop_between_removing_and_replacing_a_date_loses_nothing(spark, odd_dir, expected_raw, monkeypatch):
+    want, _ = expected_raw
+    wh = load.new_warehouse(spark, odd_dir)
+    write, stops = W.write_partitions, []
+
+    def stopping(df, path, dynamic):
+        if path == wh.raw_path and not stops:
+            day = df.agg({"snapshot_date": "min"}).first()[0]
+            stops.append(day)
+            shutil.rmtree(f"{path.removeprefix('file:')}/snapshot_date={day}")  # as if the job ended while replacing this date
+            raise RuntimeError("stopped")
+        write(df, path, dynamic)
+
+    monkeypatch.setattr(W, "write_partitions", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        streams.incremental_load(spark, odd_dir, warehouse=wh)
+    got = _as_table(r.asDict() for r in streams.incremental_load(spark, odd_dir, warehouse=wh).collect())
+    assert stops
+    assert got == want

@@ -94,3 +94,21 @@ def test_stream_of_landed_lake_folder_loads_every_page(spark, small_dir, tmp_pat
     assert loaded == files - empty
     keys = raw.select("coin_id", "snapshot_at").distinct().count()
     assert keys == raw.count() >= before
+
+
+def test_text_after_the_array_is_not_ok(spark):
+    bodies = [(1, '[{"id":"a"}] junk'), (2, '[{"id":"a"}]'), (3, '[]'), (4, '{"id":"a"}'), (5, '[1],[2]')]  # made up for the test
+    df = spark.createDataFrame(bodies, "n int, body string")
+    assert {r.n for r in df.where(pages.body_array(df.body).isNotNull()).collect()} == {2, 3}
+
+
+def test_all_failed_pages_are_reported(spark, tmp_path):
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 1)
+    rows = [(i, at, at, "usd", i, 250, 1, 500, 10, "down") for i in range(1, 61)]  # made up for the test
+    table = "fetch_id long, run_at timestamp, requested_at timestamp, vs_currency string, page int, per_page int, attempt int, status_code int, elapsed_ms int, body string"
+    spark.createDataFrame(rows, table).write.parquet(str(tmp_path / "api_pages.parquet"))
+    root = str(tmp_path / "lake")
+    assert ingest.land_market_pages(spark, str(tmp_path), lake_root=root).count() == 0
+    assert ingest.read_failed_pages(spark, root).count() == 60
