@@ -40,7 +40,8 @@ def _frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
             for at, to, data, offsets in text_slices(batch.column(0)):
                 first, _, feature = _words(data, offsets)
                 rows += to - at
-                pairs = np.unique(of_documents(first) * FEATURES + feature)
+                kind = np.int32 if (to - at) * FEATURES < 1 << 31 else np.int64
+                pairs = np.unique(of_documents(first).astype(kind) * kind(FEATURES) + feature)
                 seen += np.bincount(pairs % FEATURES, minlength=FEATURES)
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[at, -1]), pa.array(np.r_[seen[at], rows])], ["feature", "n"])
@@ -171,7 +172,13 @@ def _similar(weighted: np.ndarray, idf: np.ndarray, first: np.ndarray, feature:
     start = first[doc] + start * STRIDE
     at = start[:, None] + np.arange(STRIDE)
     used = np.where(at < first[doc + 1][:, None], feature[np.minimum(at, len(feature) - 1)], FEATURES)
-    projected = weighted[used].sum(1)
+    projected = np.empty((len(used), weighted.shape[1]), np.float32)
+    for a in range(0, len(used), 256):  # few enough rows to stay in the processor's cache
+        words = used[a : a + 256]
+        total = weighted.take(words[:, 0], 0)
+        for i in range(1, STRIDE):
+            total += weighted.take(words[:, i], 0)
+        projected[a : a + 256] = total
     squares = (idf[used] ** 2).sum(1)
     follows = np.r_[doc[1:] == doc[:-1], False]
     projected[:-1] += projected[1:] * follows[:-1, None]

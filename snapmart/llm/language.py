@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.graph import stored
 from snapmart.llm.text import LOWER, text_slices
 
 DIMENSIONS = 4096
@@ -66,7 +67,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     which a text counts as that language.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    share = stored(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "shares")
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
 
