@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.time import MICROS_PER_HOUR, utc_date, utc_hour_start
 
+BLOCK_HOURS = 1024
+
 
 def asset_renames(raw: DataFrame) -> DataFrame:
     """One row per (symbol, name) pair of every asset that carried more than one pair.
@@ -66,26 +68,25 @@ def snapshot_gaps(raw: DataFrame, min_assets: int = 2) -> DataFrame:
     of the earliest to that of the latest full snapshot. ``hours_since_previous``
     counts whole hours back to the previous hour that holds one.
 
-    The hour spine has one row per hour of the span (under 100,000 for ten years
-    of history), independent of the row count; it is built with ``sequence`` and
-    anti-joined against the full hours.
+    Each full hour looks back to the one before it within its block of hours, and
+    each block's first hour to the last of the block before. Only the blocks, one row
+    for six weeks of history, are ordered in one task. Missing hours are then listed
+    block by block, so a snapshot with a far-off time makes no huge array.
     """
     full = full_snapshot_hours(raw, min_assets).select(
-        (F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)).cast("bigint").alias("h")
+        F.floor(F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)).alias("h")
     )
-    bounds = full.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("h"))
-    marked = spine.join(full.withColumn("full", F.lit(True)), "h", "left")
-    # The spine is bounded by the span in hours, so one ordered pass over it is small.
-    w = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    prev_full = F.max(F.when(F.col("full"), F.col("h"))).over(w)
-    return (
-        marked.withColumn("prev", prev_full)
-        .where(F.col("full").isNull())
-        .select(
-            F.timestamp_micros(F.col("h") * F.lit(MICROS_PER_HOUR)).alias("gap_hour"),
-            (F.col("h") - F.col("prev")).cast("int").alias("hours_since_previous"),
-        )
+    full = full.withColumn("block", F.floor(F.col("h") / F.lit(BLOCK_HOURS)))
+    within = full.select(F.lag("h").over(Window.partitionBy("block").orderBy("h")).alias("prev"), "h")
+    blocks = full.groupBy("block").agg(F.min("h").alias("h"), F.max("h").alias("last"))
+    between = blocks.select(F.lag("last").over(Window.orderBy("block")).alias("prev"), "h")
+    gaps = within.unionByName(between).where("h > prev + 1")
+    step = F.lit(BLOCK_HOURS).cast("bigint")
+    parts = gaps.select("prev", "h", F.explode(F.sequence(F.col("prev") + 1, F.col("h") - 1, step)).alias("start"))
+    missing = F.sequence("start", F.least(F.col("start") + step, F.col("h")) - 1)
+    return parts.select("prev", F.explode(missing).alias("gap")).select(
+        F.timestamp_micros(F.col("gap") * F.lit(MICROS_PER_HOUR)).alias("gap_hour"),
+        (F.col("gap") - F.col("prev")).cast("int").alias("hours_since_previous"),
     )
 
 

@@ -216,6 +216,25 @@ def flatten_records(ok: DataFrame) -> DataFrame:
     return _typed(_record_fields(ok)).select(*FLAT_COLUMNS)
 
 
+def whole_records(ok: DataFrame) -> DataFrame:
+    """One row per element of ``data``, kept whole as JSON text, with its file, position, time and number of keys."""
+    records = ok.select(
+        F.col("file_path").alias("source_file"),
+        "snapshot_at",
+        utc_date("snapshot_at").alias("snapshot_date"),
+        F.posexplode("data").alias("record_pos", "v"),
+    )
+    keys = F.map_keys(F.try_variant_get("v", "$", "map<string,variant>"))
+    return records.select(
+        "source_file",
+        F.col("record_pos").cast("int").alias("record_pos"),
+        "snapshot_at",
+        "snapshot_date",
+        F.size(keys).cast("bigint").alias("fields"),
+        F.to_json("v").alias("record"),
+    )
+
+
 def _bad_value_rows(typed: DataFrame) -> DataFrame:
     """One row per (file, record, field) whose present value did not take its type."""
     entries = []

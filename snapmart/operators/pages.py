@@ -102,11 +102,13 @@ def landed_pages(
 ) -> DataFrame:
     """Pages whose final attempt succeeded, with their run time, lake keys and array text.
 
-    The run-time table has one row per run; it is joined by the run key, which
-    both sides are already grouped on.
+    Run times are joined to the page keys first, without bodies. The bodies then meet
+    them on the page key that they are already grouped on, so they are shuffled once
+    and one run's bodies never gather in one task.
     """
-    final = paged_source(api_pages, currency).where("ok")
-    timed = final.join(run_times(api_pages, currency), "run_at")
+    asked = api_pages.where(F.col("vs_currency") == F.lit(currency))
+    times = asked.select(*PAGE_KEY).distinct().join(run_times(api_pages, currency), "run_at")
+    timed = final_attempts(asked).where("ok").join(times, PAGE_KEY)
     t = F.col("run_time")
     return timed.select(
         "run_at",

@@ -153,6 +153,24 @@ def touched_dates(rows: DataFrame) -> list:
     return sorted(r[0] for r in rows.select(utc_date("snapshot_at").alias("d")).distinct().collect())
 
 
+def upsert_changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """What an upsert of the batch's winning rows would insert, or change in which columns.
+
+    Numbers compare by value and text exactly; NULL equals only NULL. A row that differs
+    in nothing but its source file or load time is left out.
+    """
+    old = stored.select(*KEY_COLUMNS, F.struct(*PAYLOAD).alias("old"))
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in PAYLOAD]
+    insert = F.col("old").isNull()
+    changes = winners.join(old, KEY_COLUMNS, "left").select(
+        *KEY_COLUMNS,
+        F.when(insert, F.lit("insert")).otherwise(F.lit("update")).alias("action"),
+        F.when(insert, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing))).alias("changed_columns"),
+        "source_file",
+    )
+    return changes.where("action = 'insert' OR size(changed_columns) > 0").dropDuplicates(KEY_COLUMNS)
+
+
 @dataclass
 class UpsertResult:
     dates: list

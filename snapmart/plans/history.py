@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.time import utc_date
 from snapmart.operators import history_reports as hr
-from snapmart.operators import models, quality, reports
+from snapmart.operators import models, quality, reports, series
 from snapmart.session import configure_session
 from snapmart.sources.tables import read_market_history
 
@@ -150,6 +150,16 @@ def coin_listing_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hr.coin_listing_spans(_raw(spark, tables_dir))
 
 
+def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing price, volume and change per asset and day, and the move since the previous close."""
+    return series.daily_kpis(_raw(spark, tables_dir))
+
+
+def hourly_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price for every hour of each asset's span, carried over hours without a reading."""
+    return series.hourly_price_series(_raw(spark, tables_dir))
+
+
 def freshness_check(spark: SparkSession, tables_dir: str, as_of=None, max_lag_minutes: int = 120) -> DataFrame:
     """Age of the newest snapshot at ``as_of`` (default: the newest load time in the table)."""
     raw = _raw(spark, tables_dir)
@@ -190,6 +200,8 @@ COIN_LISTING_SPANS_SQL = hr.COIN_LISTING_SPANS_SQL
 RANK_DRIFT_SQL = hr.RANK_DRIFT_SQL
 DAILY_DISTINCT_ASSETS_SQL = hr.DAILY_DISTINCT_ASSETS_SQL
 SNAPSHOT_GAPS_SQL = hr.SNAPSHOT_GAPS_SQL
+DAILY_KPIS_SQL = series.DAILY_KPIS_SQL
+HOURLY_PRICE_SERIES_SQL = series.HOURLY_PRICE_SERIES_SQL
 # With their default parameters: as of the newest load time; page 1 of 250 of the newest snapshot.
 FRESHNESS_CHECK_SQL = """
 SELECT max(snapshot_at) AS latest_snapshot_at, max(loaded_at) AS latest_loaded_at,

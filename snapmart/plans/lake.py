@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.operators import lake
-from snapmart.session import configure_session
+from snapmart.session import configure_session, scratch_dir
 from snapmart.sources.tables import read_lake_files, read_market_history
 
 
@@ -93,6 +93,22 @@ def record_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.record_field_profile(_ok(spark, tables_dir))
 
 
+def lake_archive(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
+    """Compact the lake into a table of whole records by date; returns that table.
+
+    ``records`` holds every record of the valid files, in few files per date;
+    ``other_files`` holds the remaining snapshot files whole, with their status. Both go
+    to a new folder, or one that must not hold them yet. The lake stays as it is.
+    """
+    root = archive_root or scratch_dir(spark, "lake-archive")
+    parsed = _parsed(spark, tables_dir)
+    records = lake.whole_records(lake.ok_files(parsed))
+    records.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(f"{root}/records")
+    others = parsed.where(F.col("status") != lake.STATUS_OK)
+    others.select("file_path", "status", "modified_at", "content").write.parquet(f"{root}/other_files")
+    return spark.read.schema(records.schema).parquet(f"{root}/records").select(*records.columns)
+
+
 def _stored_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows per lake file they name, the root spelling removed.
 

@@ -72,6 +72,23 @@ def raw_upsert(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | No
     return W.read_raw(spark, wh)
 
 
+def load_preview(spark: SparkSession, tables_dir: str, warehouse: str | W.Warehouse | None = None) -> DataFrame:
+    """Dry run of :func:`raw_upsert`: the raw rows it would insert or change, and in which columns.
+
+    Raw is the given warehouse's table, or the stored history; it is not written. Only
+    its rows within the batch's time span are read.
+    """
+    configure_session(spark)
+    stored = read_market_history(spark, tables_dir) if warehouse is None else W.read_raw(spark, opened(spark, tables_dir, warehouse))
+    accepted = W.accepted_files(W.judged_files(lake.parsed_files(_scan(spark, tables_dir))))
+    path = scratch_dir(spark, "preview")
+    W.last_wins(lake.flatten_records(accepted)).write.parquet(path)
+    winners = spark.read.parquet(path)
+    span = winners.agg(F.unix_micros(F.min("snapshot_at")), F.unix_micros(F.max("snapshot_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in span)
+    return W.upsert_changes(winners, stored.where(F.col("snapshot_at").between(first, last)))
+
+
 def quarantine_load(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
     """Load the acceptable lake files into raw; returns each file this run rejected with its reason."""
     wh = opened(spark, tables_dir, warehouse)

@@ -24,6 +24,8 @@ CASES = {
     "snapshot_asset_counts": history.SNAPSHOT_ASSET_COUNTS_SQL,
     "coin_listing_spans": history.COIN_LISTING_SPANS_SQL,
     "rank_drift": history.RANK_DRIFT_SQL,
+    "daily_kpis": history.DAILY_KPIS_SQL,
+    "hourly_price_series": history.HOURLY_PRICE_SERIES_SQL,
     "freshness_check": history.FRESHNESS_CHECK_SQL,
     "market_page": history.MARKET_PAGE_SQL,
 }
@@ -79,3 +81,25 @@ def test_rank_drift_flags_order_changes(spark):
     )
     got = {(r.coin_id, r.rank_place, r.cap_place) for r in hr.rank_drift(raw).collect()}
     assert got == {("b", 2, 3), ("c", 3, 2)}
+
+
+def test_a_far_off_snapshot_leaves_every_hour_between_as_a_gap(spark):
+    import datetime as dt
+
+    from snapmart.operators import history_reports as hr
+
+    start = dt.datetime(2026, 1, 1, 5)
+    hours = [0, 1, 3, 3003]  # made up for the test
+    raw = spark.createDataFrame([(c, start + dt.timedelta(hours=h, minutes=9)) for h in hours for c in "ab"], "coin_id string, snapshot_at timestamp")
+    got = {r.gap_hour: r.hours_since_previous for r in hr.snapshot_gaps(raw).collect()}
+    assert got == {start + dt.timedelta(hours=2): 1} | {start + dt.timedelta(hours=3 + n): n for n in range(1, 3000)}
+
+
+def test_dashboard_rows_come_in_order(spark, small_dir):
+    def unknown_first(value):
+        return (value is not None, 0 if value is None else -value)
+
+    top = [unknown_first(r.max_market_cap) for r in history.top_market_cap(spark, small_dir).collect()]
+    prices = [(-r.snapshot_date.toordinal(), unknown_first(r.avg_price)) for r in history.price_history(spark, small_dir).collect()]
+    assert len(top) == 10 and top == sorted(top)
+    assert len(prices) > 10 and prices == sorted(prices)
