@@ -183,7 +183,12 @@ def upsert(spark: SparkSession, wh: Warehouse, batch: DataFrame, loaded_at: dt.d
     The batch must already be accepted: every file whole, no null key, no bad value.
     Returns the touched dates and the number of distinct keys written.
     """
-    winners = last_wins(batch).select(
+    return put_rows(spark, wh, last_wins(batch), loaded_at)
+
+
+def put_rows(spark: SparkSession, wh: Warehouse, rows: DataFrame, loaded_at: dt.datetime) -> UpsertResult:
+    """Put rows with distinct keys into raw, in place of stored rows with these keys; only their dates are rewritten."""
+    winners = rows.select(
         *[F.col(c) for c in RAW_COLUMNS if c != "loaded_at"], F.lit(loaded_at).cast("timestamp").alias("loaded_at")
     )
     winners = winners.select(*RAW_COLUMNS).checkpoint()

@@ -16,7 +16,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators import pages
+from snapmart.functions.time import utc_format
+from snapmart.operators import lake, pages
 from snapmart.operators import warehouse as W
 from snapmart.plans.load import load_files, opened
 from snapmart.session import configure_session, scratch_dir
@@ -169,6 +170,72 @@ def hourly_ingest_load(
     return W.read_raw(spark, wh)
 
 
+CYCLES_DDL = "run_at TIMESTAMP, loaded BOOLEAN, files BIGINT, rejected_files BIGINT, record_count BIGINT"
+
+
+def read_cycles(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    """The cycles that :func:`hourly_cycles` ran on a warehouse, whether each loaded, and its files and records."""
+    return W.read_written(spark, CYCLES_DDL, f"{wh.root}/reports/cycles")
+
+
+def hourly_cycles(
+    spark: SparkSession,
+    tables_dir: str,
+    until: dt.datetime | None = None,
+    loaded_at: dt.datetime | None = None,
+    warehouse: str | W.Warehouse | None = None,
+    lake_root: str | None = None,
+) -> DataFrame:
+    """Catch up on every recorded cycle, up to ``until``, that the warehouse has not run yet; returns raw.
+
+    All cycles are landed, checked and loaded together, so years of hours take as many
+    jobs as one. The result is that of running them in order: a cycle without a landed page or
+    with a rejected file changes no row, and on equal keys the later cycle wins. Rejected
+    files go to quarantine, and every cycle gets a row in the warehouse's report of cycles.
+    """
+    api = _api(spark, tables_dir).where(F.col("vs_currency") == pages.DEFAULT_CURRENCY)
+    if until is not None:
+        api = api.where(F.col("run_at") <= F.lit(until))
+    wh = opened(spark, tables_dir, warehouse)
+    clock = W.load_clock(loaded_at)
+    lake_root = lake_root or f"{wh.root}/lake"
+    attempts = api.join(read_cycles(spark, wh).select("run_at"), "run_at", "left_anti")
+    cycles = attempts.select("run_at").distinct().checkpoint()
+    _report_failed_pages(attempts, pages.DEFAULT_CURRENCY, lake_root)
+    landed = pages.landed_pages(attempts).checkpoint()
+    # Runs that began at the same instant share file names; the later run's file stays.
+    last = landed.groupBy("file_path").agg(F.max("run_at").alias("run_at"))
+    land_pages(landed.join(last, ["file_path", "run_at"], "left_semi"), lake_root)
+
+    # The run leads the path while files are loaded, so that later cycles win on equal keys.
+    run = utc_format("run_at", "yyyyMMddHHmmssSSSSSS ")
+    path = F.substring("file_path", 22, 1 << 30)
+    envelope = pages.envelope_text(landed)
+    files = landed.select(
+        F.concat(run, "file_path").alias("file_path"),
+        "ingestion_date",
+        "ingestion_hour",
+        F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
+        F.col("run_at").alias("modified_at"),
+        F.octet_length(envelope).cast("bigint").alias("size_bytes"),
+        envelope.alias("content"),
+    )
+    judged = W.judged_files(lake.parsed_files(files)).checkpoint()
+    W.quarantine(judged.withColumn("file_path", path), wh, "hourly_cycles", int(clock.timestamp() * 1_000_000))
+    checked = judged.groupBy(F.col("modified_at").alias("run_at")).agg(
+        F.count(F.lit(1)).alias("files"), F.count("reason").alias("rejected_files"), F.sum(F.size("data")).alias("record_count")
+    )
+    report = cycles.join(checked, "run_at", "left").select(
+        "run_at", F.coalesce(F.col("rejected_files") == 0, F.lit(False)).alias("loaded"), "files", "rejected_files", "record_count"
+    ).checkpoint()
+    loaded = report.where("loaded").select(F.col("run_at").alias("modified_at"))
+    accepted = W.accepted_files(judged.join(loaded, "modified_at", "left_semi"))
+    winners = W.last_wins(lake.flatten_records(accepted))
+    W.put_rows(spark, wh, winners.withColumn("source_file", F.substring("source_file", 22, 1 << 30)), clock)
+    report.write.mode("append").parquet(f"{wh.root}/reports/cycles")
+    return W.read_raw(spark, wh)
+
+
 def page_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed attempts with the kind of failure and whether a later retry of the page succeeded."""
     return pages.page_fetch_failures(_api(spark, tables_dir))

@@ -3,67 +3,113 @@
 The lake names every file itself (``.../ingestion_date=D/ingestion_hour=HH/<dataset>_<stamp>_pNNNNN.json``),
 which Spark's file writers cannot do: they name their own part files. Files are
 therefore written by the tasks that hold the envelopes, through Arrow's
-filesystem layer (local, HDFS or object stores alike), each first as
-``<name>.tmp`` and then renamed, so a reader never sees half a file and a task
+filesystem layer (local, HDFS or object stores alike), each first under a hidden
+name of its own and then renamed, so a reader never sees half a file and a task
 retried after a lost executor simply writes the same file again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.schemas import LAKE_FILES_SCHEMA
+from snapmart.schemas import LAKE_DATASET, LAKE_FILES_SCHEMA, LAKE_SOURCE
 
 WRITTEN_SCHEMA = "file_path string, size_bytes bigint"
 
 
-def write_lake_files(files: DataFrame, lake_root: str) -> DataFrame:
-    """Write each row's ``content`` to ``<lake_root>/<file_path>``; returns (file_path, size_bytes) per file.
+def _opener(spark: SparkSession, lake_root: str) -> Callable[[], tuple]:
+    """A function for tasks that opens the lake's file system and gives the root's path in it.
 
     A root without a scheme lies in Spark's default file system, as it does for reads.
-    Lazy: the files are written when the result is evaluated, once per row. The
-    task function refers to nothing of this package, so executors need only pyarrow.
+    The function refers to nothing of this package, so executors need only pyarrow.
     """
-
-    spark = files.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
     qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    lake_root = qualified.replace("s3a://", "s3://", 1)
+    root = qualified.replace("s3a://", "s3://", 1)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def open_root() -> tuple:
         import pyarrow.fs as pafs
 
-        if lake_root.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), "/" + lake_root[len("file:"):].lstrip("/")
-        elif "://" in lake_root:
-            fs, base = pafs.FileSystem.from_uri(lake_root)
-        else:
-            fs, base = pafs.LocalFileSystem(), lake_root
+        if root.startswith("file:"):
+            return pafs.LocalFileSystem(), "/" + root[len("file:"):].strip("/")
+        fs, base = pafs.FileSystem.from_uri(root)
+        return fs, base.rstrip("/")
+
+    return open_root
+
+
+def write_lake_files(files: DataFrame, lake_root: str) -> DataFrame:
+    """Write each row's ``content`` to ``<lake_root>/<file_path>``; returns (file_path, size_bytes) per file.
+
+    Lazy: the files are written when the result is evaluated, once per row.
+    """
+    open_root = _opener(files.sparkSession, lake_root)
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = open_root()
         for pdf in batches:
             sizes = []
             for rel, text in zip(pdf["file_path"], pdf["content"]):
                 data = text.encode("utf-8")
-                target = f"{base.rstrip('/')}/{rel}"
-                fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(target + ".tmp") as out:
+                folder, name = f"{base}/{rel}".rsplit("/", 1)
+                hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
+                fs.create_dir(folder, recursive=True)
+                with fs.open_output_stream(hidden) as out:
                     out.write(data)
-                fs.move(target + ".tmp", target)
+                fs.move(hidden, f"{folder}/{name}")
                 sizes.append(len(data))
             yield pd.DataFrame({"file_path": pdf["file_path"], "size_bytes": pd.Series(sizes, dtype="int64")})
 
     return files.select("file_path", "content").mapInPandas(write, WRITTEN_SCHEMA)
 
 
+def empty_files(spark: SparkSession, lake_root: str, source: str = LAKE_SOURCE, dataset: str = LAKE_DATASET) -> DataFrame:
+    """The zero-byte files in a lake's hour folders, which Spark's readers pass over: file_path, modified_at, size_bytes.
+
+    Only the folders, one per hour, are found by the driver; tasks list their files.
+    """
+    open_root = _opener(spark, lake_root)
+    root = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
+    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    above = len(system.makeQualified(root).toUri().getPath().rstrip("/")) + 1
+    hours = spark._jvm.org.apache.hadoop.fs.Path(root, f"raw/{source}/{dataset}/ingestion_date=*/ingestion_hour=*")
+    folders = [(f.getPath().toUri().getPath()[above:],) for f in system.globStatus(hours) or [] if f.isDirectory()]
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+
+        fs, base = open_root()
+        for pdf in batches:
+            rows = [
+                (f"{folder}/{info.base_name}", info.mtime, info.size)
+                for folder in pdf["folder"]
+                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}"))
+                if info.type == pafs.FileType.File and info.size == 0
+            ]
+            found = pd.DataFrame(rows, columns=["file_path", "modified_at", "size_bytes"])
+            yield found.astype({"modified_at": "datetime64[us, UTC]", "size_bytes": "int64"})
+
+    schema = "file_path string, modified_at timestamp, size_bytes bigint"
+    return spark.createDataFrame(folders, "folder string").mapInPandas(listed, schema)
+
+
+def path_in_lake(uri: Column) -> Column:
+    """A file's path below the lake root, without escapes, from the URI that Spark gives for it."""
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(plain, r"^.*/(raw/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+)$", 1)
+
+
 def read_lake_dir(spark: SparkSession, lake_root: str, pattern: str = "raw/*/*/*/*/*") -> DataFrame:
     """A lake folder as a whole-file listing shaped like the ``lake_files`` table.
 
     Each matching file is one row holding its whole text; ``file_path`` is
     relative to the lake root and the partition values are read from the path.
-    A zero-byte file yields no row with Spark's text reader.
+    A zero-byte file yields no row with Spark's text reader; :func:`empty_files` lists those.
     """
     root = lake_root.rstrip("/")
     text = (
@@ -76,7 +122,7 @@ def read_lake_dir(spark: SparkSession, lake_root: str, pattern: str = "raw/*/*/*
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
     )
-    rel = F.regexp_extract(F.url_decode(F.col("uri")), r"^.*/(raw/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+)$", 1)
+    rel = path_in_lake(F.col("uri"))
     day = F.regexp_extract(rel, r"ingestion_date=([^/]+)/", 1)
     hour = F.regexp_extract(rel, r"ingestion_hour=([^/]+)/", 1)
     listing = text.select(

@@ -219,3 +219,25 @@ def test_stop_between_removing_and_replacing_a_date_loses_nothing(spark, odd_dir
     got = _as_table(r.asDict() for r in streams.incremental_load(spark, odd_dir, warehouse=wh).collect())
     assert stops
     assert got == want
+
+
+def test_cycles_together_equal_cycles_in_order(spark, data_root, tmp_path):
+    from snapmart.plans import ingest
+    from snapmart.sources.tables import read_api_pages
+
+    tables = str(data_root / "sf0.01")
+    runs = sorted(r.run_at for r in read_api_pages(spark, tables).where("vs_currency = 'usd'").select("run_at").distinct().collect())
+    wh, refused = load.new_warehouse(spark, tables), set()
+    for run in runs:
+        try:
+            ingest.hourly_ingest_load(spark, tables, run, CLOCK, 0, wh, str(tmp_path / "lake"))
+        except W.LoadRejectedError:
+            refused.add(run)
+    want = _as_table(r.asDict() for r in W.read_raw(spark, wh).collect())
+
+    both = load.new_warehouse(spark, tables)
+    ingest.hourly_cycles(spark, tables, until=runs[len(runs) // 2], loaded_at=CLOCK, warehouse=both)
+    got = ingest.hourly_cycles(spark, tables, loaded_at=CLOCK, warehouse=both)
+    assert _as_table(r.asDict() for r in got.collect()) == want
+    report = {r.run_at: r.loaded for r in ingest.read_cycles(spark, both).collect()}
+    assert report == {run: run not in refused for run in runs}
