@@ -1,15 +1,19 @@
 """WARC archives as a Spark data source, and pages written with repeated payloads as revisits.
 
-Each record is a gzip member of its own whose header states the member's length, so a
-reader takes the record's first bytes, parses its headers, and goes on to the next
-record without inflating a payload that filters or columns do not ask for.
+In archives written here each record is a gzip member of its own whose header states the
+member's length, so a reader takes the record's first bytes, parses its headers, and goes on
+to the next record without inflating a payload that filters or columns do not ask for. In
+plain archives it seeks past such payloads; other gzip archives have to be inflated to find
+the next record, but their unwanted payloads are neither kept nor decoded.
 """
 
 from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
+import io
 import re
 import struct
 import uuid
@@ -83,8 +87,56 @@ def parse_headers(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
 
 
-def read_records(stream, wanted, with_payload: bool) -> Iterator[dict]:
-    """Records of an archive whose headers are wanted. Reads members written here; others are inflated whole."""
+def header_columns(found: dict[str, str]) -> dict:
+    row = {name: found.get(header.lower()) for name, header in HEADERS.items()}
+    for name in ("record_id", "refers_to"):
+        row[name] = row[name] and row[name].strip("<>")
+    row["payload_digest"] = row["payload_digest"] and row["payload_digest"].rpartition(":")[2]
+    return row
+
+
+def read_archive(stream, wanted, with_payload: bool) -> Iterator[dict]:
+    """Records of an archive whose headers are wanted, whoever wrote it."""
+    start = stream.read(14)
+    stream.seek(0)
+    if start[:2] != b"\x1f\x8b":
+        return read_plain(io.BufferedReader(stream), wanted, with_payload)
+    if start[12:] != b"sl":
+        return read_plain(gzip.GzipFile(fileobj=stream), wanted, with_payload)
+    return read_members(stream, wanted, with_payload)
+
+
+def _head(stream, first: bytes) -> bytes:
+    """A header block up to and with its blank line."""
+    lines = [first]
+    while lines[-1].strip():
+        lines.append(stream.readline())
+    return b"".join(lines)
+
+
+def read_plain(stream, wanted, with_payload: bool) -> Iterator[dict]:
+    """Wanted records of plain text. Of HTTP messages the payload is what follows their headers, else it is the whole block."""
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        found = parse_headers(_head(stream, line))
+        row, rest = header_columns(found), int(found["content-length"])
+        if wanted(row):
+            http = _head(stream, stream.readline()) if rest and found.get("content-type", "").startswith("application/http") else b""
+            rest -= len(http)
+            stated = parse_headers(http).get("content-length") if row["record_type"] == "revisit" else None
+            row["payload_bytes"] = int(stated) if stated else rest
+            row["payload"] = None
+            if with_payload and row["record_type"] != "revisit":
+                row["payload"], rest = stream.read(rest), 0
+                if len(row["payload"]) != row["payload_bytes"]:
+                    raise ValueError("an archive ends within a record")
+            yield row
+        stream.seek(rest, 1)
+
+
+def read_members(stream, wanted, with_payload: bool) -> Iterator[dict]:
+    """Wanted records of an archive written here."""
     while len(start := stream.read(24)) == 24:
         if start[:4] != b"\x1f\x8b\x08\x04" or start[12:14] != b"sl":
             raise ValueError("not an archive with a length in each record's header")
@@ -99,10 +151,7 @@ def read_records(stream, wanted, with_payload: bool) -> Iterator[dict]:
             raw += inflate.decompress(piece)
         head, _, block = raw.partition(b"\r\n\r\n")
         found = parse_headers(head)
-        row = {name: found.get(header.lower()) for name, header in HEADERS.items()}
-        for name in ("record_id", "refers_to"):
-            row[name] = row[name] and row[name].strip("<>")
-        row["payload_digest"] = row["payload_digest"] and row["payload_digest"].partition(":")[2]
+        row = header_columns(found)
         if not wanted(row):
             stream.seek(rest - taken, 1)
             continue
@@ -132,7 +181,7 @@ class WarcReader(DataSourceReader):
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         """Take over filters on header fields; the rest stays with Spark."""
         for f in filters:
-            name = f.attribute[0] if len(f.attribute) == 1 and hasattr(f, "attribute") else None
+            name = ".".join(getattr(f, "attribute", ()))
             if name in HEADERS and isinstance(f, (EqualTo, In, StringStartsWith, IsNotNull)):
                 self.tests.append((name, type(f).__name__, getattr(f, "value", None)))
             else:
@@ -140,7 +189,9 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         system, path = file_system(self.path)
-        files = sorted((f.path, f.size) for f in system.get_file_info(fs.FileSelector(path)) if f.path.endswith(".warc.gz"))
+        given = system.get_file_info(path)
+        listed = [given] if given.type == fs.FileType.File else system.get_file_info(fs.FileSelector(path))
+        files = sorted((f.path, f.size) for f in listed if f.path.endswith((".warc", ".warc.gz")))
         out, size = [[]], 0
         for name, n in files:
             if out[-1] and size + n > TOGETHER:
@@ -159,7 +210,7 @@ class WarcReader(DataSourceReader):
         schema, rows, size = to_arrow_schema(self.schema), [], 0
         for path in partition.paths:
             with system.open_input_file(path) as stream:
-                for row in read_records(stream, wanted, "payload" in self.names):
+                for row in read_archive(stream, wanted, "payload" in self.names):
                     rows.append(row)
                     size += len(row["payload"] or b"")
                     if size > 8 << 20 or len(rows) >= 5000:
@@ -213,7 +264,7 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc")``; a schema without payload spares inflating the payloads."""
+    """``spark.read.format("warc")`` for one archive or a folder of them; a schema without payload spares decoding payloads."""
 
     @classmethod
     def name(cls) -> str:

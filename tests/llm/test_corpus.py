@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -155,6 +156,33 @@ def test_archive_round_trip_and_filters(spark, tmp_path):
     assert records.where("record_type = 'revisit' AND target_uri LIKE 'http://a%'").select("target_uri").collect()[0][0] == "http://a/%C3%BC"
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    blocks = [  # made up for the test
+        ("warcinfo", "application/warc-fields", "software: a writer\r\n\r\n"),
+        ("request", "application/http; msgtype=request", "GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", "application/http; msgtype=response", http + "one\r\n\r\nWARC/1.0\r\n\r\n" + "é" * 90_000),
+        ("response", "application/http; msgtype=response", http),
+        ("metadata", "application/warc-fields", ""),
+        ("conversion", "text/plain", "plain text"),
+    ]
+    records = []
+    for i, (kind, content, block) in enumerate(blocks):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Type: {content}\r\nContent-Length: {len(block.encode())}\r\n\r\n"
+        records.append((head + block + "\r\n\r\n").encode())
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    payloads = [block.removeprefix(http) if kind == "response" else "" if kind == "request" else block for kind, _, block in blocks]
+    want = {(f"urn:{i}", kind, len(p.encode()), p) for i, ((kind, *_), p) in enumerate(zip(blocks, payloads))}
+    warc.register(spark)
+    for name in ("a.warc", "b.warc.gz"):
+        found = spark.read.format("warc").load(str(tmp_path / name))
+        assert {(r.record_id, r.record_type, r.payload_bytes, bytes(r.payload).decode()) for r in found.collect()} == want
+    both = spark.read.format("warc").load(str(tmp_path))
+    assert [r.payload_bytes for r in both.where("record_type = 'conversion'").select("payload_bytes").collect()] == [10, 10]
+    assert both.where("record_type != 'response'").count() == 8
+
+
 def test_vectors_near_the_threshold_are_found(spark, empty):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 64))
