@@ -93,6 +93,10 @@ def _subspace(benchmark: DataFrame, idf: np.ndarray, rounds: int = 3) -> np.ndar
     return basis
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence."""
     best = np.zeros(len(b) + 1, np.int32)
@@ -131,21 +135,21 @@ def find_benchmark_passages(
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         vectors, words = _item_vectors(own["text"].combine_chunks(), idf)
         keep = [i for i, w in enumerate(words) if len(w) >= 8]
-        model = spark.sparkContext.broadcast((weighted, np.r_[idf, np.float32(0)], (vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep]))
+        model = spark.sparkContext.broadcast((weighted, unit(vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep]))
         part = texts.mapInArrow(lambda batches, m=model: _matches(batches, m.value, cosine, share, answer_words), schema)
         found = part if found is None else found.union(part)
     return found
 
 
 def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, share: float, answer_words: int) -> Iterator[pa.RecordBatch]:
-    weighted, idf, latent, words, ids = model
+    weighted, latent, words, ids = model
     for batch in batches:
         rows = []
         for at, _, data, offsets in text_slices(batch.column(1), 1 << 20):
             first, hashes, feature = _words(data, offsets)
             if not len(hashes) or not ids:
                 continue
-            doc, start, near = _similar(weighted, idf, first, feature, latent)
+            doc, start, near = _similar(weighted, first, feature, latent)
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for w, item in zip(*np.nonzero(near >= cosine)):
                 key = int(doc[w]), int(item)
@@ -162,10 +166,12 @@ def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, sha
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [()] * 5, kinds)], ["doc_id", "item_id", "similarity", "common_share", "has_answer"])
 
 
-def _similar(weighted: np.ndarray, idf: np.ndarray, first: np.ndarray, feature: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _similar(weighted: np.ndarray, first: np.ndarray, feature: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of all documents (document, first word) and their cosines with the items.
 
-    A window is two neighbouring strides, so each stride is projected once.
+    Both sides are scaled to length one after the projection, so that a copy comes near
+    its item however small a part of the item's words the basis holds. A window is two
+    neighbouring strides, so each stride is projected once.
     """
     strides = -(-np.diff(first) // STRIDE)
     start, doc = ranges(np.zeros(len(strides), np.int64), strides)
@@ -179,10 +185,7 @@ def _similar(weighted: np.ndarray, idf: np.ndarray, first: np.ndarray, feature:
         for i in range(1, STRIDE):
             total += weighted.take(words[:, i], 0)
         projected[a : a + 256] = total
-    squares = (idf[used] ** 2).sum(1)
     follows = np.r_[doc[1:] == doc[:-1], False]
     projected[:-1] += projected[1:] * follows[:-1, None]
-    squares[:-1] += squares[1:] * follows[:-1]
     window = np.r_[True, doc[1:] != doc[:-1]] | follows  # not a document's last stride, unless it is the only one
-    near = (projected[window] @ latent) / np.sqrt(np.maximum(squares[window], 1e-12))[:, None]
-    return doc[window], start[window], near
+    return doc[window], start[window], unit(projected[window]) @ latent

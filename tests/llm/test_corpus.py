@@ -241,6 +241,14 @@ def test_benchmark_passages(spark, docs, texts, empty):
     assert decontaminate.find_benchmark_passages(spark, docs, benchmark.where("false")).count() == 0
 
 
+def test_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(12)
+    items = [" ".join(words(rng, 38)) for _ in range(3000)]
+    rows = [(i, " ".join([*words(rng, 50 + i % 16), items[i * 20], *words(rng, 50)])) for i in range(150)]
+    found = decontaminate.find_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i * 20) for i in range(150)}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     rng = random.Random(8)
     item, texts = made_up_language(rng, ["que", "zo"], 40), {i: made_up_language(rng, ["ka", "lo", "mi", "tu", "re"], 80) for i in range(60)}
