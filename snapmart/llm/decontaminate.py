@@ -2,7 +2,8 @@
 
 Benchmark items are TF-IDF vectors over hashed words, and a randomised SVD finds the
 directions they span. Overlapping windows of all documents are projected onto these
-and compared with every item by cosine; what comes near is checked word by word.
+and compared with every item by cosine; what comes near is checked word by word. Short
+items fill little of a window, so their exact copies are found by hashes of word sequences.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm.text import LOWER, of_documents, ranges, split_words, text_slices, word_hashes
+from snapmart.llm.text import LOWER, of_documents, ranges, rolling_hash, running_sums, split_words, text_slices, word_hashes
 
 FEATURES = 1 << 14
 RANK = 192
 WINDOW, STRIDE = 32, 16
 ITEMS = 20_000  # benchmark items compared at once; more are taken in blocks
+LEAST, SHORT = 8, 16  # words of an item to tell a reworded one by; items below SHORT are also searched for as they stand
 CONTENT = np.zeros(256, bool)  # a word is a run of letters, digits and non-ASCII bytes
 CONTENT[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = True
 
@@ -115,8 +117,8 @@ def find_benchmark_passages(
     item's words, those in the longest common subsequence with the text around that
     window) and has_answer (whether the item's last words occur there too). A pair counts
     from ``share`` on, or from nine tenths of it if the answer is there. Null and empty
-    texts match nothing; items of fewer than eight words are too short to tell and are left
-    out; equal items each get their rows. Other columns are ignored.
+    texts match nothing; items of fewer than eight words match only word for word, with a
+    similarity of 1; equal items each get their rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
@@ -134,20 +136,48 @@ def find_benchmark_passages(
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         vectors, words = _item_vectors(own["text"].combine_chunks(), idf)
-        keep = [i for i, w in enumerate(words) if len(w) >= 8]
-        model = spark.sparkContext.broadcast((weighted, unit(vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep]))
+        keep = [i for i, w in enumerate(words) if len(w) >= LEAST]
+        model = spark.sparkContext.broadcast((weighted, unit(vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep], _sequences(words, own["item_id"].to_pylist())))
         part = texts.mapInArrow(lambda batches, m=model: _matches(batches, m.value, cosine, share, answer_words), schema)
         found = part if found is None else found.union(part)
     return found
 
 
+def _sequences(words: list[np.ndarray], ids: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length: the sorted hashes of the short items' word sequences, and the items' ids."""
+    out = {}
+    for n in {len(w) for w in words if 0 < len(w) < SHORT}:
+        own = [i for i, w in enumerate(words) if len(w) == n]
+        keys = np.concatenate([rolling_hash(running_sums(words[i]), n) for i in own])
+        order = np.argsort(keys)
+        out[n] = keys[order], np.array([ids[i] for i in own])[order]
+    return out
+
+
+def _copies(sequences: dict[int, tuple[np.ndarray, np.ndarray]], first: np.ndarray, hashes: np.ndarray) -> set[tuple[int, int]]:
+    """(document, item id) of short items that stand word for word in a document."""
+    out, sums, doc = set(), running_sums(hashes), of_documents(first)
+    for n, (keys, ids) in sequences.items():
+        found = rolling_hash(sums, n)
+        at = np.flatnonzero((keys[np.minimum(np.searchsorted(keys, found), len(keys) - 1)] == found) & (doc[: len(found)] == doc[n - 1 :][: len(found)]))
+        a = np.searchsorted(keys, found[at])
+        pairs = np.unique(np.stack([doc[at], a]), axis=1)
+        item, of = ranges(pairs[1], np.searchsorted(keys, keys[pairs[1]], "right"))
+        out.update(zip(pairs[0][of].tolist(), ids[item].tolist()))
+    return out
+
+
 def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, share: float, answer_words: int) -> Iterator[pa.RecordBatch]:
-    weighted, latent, words, ids = model
+    weighted, latent, words, ids, sequences = model
     for batch in batches:
         rows = []
         for at, _, data, offsets in text_slices(batch.column(1), 1 << 20):
             first, hashes, feature = _words(data, offsets)
-            if not len(hashes) or not ids:
+            if not len(hashes):
+                continue
+            copies = _copies(sequences, first, hashes)
+            rows += [(batch.column(0)[at + d].as_py(), item, 1.0, 1.0, True) for d, item in copies]
+            if not ids:
                 continue
             doc, start, near = _similar(weighted, first, feature, latent)
             best: dict[tuple[int, int], tuple[float, int]] = {}
@@ -155,6 +185,8 @@ def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, sha
                 key = int(doc[w]), int(item)
                 best[key] = max(best.get(key, (0.0, 0)), (float(near[w, item]), int(start[w])))
             for (d, item), (similarity, where) in best.items():
+                if (d, ids[item]) in copies:
+                    continue
                 a = words[item]
                 text = hashes[max(first[d], where - len(a)) : min(first[d + 1], where + WINDOW + len(a))]
                 common = common_words(a, text) / len(a)

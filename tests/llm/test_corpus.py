@@ -249,6 +249,13 @@ def test_copies_are_found_in_a_large_benchmark(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i * 20) for i in range(150)}
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = [(1, "Who wrote Faust?"), (2, "who wrote faust"), (3, "Zanzibar"), (4, "What is the name of the longest river in Asia?"), (5, "?"), (6, "river in Europe")]  # made up for the test
+    rows = [(1, "He asked: who wrote  Faust, and when?"), (2, "who wrote"), (3, "Faust Zanzibar"), (4, "a b c " * 90 + items[3][1]), (5, "the river"), (6, "in Europe")]
+    found = decontaminate.find_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 2), (3, 3), (4, 4)]
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     rng = random.Random(8)
     item, texts = made_up_language(rng, ["que", "zo"], 40), {i: made_up_language(rng, ["ka", "lo", "mi", "tu", "re"], 80) for i in range(60)}
