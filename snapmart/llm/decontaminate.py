@@ -1,14 +1,17 @@
 """Benchmark passages in documents, paraphrases included, by latent semantic retrieval.
 
-Benchmark items are TF-IDF vectors over hashed words, and a randomised SVD finds the
-directions they span. Overlapping windows of all documents are projected onto these
-and compared with every item by cosine; what comes near is checked word by word. Short
+Benchmark items are cut into passages of about a window's length. These are TF-IDF vectors
+over hashed words, and a randomised SVD finds the directions they span. Overlapping windows
+of all documents are projected onto these and compared with every passage by cosine; where
+one comes near and shares enough words, the whole item is checked word by word. Short
 items fill little of a window, so their exact copies are found by hashes of word sequences.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from snapmart.llm.text import LOWER, of_documents, ranges, rolling_hash, running
 FEATURES = 1 << 14
 RANK = 192
 WINDOW, STRIDE = 32, 16
+PASSAGE = 48  # words of a passage at most; each has a bit of a 64-bit number
+TOGETHER = 4096  # windows and passages compared word by word at once
 ITEMS = 20_000  # benchmark items compared at once; more are taken in blocks
 LEAST, SHORT = 8, 16  # words of an item to tell a reworded one by; items below SHORT are also searched for as they stand
 CONTENT = np.zeros(256, bool)  # a word is a run of letters, digits and non-ASCII bytes
@@ -57,15 +62,21 @@ def _frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return out, total
 
 
-def _item_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    rows, words = [], []
-    for _, _, data, offsets in text_slices(texts):
-        first, hashes, feature = _words(data, offsets)
-        for a, b in zip(first[:-1], first[1:]):
-            x = np.bincount(feature[a:b], minlength=FEATURES) * idf
-            rows.append((x / max(np.linalg.norm(x), 1e-9)).astype(np.float32))
-            words.append(hashes[a:b])
-    return np.stack(rows) if rows else np.zeros((0, FEATURES), np.float32), words
+def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and item of the nearly equal passages that items are cut into."""
+    size = np.diff(first)
+    count = np.where(size >= LEAST, -(-size // PASSAGE), 0)
+    k, item = ranges(np.zeros(len(size), np.int64), count)
+    return first[item] + size[item] * k // count[item], first[item] + size[item] * (k + 1) // count[item], item
+
+
+def _vectors(feature: np.ndarray, start: np.ndarray, end: np.ndarray, idf: np.ndarray) -> Iterator[np.ndarray]:
+    """TF-IDF vectors of passages, a few hundred at a time."""
+    for a in range(0, len(start), 256):
+        at, row = ranges(start[a : a + 256], end[a : a + 256])
+        x = np.zeros((len(start[a : a + 256]), FEATURES), np.float32)
+        np.add.at(x, (row, feature[at]), idf[feature[at]])
+        yield unit(x)
 
 
 def _subspace(benchmark: DataFrame, idf: np.ndarray, rounds: int = 3) -> np.ndarray:
@@ -80,9 +91,10 @@ def _subspace(benchmark: DataFrame, idf: np.ndarray, rounds: int = 3) -> np.ndar
     def multiplied(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES, RANK), np.float32)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                x, _ = _item_vectors(batch.column(0)[at : at + 512], idf)
-                total += x.T @ (x @ basis)
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                first, _, feature = _words(data, offsets)
+                for x in _vectors(feature, *_passages(first)[:2], idf):
+                    total += x.T @ (x @ basis)
         yield pa.RecordBatch.from_arrays([pa.array(range(16)), pa.array([total[i * step : (i + 1) * step].tobytes() for i in range(16)])], ["block", "part"])
 
     def added(rows: pa.Table) -> pa.Table:
@@ -100,12 +112,42 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
-    best = np.zeros(len(b) + 1, np.int32)
-    for word in a:
-        best[1:] = np.maximum(best[1:], np.where(b == word, best[:-1] + 1, 0))
-        np.maximum.accumulate(best, out=best)
-    return int(best[-1])
+    """Length of the longest common subsequence, by one addition of len(a) bits for each word of b that a has."""
+    places: dict[int, int] = defaultdict(int)
+    for i, word in enumerate(a.tolist()):
+        places[word] |= 1 << i
+    free = whole = (1 << len(a)) - 1
+    for word in b.tolist():
+        if word in places:
+            used = free & places[word]
+            free = (free + used | free - used) & whole
+    return len(a) - free.bit_count()
+
+
+class Model(NamedTuple):
+    """Benchmark items as the tasks need them."""
+
+    weighted: np.ndarray  # by feature, its weighted place in the latent space; the last row stands for no word
+    ids: list
+    words: list[np.ndarray]  # of each item
+    sequences: dict[int, tuple[np.ndarray, np.ndarray]]
+    latent: np.ndarray  # of each passage, a vector of length one
+    item: np.ndarray  # of each passage
+    start: np.ndarray  # of each passage, in known
+    end: np.ndarray
+    vocabulary: np.ndarray  # the items' different words, sorted
+    known: np.ndarray  # all items' words, as places in the vocabulary
+
+
+def _model(weighted: np.ndarray, idf: np.ndarray, basis: np.ndarray, ids: list, texts: pa.Array) -> Model:
+    words, latent = [], [np.zeros((0, RANK), np.float32)]
+    for _, _, data, offsets in text_slices(texts):
+        first, hashes, feature = _words(data, offsets)
+        words += np.split(hashes, first[1:-1])
+        latent += [unit(x @ basis) for x in _vectors(feature, *_passages(first)[:2], idf)]
+    start, end, item = _passages(np.cumsum([0, *map(len, words)]))
+    vocabulary, known = np.unique(np.concatenate(words), return_inverse=True)
+    return Model(weighted, ids, words, _sequences(words, ids), np.concatenate(latent), item, start, end, vocabulary, known)
 
 
 def find_benchmark_passages(
@@ -113,10 +155,10 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Pairs of documents and the benchmark items they hold, word for word or reworded.
 
-    Returns doc_id, item_id, similarity (the best window's cosine), common_share (of the
+    Returns doc_id, item_id, similarity (a window's cosine), common_share (of the
     item's words, those in the longest common subsequence with the text around that
-    window) and has_answer (whether the item's last words occur there too). A pair counts
-    from ``share`` on, or from nine tenths of it if the answer is there. Null and empty
+    window; of several windows, the one with most) and has_answer (whether the item's last
+    words occur there too). A pair counts from ``share`` on, or from nine tenths of it if the answer is there. Null and empty
     texts match nothing; items of fewer than eight words match only word for word, with a
     similarity of 1; equal items each get their rows. Other columns are ignored.
     """
@@ -135,9 +177,9 @@ def find_benchmark_passages(
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        vectors, words = _item_vectors(own["text"].combine_chunks(), idf)
-        keep = [i for i, w in enumerate(words) if len(w) >= LEAST]
-        model = spark.sparkContext.broadcast((weighted, unit(vectors[keep] @ basis).T.copy(), [words[i] for i in keep], [own["item_id"][i].as_py() for i in keep], _sequences(words, own["item_id"].to_pylist())))
+        if not own.num_rows:
+            continue
+        model = spark.sparkContext.broadcast(_model(weighted, idf, basis, own["item_id"].to_pylist(), own["text"].combine_chunks()))
         part = texts.mapInArrow(lambda batches, m=model: _matches(batches, m.value, cosine, share, answer_words), schema)
         found = part if found is None else found.union(part)
     return found
@@ -167,42 +209,83 @@ def _copies(sequences: dict[int, tuple[np.ndarray, np.ndarray]], first: np.ndarr
     return out
 
 
-def _matches(batches: Iterator[pa.RecordBatch], model: tuple, cosine: float, share: float, answer_words: int) -> Iterator[pa.RecordBatch]:
-    weighted, latent, words, ids, sequences = model
+def _near(model: Model, first: np.ndarray, hashes: np.ndarray, feature: np.ndarray, cosine: float, share: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Document, item, first word and cosine of windows that come near a passage of the item and have the given share of its words around them, in order."""
+    doc, start, windows = _windows(model.weighted, first, feature)
+    at = np.minimum(np.searchsorted(model.vocabulary, hashes), len(model.vocabulary) - 1)
+    unknown = len(model.vocabulary)
+    known = np.r_[np.where(model.vocabulary[at] == hashes, at, unknown), unknown]
+    bits, places = np.uint64(1) << np.arange(PASSAGE, dtype=np.uint64), np.zeros(unknown + 1, np.uint64)
+    block = max(1, (1 << 22) // len(windows))
+    for p in range(0, len(model.latent), block):
+        cosines = model.latent[p : p + block] @ windows.T
+        passages, near = np.nonzero(cosines >= cosine)
+        for a in range(0, len(near), TOGETHER):
+            passage, w = passages[a : a + TOGETHER] + p, near[a : a + TOGETHER]
+            size = model.end[passage] - model.start[passage]
+            word = np.maximum(first[doc[w]], start[w] - size) + np.arange(WINDOW + 2 * size.max())[:, None]
+            text = known[np.where(word < np.minimum(first[doc[w] + 1], start[w] + WINDOW + size), word, len(hashes))]
+            held = np.empty(text.shape, np.uint64)
+            edges = np.r_[0, np.flatnonzero(np.diff(passage)) + 1, len(passage)]
+            for i, j in zip(edges[:-1], edges[1:]):
+                own = model.known[model.start[passage[i]] : model.end[passage[i]]]
+                np.bitwise_or.at(places, own, bits[: len(own)])
+                held[:, i:j] = places[text[:, i:j]]
+                places[own] = 0
+            whole = (np.uint64(1) << size.astype(np.uint64)) - np.uint64(1)
+            free = whole.copy()
+            for row in held:  # as in common_words, for all pairs at once
+                used = free & row
+                free = free + used | free - used
+            good = np.flatnonzero(size - np.bitwise_count(free & whole) >= share * size)
+            yield doc[w[good]], model.item[passage[good]], start[w[good]], cosines[passage[good] - p, w[good]]
+
+
+def _matches(batches: Iterator[pa.RecordBatch], model: Model, cosine: float, share: float, answer_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for at, _, data, offsets in text_slices(batch.column(1), 1 << 20):
             first, hashes, feature = _words(data, offsets)
             if not len(hashes):
                 continue
-            copies = _copies(sequences, first, hashes)
+            copies = _copies(model.sequences, first, hashes)
             rows += [(batch.column(0)[at + d].as_py(), item, 1.0, 1.0, True) for d, item in copies]
-            if not ids:
-                continue
-            doc, start, near = _similar(weighted, first, feature, latent)
-            best: dict[tuple[int, int], tuple[float, int]] = {}
-            for w, item in zip(*np.nonzero(near >= cosine)):
-                key = int(doc[w]), int(item)
-                best[key] = max(best.get(key, (0.0, 0)), (float(near[w, item]), int(start[w])))
-            for (d, item), (similarity, where) in best.items():
-                if (d, ids[item]) in copies:
+            windows = defaultdict(list)
+            for found in _near(model, first, hashes, feature, cosine, 0.9 * share) if len(model.latent) else ():
+                for d, item, where, similarity in zip(*(x.tolist() for x in found)):
+                    windows[d, item].append((where, similarity))
+            for (d, item), near in windows.items():
+                if (d, model.ids[item]) in copies:
                     continue
-                a = words[item]
-                text = hashes[max(first[d], where - len(a)) : min(first[d + 1], where + WINDOW + len(a))]
-                common = common_words(a, text) / len(a)
-                answer = a[-answer_words:]
-                has_answer = common_words(answer, text) == len(answer)
-                if common >= share * (0.9 if has_answer else 1):
-                    rows.append((batch.column(0)[at + d].as_py(), ids[item], similarity, common, has_answer))
+                a, best = model.words[item], None
+                for start, end, similarity in _merged(near, len(a) if len(a) > PASSAGE else 0):
+                    text = hashes[max(first[d], start - len(a)) : min(first[d + 1], end + WINDOW + len(a))]
+                    common = common_words(a, text) / len(a)
+                    has_answer = common_words(a[-answer_words:], text) == len(a[-answer_words:])
+                    if common >= share * (0.9 if has_answer else 1):
+                        best = max(best or (0.0,), (common, similarity, has_answer))
+                if best:
+                    rows.append((batch.column(0)[at + d].as_py(), model.ids[item], best[1], best[0], best[2]))
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_())
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [()] * 5, kinds)], ["doc_id", "item_id", "similarity", "common_share", "has_answer"])
 
 
-def _similar(weighted: np.ndarray, first: np.ndarray, feature: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of all documents (document, first word) and their cosines with the items.
+def _merged(near: list[tuple[int, float]], reach: int) -> list[tuple[int, int, float]]:
+    """First and last start, and best cosine, of windows that start within reach of the first of them."""
+    out: list[tuple[int, int, float]] = []
+    for where, similarity in sorted(near):
+        if out and where - out[-1][0] <= reach:
+            out[-1] = out[-1][0], where, max(out[-1][2], similarity)
+        else:
+            out.append((where, where, similarity))
+    return out
+
+
+def _windows(weighted: np.ndarray, first: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of all documents (document, first word) and their latent vectors.
 
-    Both sides are scaled to length one after the projection, so that a copy comes near
-    its item however small a part of the item's words the basis holds. A window is two
+    These are scaled to length one after the projection, as the passages' are, so that a
+    copy comes near however small a part of the item's words the basis holds. A window is two
     neighbouring strides, so each stride is projected once.
     """
     strides = -(-np.diff(first) // STRIDE)
@@ -220,4 +303,4 @@ def _similar(weighted: np.ndarray, first: np.ndarray, feature: np.ndarray, laten
     follows = np.r_[doc[1:] == doc[:-1], False]
     projected[:-1] += projected[1:] * follows[:-1, None]
     window = np.r_[True, doc[1:] != doc[:-1]] | follows  # not a document's last stride, unless it is the only one
-    return doc[window], start[window], unit(projected[window]) @ latent
+    return doc[window], start[window], unit(projected[window])

@@ -256,6 +256,15 @@ def test_short_benchmark_items_match_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 2), (3, 3), (4, 4)]
 
 
+def test_long_benchmark_items(spark):
+    rng = random.Random(14)
+    items = [words(rng, 600) for _ in range(150)]
+    rows = [(i, " ".join([*items[i][100:180], *words(rng, 1500 + i), *items[i], *words(rng, 50)])) for i in range(60)]  # a quotation, and the whole item elsewhere
+    rows += [(100 + i, " ".join([*words(rng, 100), *items[i][:200], *words(rng, 900)])) for i in range(20)]  # only a part
+    found = decontaminate.find_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.common_share) for r in found.collect()} == {(i, i, 1) for i in range(60)}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     rng = random.Random(8)
     item, texts = made_up_language(rng, ["que", "zo"], 40), {i: made_up_language(rng, ["ka", "lo", "mi", "tu", "re"], 80) for i in range(60)}
