@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from snapmart.llm.text import LOWER, text_slices
 DIMENSIONS = 4096
 UNKNOWN = "und"
 ROWS = 128  # documents whose count vectors are held at once
+BEGINNINGS = (8, 16, 32, 64, 128, 256, 512)  # characters of training texts that show how near short texts come
+SIZES = DIMENSIONS.bit_length()  # classes of texts by their number of different grams, each twice the one before
 
 # Bytes that belong to no letter become one separator: all ASCII but a-z.
 LETTERS = LOWER.copy()
@@ -59,12 +62,29 @@ def _vectors(texts: pa.Array, weigh) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros((0, DIMENSIONS), np.float32)
 
 
+def _nearest(texts: pa.Array, idf: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text its nearest centroid, the cosine to it, and the text's size class."""
+    found = _vectors(texts, lambda x: np.c_[unit_vectors(x, idf) @ centroids, (x > 0).sum(1)])
+    best = found[:, :-1].argmax(1)
+    return best, found[np.arange(len(best)), best], np.log2(np.maximum(found[:, -1], 1)).astype(int)
+
+
+def _reach(cosines: np.ndarray, size: np.ndarray) -> list[float]:
+    """By size class, the cosine that all but one in a hundred texts have; a class without texts takes that of the one below."""
+    out = [0.0]
+    for i in range(SIZES):
+        own = cosines[size == i]
+        out.append(float(np.quantile(own, 0.01)) if len(own) else out[-1])
+    return out[1:]
+
+
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 800, clusters: int = 4) -> list[dict]:
     """Centroids of every language, from about per_language whole texts of each.
 
     The sample is drawn by a hash of the id, so it is the same in every run. Rows
-    without a language or a text are left out. Each centroid carries the reach within
-    which a text counts as that language.
+    without a language or a text are left out. Each centroid carries its language's reach:
+    how near nearly all of its training texts and their beginnings come, by their number of
+    different grams, since a short text never comes as near as a long one.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     share = stored(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "shares")
@@ -77,25 +97,28 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         counts = _vectors(table["text"].combine_chunks(), lambda x: x.astype(np.float16))
         idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
         langs = np.array(table["lang"].to_pylist())
-        for lang in np.unique(langs):
-            x = unit_vectors(counts[langs == lang].astype(np.float32), idf)
-            centroids = _clusters(x, clusters)
-            reach = float((x @ centroids.T).max(1).min())
-            weighed = (centroids * idf).astype(np.float32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([str(lang)] * len(centroids)), pa.array([c.astype(np.float32).tobytes() for c in centroids]), pa.array([idf.tobytes()] * len(centroids)), pa.array([reach] * len(weighed))], ["lang", "centroid", "idf", "reach"]
-            )
-
-    return [r.asDict() for r in sample.repartition(1).mapInArrow(train, "lang string, centroid binary, idf binary, reach double").collect()]
-
-
-def identify(docs: DataFrame, model: list[dict], text_col: str = "text", margin: float = 0.25) -> DataFrame:
+        own = {lang: _clusters(unit_vectors(counts[langs == lang].astype(np.float32), idf), clusters) for lang in np.unique(langs)}
+        if not own:
+            return
+        centroids, of = np.concatenate([*own.values()]).astype(np.float32), np.repeat([*own], [len(c) for c in own.values()])
+        texts = table["text"].combine_chunks()
+        best, cosines, size = map(np.concatenate, zip(*(_nearest(x, idf, centroids.T) for x in [texts, *(pc.utf8_slice_codeunits(texts, 0, n) for n in BEGINNINGS)])))
+        right = of[best] == np.tile(langs, 1 + len(BEGINNINGS))  # not those with another language's label
+        reach = {lang: _reach(cosines[right & (of[best] == lang)], size[right & (of[best] == lang)]) for lang in own}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(of.tolist()), pa.array([c.tobytes() for c in centroids]), pa.array([idf.tobytes()] * len(of)), pa.array([reach[lang] for lang in of])], ["lang", "centroid", "idf", "reach"]
+        )
+
+    return [r.asDict() for r in sample.repartition(1).mapInArrow(train, "lang string, centroid binary, idf binary, reach array<double>").collect()]
+
+
+def identify(docs: DataFrame, model: list[dict], text_col: str = "text", margin: float = 0.65) -> DataFrame:
     """Add lang_pred, score and rejected to documents.
 
     score is the cosine to the nearest centroid, from 0 to 1. A null text, or one
     without any letter, gets "und" and 0. rejected says so too for texts that are
-    farther from every centroid than margin times the cosine that the language's own
-    farthest training text has. An empty model predicts "und" throughout. All columns
+    farther from every centroid than margin times the cosine that nearly all of the
+    language's own training texts of such a size have. An empty model predicts "und" throughout. All columns
     of docs stay; columns of those three names are replaced.
     """
     langs = [m["lang"] for m in model]
@@ -110,15 +133,14 @@ def identify(docs: DataFrame, model: list[dict], text_col: str = "text", margin:
             reach = np.array([m["reach"] for m in model]) * margin
         for batch in batches:
             texts = batch.column(text_at)
-            best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+            best, score, size = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts), int)
             if model and len(texts):
-                cosines = _vectors(texts, lambda x: unit_vectors(x, idf) @ centroids)
-                best = cosines.argmax(1)
-                score = np.clip(cosines[np.arange(len(best)), best].astype(float), 0, 1)
+                best, cosines, size = _nearest(texts, idf, centroids)
+                score = np.clip(cosines.astype(float), 0, 1)
             known = np.array([bool(model) and t is not None and has_letter(t) for t in texts.to_pylist()], bool)
             score[~known] = 0
             out = [langs[i] if k else UNKNOWN for i, k in zip(best, known)]
-            rejected = ~known if not model else ~known | (score < reach[best])
+            rejected = ~known if not model else ~known | (score < reach[best, size])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string()), pa.array(score), pa.array(rejected)], [*names, "lang_pred", "score", "rejected"])
 
     return docs.select(*names).mapInArrow(predict, schema)

@@ -219,6 +219,19 @@ def test_language_held_out_accuracy(spark, empty):
     assert language.identify(docs, language.fit(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_not_learned_are_rejected(spark):
+    rng = random.Random(15)
+    kinds = {"aa": ["ka", "lo", "mi", "tu", "sen"], "bb": ["sch", "ein", "ung", "ver", "der"]}
+    rows = [(i, made_up_language(rng, kinds["ab"[i % 2] * 2], rng.randrange(3, 200)), "ab"[i % 2] * 2) for i in range(400)]
+    rows += [(400 + i, start + "".join(rng.choices("bcdfghjklmnpqrstvwxyz ", k=300)), lang) for i, (start, lang) in enumerate([("lo", "aa"), ("sch", "bb")])]  # odd texts, made up for the test
+    strange = ["Η γρήγορη αλεπού πηδάει πάνω από το σκυλί. ", "Съешь же ещё этих мягких булок да выпей чаю. ", "敏捷的棕色狐狸跳过懒狗。", "".join(rng.choices("bcdfghjklmnpqrstvwxyz ", k=90))]
+    new = [(1000 + i, t * 8, None) for i, t in enumerate(strange)] + [(i, made_up_language(rng, kinds["ab"[i % 2] * 2], 4), None) for i in range(2000, 2100)]
+    names = "doc_id long, text string, lang string"
+    got = by_id(language.identify(spark.createDataFrame(new, names), language.fit(spark.createDataFrame(rows, names))).select("doc_id", "lang_pred", "rejected"))
+    assert all(got[1000 + i].rejected for i in range(len(strange)))
+    assert all(tuple(got[i])[1:] == ("ab"[i % 2] * 2, False) for i in range(2000, 2100))
+
+
 def test_scores_prefer_texts_like_the_target(spark, empty):
     rng = random.Random(6)
     rows = [(i, made_up_language(rng, ["ka", "lo"] if i % 2 else ["sch", "ung"], 50)) for i in range(80)] + [(80, None), (81, "abc")]
