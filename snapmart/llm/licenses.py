@@ -1,7 +1,7 @@
 """Licence notices in documents: signature rules gated by keywords, with overlapping detections resolved.
 
-A document is looked at only if it holds one of the keywords. Its words, lower-cased and
-joined by single spaces, are then matched with the rules of those keywords. Rules are
+A document is looked at only if a word in it begins with one of the keywords. Its words,
+lower-cased and joined by single spaces, are then matched with the rules of those keywords. Rules are
 ordered: a detection that lies within one of a rule of higher priority is dropped.
 """
 
@@ -25,7 +25,7 @@ WORD[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = True
 # Phrases whose words may stand anywhere in a text, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# label, keyword, its names in running text, its SPDX identifier (words only).
+# label, keyword (each of the names has a word that begins with it), its names in running text, its SPDX identifier (words only).
 LICENSES = [
     ("mit", "mit", r"(?:the )?mit (?:license|licence)", r"mit"),
     ("mit-0", "mit", r"mit no attribution(?: license)?", r"mit 0"),
@@ -37,7 +37,7 @@ LICENSES = [
     ("gpl-3.0", "gpl", r"gpl ?v?(?:ersion )?3(?: 0)?", r"gpl 3 0(?: only| or later)?"),
     ("gpl-3.0", "general", r"gnu general public license(?: as published by the free software foundation either)? version 3", r"gpl 3"),
     ("lgpl-2.1", "lgpl", r"lgpl ?v?2(?: [01])?", r"lgpl 2 [01](?: only| or later)?"),
-    ("lgpl-2.1", "lesser", r"gnu (?:lesser|library) general public license(?: version 2(?: 1)?)?", r"lgpl 2"),
+    ("lgpl-2.1", "general", r"gnu (?:lesser|library) general public license(?: version 2(?: 1)?)?", r"lgpl 2"),
     ("lgpl-3.0", "lgpl", r"lgpl ?v?3(?: 0)?", r"lgpl 3 0(?: only| or later)?"),
     ("agpl-3.0", "agpl", r"agpl ?v?3(?: 0)?", r"agpl 3 0(?: only| or later)?"),
     ("agpl-3.0", "affero", r"gnu affero general public license(?: version 3)?", r"agpl 3"),
@@ -92,7 +92,7 @@ LICENSES = [
     ("ms-pl", "microsoft", r"microsoft public license", r"ms pl"),
     ("ms-rl", "microsoft", r"microsoft reciprocal license", r"ms rl"),
     ("upl-1.0", "universal", r"universal permissive license", r"upl 1 0"),
-    ("osl-3.0", "osl", r"open software license(?: 3 0)?", r"osl 3 0"),
+    ("osl-3.0", "open", r"open software license(?: 3 0)?", r"osl 3 0"),
     ("odbl-1.0", "database", r"open (?:data commons open )?database license", r"odbl 1 0"),
     ("hippocratic-2.1", "hippocratic", r"hippocratic license", r"hippocratic 2 1"),
 ]
@@ -112,6 +112,7 @@ SENTENCES = [
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display"),
+    # MPL and CDDL notices have this sentence too, so it tells something only beside the name.
     ("apache-2.0", "apache", r"you may not use this file except in compliance with the license"),
     ("gpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("lgpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
@@ -144,6 +145,19 @@ def rules() -> list[Rule]:
     return out
 
 
+@lru_cache(1)
+def _keywords() -> tuple[re.Pattern, dict[bytes, set[str]]]:
+    """A pattern of all keywords, longer ones first, and for each those that it begins with."""
+    names = sorted({r.keyword for r in rules()}, key=lambda x: (-len(x), x))
+    return re.compile(rf"(?<![a-z0-9])(?:{'|'.join(names)})".encode()), {x.encode(): {y for y in names if x.startswith(y)} for x in names}
+
+
+def keywords_in(text: bytes) -> set[str]:
+    """Keywords that begin a word of a lower-case text; signs beyond ASCII, such as quotation marks, may stand before it."""
+    pattern, begins = _keywords()
+    return set().union(*(begins[x] for x in set(pattern.findall(text))))
+
+
 class Detection(NamedTuple):
     start: int
     end: int
@@ -177,9 +191,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     null text counts as empty. Repeated rows are scanned as they come.
     """
     phrases = {label: _hash(phrase.split()) for phrase, label in PHRASES.items()}
-    names = sorted({r.keyword for r in rules()})
-    keys = _hash(names)
-    order = np.argsort(keys)
     kinds = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(), "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,18 +206,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         hit = hit[(hashes[hit + i] == word) & (doc[hit + i] == doc[hit])]
                     for p in hit.tolist():
                         places.setdefault(int(doc[p]), []).append((p - int(words.first[doc[p]]), label))
-                found = np.minimum(np.searchsorted(keys[order], hashes), len(keys) - 1)
-                hit = np.flatnonzero(keys[order][found] == hashes)
-                keywords: dict[int, set] = {}
-                for d, k in set(zip(doc[hit].tolist(), order[found[hit]].tolist())):
-                    keywords.setdefault(d, set()).add(names[k])
                 rows = []
                 for i, (doc_id, n) in enumerate(zip(batch.column(0)[at:to].to_pylist(), np.diff(words.first).tolist())):
                     base, labels, score = places.get(i, []), set(), 0.0
-                    if i in keywords:
+                    keywords = keywords_in(lower[offsets[i] : offsets[i + 1]].tobytes())
+                    if keywords:
                         a, b = words.first[i], words.first[i + 1]
                         text = " ".join(lower[s:e].tobytes().decode() for s, e in zip(words.start[a:b], words.end[a:b]))
-                        detections = detect(text, keywords[i])
+                        detections = detect(text, keywords)
                         labels, score = {d.label for d in detections}, max([0.0, *(d.score for d in detections)])
                     plain = {label for _, label in base}
                     starts = [p for p, _ in base]

@@ -146,6 +146,40 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def variants(tree) -> list[str]:
+    """All texts that a parsed pattern without endless repeats matches; of digits only one."""
+    out = [""]
+    for kind, value in tree:
+        match str(kind):
+            case "LITERAL":
+                own = [chr(value)]
+            case "IN":
+                own = [chr(x) if str(k) == "LITERAL" else "3" for k, x in value]
+            case "BRANCH":
+                own = [x for branch in value[1] for x in variants(branch)]
+            case "SUBPATTERN":
+                own = variants(value[-1])
+            case "MAX_REPEAT":
+                own = [x * n for x in variants(value[2]) for n in range(value[0], value[1] + 1)]
+            case "AT":
+                own = [""]
+        out = [a + b for a in out for b in own]
+    return out
+
+
+def test_every_notice_holds_its_keyword(spark):
+    shut_out = set()
+    for rule in licenses.rules():
+        for text in {*variants(re._parser.parse(rule.pattern.pattern))}:
+            assert rule.pattern.fullmatch(text)
+            if rule.keyword not in licenses.keywords_in(text.encode()):
+                shut_out.add(text)
+    assert shut_out == {"you may not use this file except in compliance with the license"}  # other licences say so too
+    notices = {"Licensed under GPLv2": "gpl-2.0", "LGPLv3": "lgpl-3.0", "AGPLv3": "agpl-3.0", "MPL2": "mpl-2.0", "Open Software License 3.0": "osl-3.0", "GNU Library General Public License": "gpl,lgpl-2.1", "the “ISC License”": "isc"}
+    got = licenses.scan_licenses(spark.createDataFrame([*enumerate(notices)], "doc_id long, text string"))
+    assert [r.labels for r in got.orderBy("doc_id").collect()] == [*notices.values()]
+
+
 def test_archive_round_trip_and_filters(spark, tmp_path):
     pages = [(1, "http://a/ü", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://b/", None), (4, "http://b/", ""), (5, "http://c/", "é" * 100_000)]
     path = warc.archive_pages(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
