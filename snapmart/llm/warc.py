@@ -190,7 +190,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         system, path = file_system(self.path)
         given = system.get_file_info(path)
-        listed = [given] if given.type == fs.FileType.File else system.get_file_info(fs.FileSelector(path))
+        listed = [given] if given.type == fs.FileType.File else system.get_file_info(fs.FileSelector(path, recursive=True))
         files = sorted((f.path, f.size) for f in listed if f.path.endswith((".warc", ".warc.gz")))
         out, size = [[]], 0
         for name, n in files:
@@ -264,7 +264,7 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc")`` for one archive or a folder of them; a schema without payload spares decoding payloads."""
+    """``spark.read.format("warc")`` for one archive or a folder of them, subfolders included; a schema without payload spares decoding payloads."""
 
     @classmethod
     def name(cls) -> str:

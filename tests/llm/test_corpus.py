@@ -217,6 +217,14 @@ def test_archives_of_other_writers(spark, tmp_path):
     assert both.where("record_type != 'response'").count() == 8
 
 
+def test_archives_in_subfolders(spark, tmp_path):
+    for i, folder in enumerate(["", "segment-1/warc", "segment-2"]):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "a.warc").write_bytes(f"WARC/1.0\r\nWARC-Type: conversion\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Length: 1\r\n\r\nx\r\n\r\n".encode())
+    warc.register(spark)
+    assert {r.record_id for r in spark.read.format("warc").load(str(tmp_path)).collect()} == {"urn:0", "urn:1", "urn:2"}
+
+
 def test_vectors_near_the_threshold_are_found(spark, empty):
     rng = np.random.default_rng(5)
     x = rng.standard_normal((600, 64))
