@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.graph import stored
 from snapmart.llm.text import LOWER, of_documents, ranges, rolling_hash, running_sums, split_words, text_slices, word_hashes
 
 FEATURES = 1 << 14
@@ -25,7 +26,7 @@ RANK = 192
 WINDOW, STRIDE = 32, 16
 PASSAGE = 48  # words of a passage at most; each has a bit of a 64-bit number
 TOGETHER = 4096  # windows and passages compared word by word at once
-ITEMS = 20_000  # benchmark items compared at once; more are taken in blocks
+BLOCK_BYTES = 32 << 20  # of projected benchmark items sent to the tasks at once; more are taken in blocks
 LEAST, SHORT = 8, 16  # words of an item to tell a reworded one by; items below SHORT are also searched for as they stand
 CONTENT = np.zeros(256, bool)  # a word is a run of letters, digits and non-ASCII bytes
 CONTENT[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = True
@@ -139,15 +140,23 @@ class Model(NamedTuple):
     known: np.ndarray  # all items' words, as places in the vocabulary
 
 
-def _model(weighted: np.ndarray, idf: np.ndarray, basis: np.ndarray, ids: list, texts: pa.Array) -> Model:
-    words, latent = [], [np.zeros((0, RANK), np.float32)]
-    for _, _, data, offsets in text_slices(texts):
-        first, hashes, feature = _words(data, offsets)
-        words += np.split(hashes, first[1:-1])
-        latent += [unit(x @ basis) for x in _vectors(feature, *_passages(first)[:2], idf)]
+def _projected(batches: Iterator[pa.RecordBatch], idf: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Of each item its word hashes and its passages' latent vectors."""
+    for batch in batches:
+        for at, to, data, offsets in text_slices(batch.column(1)):
+            first, hashes, feature = _words(data, offsets)
+            start, end, item = _passages(first)
+            latent = np.concatenate([np.zeros((0, RANK), np.float32), *(unit(x @ basis) for x in _vectors(feature, start, end, idf))])
+            parts = [[x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])] for x, cut in ((hashes, first), (latent, np.searchsorted(item, np.arange(to - at + 1))))]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[at:to], *(pa.array(x, pa.binary()) for x in parts)], ["item_id", "words", "latent"])
+
+
+def _model(weighted: np.ndarray, items: pa.Table) -> Model:
+    ids, words = items["item_id"].to_pylist(), [np.frombuffer(x, np.uint64) for x in items["words"].to_pylist()]
+    latent = np.frombuffer(b"".join(items["latent"].to_pylist()), np.float32).reshape(-1, RANK)
     start, end, item = _passages(np.cumsum([0, *map(len, words)]))
     vocabulary, known = np.unique(np.concatenate(words), return_inverse=True)
-    return Model(weighted, ids, words, _sequences(words, ids), np.concatenate(latent), item, start, end, vocabulary, known)
+    return Model(weighted, ids, words, _sequences(words, ids), latent, item, start, end, vocabulary, known)
 
 
 def find_benchmark_passages(
@@ -163,26 +172,27 @@ def find_benchmark_passages(
     similarity of 1; equal items each get their rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
+    items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
     schema = "doc_id long, item_id long, similarity double, common_share double, has_answer boolean"
-    count = items.count()
-    if not count:
+    if items.isEmpty():
         return spark.createDataFrame([], schema)
     frequency, total = _frequencies(texts.select("text"))
     idf = np.log((total + 1) / (frequency + 1)).astype(np.float32)
     basis = _subspace(items.select("text"), idf)
     weighted = np.vstack([basis * idf[:, None], np.zeros((1, RANK), np.float32)])  # the last row stands for no word
 
-    blocks = max(1, -(-count // ITEMS))
+    projected = stored(items.mapInArrow(lambda batches: _projected(batches, idf, basis), "item_id long, words binary, latent binary").where("length(words) > 0"), "benchmark_items")
+    size = projected.agg(F.sum(F.length("words") + F.length("latent"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_BYTES))
     found = None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
+        own = projected.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).toArrow()
         if not own.num_rows:
             continue
-        model = spark.sparkContext.broadcast(_model(weighted, idf, basis, own["item_id"].to_pylist(), own["text"].combine_chunks()))
+        model = spark.sparkContext.broadcast(_model(weighted, own))
         part = texts.mapInArrow(lambda batches, m=model: _matches(batches, m.value, cosine, share, answer_words), schema)
         found = part if found is None else found.union(part)
-    return found
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _sequences(words: list[np.ndarray], ids: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:

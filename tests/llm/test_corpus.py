@@ -320,6 +320,19 @@ def test_long_benchmark_items(spark):
     assert {(r.doc_id, r.item_id, r.common_share) for r in found.collect()} == {(i, i, 1) for i in range(60)}
 
 
+def test_benchmark_is_taken_in_blocks_of_limited_size(spark, monkeypatch):
+    rng = random.Random(16)
+    items = [" ".join(words(rng, 5 + i * 7)) for i in range(60)]
+    sizes, broadcast = [], decontaminate._model
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(decontaminate, "_model", lambda weighted, part: sizes.append(part.nbytes) or broadcast(weighted, part))
+    rows = spark.createDataFrame([(i, "so " + text) for i, text in enumerate(items)], "doc_id long, text string")
+    found = decontaminate.find_benchmark_passages(spark, rows, spark.createDataFrame([*enumerate(items), (60, "")], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(60)}
+    assert len(sizes) > 3 and max(sizes) < 150_000
+    assert decontaminate.find_benchmark_passages(spark, rows, spark.createDataFrame([(1, "?")], "item_id long, text string")).count() == 0
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, tmp_path):
     rng = random.Random(8)
     item, texts = made_up_language(rng, ["que", "zo"], 40), {i: made_up_language(rng, ["ka", "lo", "mi", "tu", "re"], 80) for i in range(60)}
