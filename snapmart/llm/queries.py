@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import decontaminate, language, licenses, neardup, packing, passages, scoring, substrings, vectors, warc
+from snapmart.llm import clusters, decontaminate, language, licenses, neardup, packing, passages, quality, resampling, scoring, substrings, vectors, warc
 from snapmart.sources.tables import spread, table_path
 
 
@@ -68,3 +68,22 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document: places of plain phrases, and labels from the signature rules."""
     return licenses.scan_licenses(documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it passes them all."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = quality.judged(docs, quality.cascade(docs))
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *measures, base_failed.alias("base_failed"), F.isnull("failed_rule").alias("kept"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding among 16, its distance to the centroid, and how compact the clusters are."""
+    return clusters.with_inertia(spark, *clusters.cluster_vectors(spark, spark.read.parquet(table_path(tables_dir, "embeddings"))))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn to resemble the benchmark's texts, with every document's weight."""
+    return resampling.resample(spark, documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
