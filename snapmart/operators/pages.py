@@ -34,13 +34,13 @@ def attempt_ok(status_code: Column, body: Column) -> Column:
 
 
 def final_attempts(api_pages: DataFrame) -> DataFrame:
-    """The highest attempt of every (run_at, vs_currency, page), with ``ok``.
+    """The highest attempt of every (run_at, vs_currency, page), of equal ones the greatest ``fetch_id``, with ``ok``.
 
     A max over a struct led by the attempt number aggregates partially, so the
     retries of one page never need to meet in one task before being reduced.
     """
     last = api_pages.groupBy(*PAGE_KEY).agg(
-        F.max(F.struct("attempt", "per_page", "status_code", "body", "requested_at", "fetch_id")).alias("f")
+        F.max(F.struct("attempt", "fetch_id", "per_page", "status_code", "body")).alias("f")
     )
     return last.select(
         *PAGE_KEY,
@@ -171,7 +171,7 @@ def page_retry_outcome(api_pages: DataFrame) -> DataFrame:
     """Per (run_at, vs_currency, page): attempts, final status, success, records and request span."""
     grouped = api_pages.groupBy(*PAGE_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max(F.struct("attempt", "status_code", "body")).alias("f"),
+        F.max(F.struct("attempt", "fetch_id", "status_code", "body")).alias("f"),
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
@@ -214,6 +214,6 @@ FROM a f WHERE NOT f.ok
 
 PAGED_SOURCE_SQL = f"""
 SELECT run_at, page, per_page, attempt, status_code, body, coalesce({_OK_SQL}, false) AS ok
-FROM (SELECT *, row_number() OVER (PARTITION BY run_at, page ORDER BY attempt DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY run_at, page ORDER BY attempt DESC, fetch_id DESC) AS rn
       FROM api_pages WHERE vs_currency = 'usd') WHERE rn = 1
 """

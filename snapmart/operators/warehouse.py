@@ -1,16 +1,10 @@
 """The warehouse layers on storage: raw history, quarantine, staging view, daily mart and test results.
 
-Raw is a Parquet folder partitioned by the UTC date of ``snapshot_at``. The key
-(coin_id, snapshot_at) always falls inside one date, so an upsert rewrites only
-the dates its batch touches: stored rows of those dates without a batch row are
-kept, batch rows replace or add rows, and every other date stays as written.
-Parquet has no MERGE, so the new content of the touched dates is computed with a
-left-anti join, checkpointed to the shared checkpoint folder (the write then
-never re-reads the files it replaces), and written with dynamic partition
-overwrite.
-
-The mart is a Parquet folder partitioned by ``snapshot_date``: a full refresh
-overwrites it entirely, an incremental refresh rewrites only the touched dates.
+Raw and the mart are tables stored by UTC date (:class:`snapmart.sources.dated_table.DatedTable`).
+The key (coin_id, snapshot_at) always falls inside one date, so an upsert rewrites only
+the dates its batch touches: stored rows of those dates without a batch row are kept, and
+batch rows replace or add rows. A load shows all at once, when its last row is written; one
+that fails or stops before leaves the table as it was, and can simply start again.
 """
 
 from __future__ import annotations
@@ -21,16 +15,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from snapmart.functions.time import utc_date
 from snapmart.operators import lake, models, quality
-from snapmart.schemas import KEY_COLUMNS, MART_COLUMNS, RAW_COLUMNS, RAW_DDL, RAW_SCHEMA
+from snapmart.schemas import KEY_COLUMNS, MART_COLUMNS, RAW_COLUMNS, RAW_DDL
+from snapmart.sources.dated_table import DATE_COLUMN, DatedTable
 
 log = logging.getLogger(__name__)
 
-PARTITION_COLUMN = "snapshot_date"
-RAW_STORED_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField(PARTITION_COLUMN, DateType())])
+# Stored beside raw's own columns: the place in its file of a row that came in by a stream, and the date.
+RAW_STORED_DDL = f"{RAW_DDL}, record_pos INT, {DATE_COLUMN} DATE"
 STAGING_VIEW = "stg_market"
 # Mart columns in table order; the partition column comes last in a partitioned table.
 MART_DDL = (
@@ -69,16 +64,16 @@ class Warehouse:
     root: str
 
     @property
-    def raw_path(self) -> str:
-        return f"{self.root}/raw/market_history"
+    def raw(self) -> DatedTable:
+        return DatedTable(f"{self.root}/raw/market_history", RAW_STORED_DDL)
 
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/raw/quarantine"
 
     @property
-    def mart_path(self) -> str:
-        return f"{self.root}/analytics/daily_metrics"
+    def mart(self) -> DatedTable:
+        return DatedTable(f"{self.root}/analytics/daily_metrics", MART_DDL)
 
     @property
     def tests_path(self) -> str:
@@ -100,30 +95,19 @@ def read_written(spark: SparkSession, schema: StructType | str, path: str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def with_partition(raw: DataFrame) -> DataFrame:
-    return raw.select(*RAW_COLUMNS, utc_date("snapshot_at").alias(PARTITION_COLUMN))
-
-
-def write_partitions(df: DataFrame, path: str, dynamic: bool) -> None:
-    """Write by date. Each date's rows meet in as few tasks as their size asks for, so a date gets few files."""
-    clustered = df.hint("rebalance", PARTITION_COLUMN)
-    writer = clustered.write.partitionBy(PARTITION_COLUMN).mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
 def create_raw(history: DataFrame, wh: Warehouse) -> None:
     """Write a raw history (columns as the raw table) as the warehouse's raw table, replacing it."""
-    write_partitions(with_partition(history), wh.raw_path, dynamic=False)
+    wh.raw.replace(_stored_rows(history), touched_dates(history), whole=True)
+
+
+def _stored_rows(rows: DataFrame) -> DataFrame:
+    pos = F.col("record_pos") if "record_pos" in rows.columns else F.lit(None)
+    return rows.select(*RAW_COLUMNS, pos.cast("int").alias("record_pos"), utc_date("snapshot_at").alias(DATE_COLUMN))
 
 
 def read_raw(spark: SparkSession, wh: Warehouse, dates: list | None = None) -> DataFrame:
-    """The stored raw table, optionally pruned to some snapshot dates; columns as the raw table."""
-    df = read_written(spark, RAW_STORED_SCHEMA, wh.raw_path)
-    if dates is not None:
-        df = df.where(F.col(PARTITION_COLUMN).isin(dates))
-    return df.select(*RAW_COLUMNS)
+    """The stored raw table, or only some of its snapshot dates; columns as the raw table."""
+    return wh.raw.read(spark, dates).select(*RAW_COLUMNS)
 
 
 def last_wins(batch: DataFrame) -> DataFrame:
@@ -186,22 +170,26 @@ def upsert(spark: SparkSession, wh: Warehouse, batch: DataFrame, loaded_at: dt.d
     return put_rows(spark, wh, last_wins(batch), loaded_at)
 
 
-def put_rows(spark: SparkSession, wh: Warehouse, rows: DataFrame, loaded_at: dt.datetime) -> UpsertResult:
-    """Put rows with distinct keys into raw, in place of stored rows with these keys; only their dates are rewritten."""
-    winners = rows.select(
-        *[F.col(c) for c in RAW_COLUMNS if c != "loaded_at"], F.lit(loaded_at).cast("timestamp").alias("loaded_at")
-    )
-    winners = winners.select(*RAW_COLUMNS).checkpoint()
-    dates = touched_dates(winners)
-    if not dates:
+def put_rows(spark: SparkSession, wh: Warehouse, rows: DataFrame, loaded_at: dt.datetime, ordered: bool = False) -> UpsertResult:
+    """Put rows with distinct keys into raw, in place of stored rows with these keys; only their dates are rewritten.
+
+    With ``ordered``, rows carry ``record_pos`` and leave a stored row alone that came from a
+    greater (source_file, record_pos) in an earlier ordered load, so that the order of loads plays no part.
+    """
+    rows = rows.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    winners = _stored_rows(rows if ordered else rows.drop("record_pos")).checkpoint()
+    counts = dict(winners.groupBy(DATE_COLUMN).count().collect())
+    if not counts:
         return UpsertResult([], 0)
-    stored = read_raw(spark, wh, dates)
+    stored = wh.raw.read(spark, counts)
+    if ordered:
+        rank = lambda t: F.struct(F.col(f"{t}.source_file"), F.col(f"{t}.record_pos"))
+        newer = F.expr(" AND ".join(f"old.{c} = new.{c}" for c in KEY_COLUMNS)) & F.col("old.record_pos").isNotNull() & (rank("old") > rank("new"))
+        winners = winners.alias("new").join(stored.alias("old"), newer, "left_anti")
     kept = stored.join(winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-    new_content = with_partition(kept.unionByName(winners)).checkpoint()
-    write_partitions(new_content, wh.raw_path, dynamic=True)
-    n = winners.count()
-    log.info("upserted %d keys into %d snapshot dates of %s", n, len(dates), wh.raw_path)
-    return UpsertResult(dates, n)
+    wh.raw.replace(kept.unionByName(winners), counts)
+    log.info("upserted %d keys into %d snapshot dates of %s", sum(counts.values()), len(counts), wh.raw.path)
+    return UpsertResult(sorted(counts), sum(counts.values()))
 
 
 # ---------------------------------------------------------------------- acceptance
@@ -256,18 +244,18 @@ def require_accepted(judged: DataFrame, what: str) -> None:
         raise LoadRejectedError(f"{what}: rejected files {listed}; nothing was loaded")
 
 
-def report_input(parsed_ok: DataFrame, wh: Warehouse) -> DataFrame:
+def report_input(parsed_ok: DataFrame, wh: Warehouse, run: int) -> DataFrame:
     """Write the loader's per-file report (path and input records, repeats included) and log its totals.
 
     The report is a table in the warehouse, one row per file; only its two
-    totals reach the Spark driver.
+    totals reach the Spark driver. A run that starts again replaces its own part of it.
     """
     report = parsed_ok.select(
         F.col("file_path").alias("source_file"), F.size("data").cast("bigint").alias("record_count")
     )
-    path = f"{wh.root}/reports/load_summary"
-    report.write.mode("append").parquet(path)
-    totals = report.agg(F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("records")).first()
+    path = f"{wh.root}/reports/load_summary/run={run}"
+    report.write.mode("overwrite").parquet(path)
+    totals = report.sparkSession.read.schema(report.schema).parquet(path).agg(F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("records")).first()
     log.info("loading %s input records from %s files (per-file report in %s)", totals.records, totals.files, path)
     return report
 
@@ -282,25 +270,24 @@ def publish_staging(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return staging
 
 
+def _mart_rows(spark: SparkSession, wh: Warehouse, dates: list | None = None) -> DataFrame:
+    return models.daily_metrics(models.staging_market(read_raw(spark, wh, dates))).select(*MART_COLUMNS)
+
+
 def refresh_mart(spark: SparkSession, wh: Warehouse) -> None:
     """Rebuild the whole mart from raw; dates no longer in raw vanish."""
-    mart = models.daily_metrics(models.staging_market(read_raw(spark, wh)))
-    write_partitions(mart.select(*MART_COLUMNS), wh.mart_path, dynamic=False)
+    wh.mart.replace(_mart_rows(spark, wh), wh.raw.places(spark), whole=True)
 
 
 def refresh_mart_dates(spark: SparkSession, wh: Warehouse, dates: list) -> None:
-    """Recompute the mart rows of some dates from raw and rewrite only those dates."""
-    if not dates:
-        return
-    mart = models.daily_metrics(models.staging_market(read_raw(spark, wh, dates)))
-    write_partitions(mart.select(*MART_COLUMNS), wh.mart_path, dynamic=True)
+    """Recompute the mart rows of some dates from raw and rewrite only those dates; dates without raw rows are passed over."""
+    stored = sorted(set(dates) & set(wh.raw.places(spark)))
+    if stored:
+        wh.mart.replace(_mart_rows(spark, wh, stored), stored)
 
 
 def read_mart(spark: SparkSession, wh: Warehouse, dates: list | None = None) -> DataFrame:
-    df = read_written(spark, MART_DDL, wh.mart_path)
-    if dates is not None:
-        df = df.where(F.col(PARTITION_COLUMN).isin(dates))
-    return df.select(*MART_COLUMNS)
+    return wh.mart.read(spark, dates).select(*MART_COLUMNS)
 
 
 def run_quality_tests(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -319,27 +306,51 @@ def register_tables(
 ) -> None:
     """Name the warehouse's layers in the session catalog: raw and the mart as external tables, staging as a view.
 
-    The tables point at the warehouse folders (dropping them later leaves the
-    data in place); their partitions are recovered from the folders, so
-    ``spark.table('analytics.daily_metrics')`` reads what the last refresh wrote
-    and prunes on snapshot_date.
+    What is missing is created. The tables point at the warehouse's folders, so dropping them
+    later leaves the data in place. Run it again after a load: each date then points at its
+    present content. Fails, before anything is created, if other tables have those names.
     """
+    tables = [(f"{raw_db}.market_history", wh.raw), (f"{mart_db}.daily_metrics", wh.mart)]
+    for name, table in tables:
+        _require_own(spark, name, table.path)
     for db in (raw_db, staging_db, mart_db):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/catalog/{db}.db'")
-    raw_table, mart_table = f"{raw_db}.market_history", f"{mart_db}.daily_metrics"
-    tables = [(raw_table, f"{RAW_DDL}, {PARTITION_COLUMN} DATE", wh.raw_path), (mart_table, MART_DDL, wh.mart_path)]
-    for name, _, path in tables:
-        _require_own(spark, name, path)
-    for name, columns, path in tables:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'")
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    for name, table in tables:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet PARTITIONED BY ({DATE_COLUMN}) LOCATION '{table.path}'")
+        _point_partitions(spark, name, table)
     columns = ", ".join(c for c in RAW_COLUMNS if c not in ("source_file", "loaded_at"))
     spark.sql(
-        f"CREATE VIEW IF NOT EXISTS {staging_db}.{STAGING_VIEW} AS SELECT {columns}, {PARTITION_COLUMN}, loaded_at "
-        f"FROM {raw_table}"
+        f"CREATE VIEW IF NOT EXISTS {staging_db}.{STAGING_VIEW} AS SELECT {columns}, {DATE_COLUMN}, loaded_at "
+        f"FROM {raw_db}.market_history"
     )
 
 
+def _point_partitions(spark: SparkSession, name: str, table: DatedTable) -> None:
+    """Give each date of a catalog table its present folder."""
+    part = lambda day: f"PARTITION ({DATE_COLUMN} = DATE'{day}')"
+    places = table.places(spark)
+    known = {dt.date.fromisoformat(r.partition.split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    new = [f"{part(day)} LOCATION '{table.folder(day, place)}'" for day, place in places.items() if day not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+    for day in sorted(known & set(places)):
+        spark.sql(f"ALTER TABLE {name} {part(day)} SET LOCATION '{table.folder(day, places[day])}'")
+    spark.catalog.refreshTable(name)
+
+
+def list_layers(spark: SparkSession, raw_db: str = "raw", staging_db: str = "staging", mart_db: str = "analytics") -> DataFrame:
+    """What the catalog shows of each layer: one row per column, with the layer's kind and number of rows."""
+    stored_only = {"record_pos", DATE_COLUMN}
+    relations = {"raw": f"{raw_db}.market_history", "staging": f"{staging_db}.{STAGING_VIEW}", "analytics": f"{mart_db}.daily_metrics"}
+    rows = []
+    for layer, name in relations.items():
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        table = spark.table(name)
+        n = table.count()
+        rows += [(layer, f.name, f.dataType.simpleString(), kind, n) for f in table.schema if layer != "raw" or f.name not in stored_only]
+    return spark.createDataFrame(rows, "layer string, column_name string, data_type string, kind string, row_count bigint")
+
+
 def _require_own(spark: SparkSession, name: str, path: str) -> None:
     """Fail when a table of that name exists and lies elsewhere; it is someone else's and stays as it is."""
     if not spark.catalog.tableExists(name):

@@ -14,6 +14,7 @@ a lost executor recomputes nothing upstream of the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from snapmart.operators import lake
 from snapmart.operators import warehouse as W
 from snapmart.session import configure_session, scratch_dir
-from snapmart.sources.tables import read_lake_files, read_market_history
+from snapmart.sources.tables import read_lake_files, read_market_history, table_path
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str) -> W.Warehouse:
@@ -53,12 +54,13 @@ def load_files(
     quarantine table; otherwise any rejection fails the run before anything is written.
     """
     judged = W.judged_files(lake.parsed_files(scanned)).checkpoint()
+    run = int(loaded_at.timestamp() * 1_000_000)
     if quarantine_rejected:
-        W.quarantine(judged, wh, "load", int(loaded_at.timestamp() * 1_000_000))
+        W.quarantine(judged, wh, "load", run)
     else:
         W.require_accepted(judged, "load")
     accepted = W.accepted_files(judged)
-    W.report_input(accepted, wh)
+    W.report_input(accepted, wh, run)
     return W.upsert(spark, wh, lake.flatten_records(accepted), loaded_at), judged
 
 
@@ -235,3 +237,24 @@ def reload_date_range(
     wh = opened(spark, tables_dir, warehouse)
     load_files(spark, wh, in_range, W.load_clock(loaded_at), quarantine_rejected=True)
     return W.read_raw(spark, wh)
+
+
+def warehouse_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up the namespaces raw, staging and analytics with a relation each, and list what the catalog shows of them.
+
+    Layers that were set up from the same history before are kept as they are. If the
+    session's catalog has those of another one, further ones are created with a number behind their names.
+    """
+    configure_session(spark)
+    source = table_path(tables_dir, "market_history")
+    for n in count(1):
+        names = [f"{layer}{'' if n == 1 else n}" for layer in ("raw", "staging", "analytics")]
+        table = f"{names[0]}.market_history"
+        if not spark.catalog.tableExists(table):
+            wh = new_warehouse(spark, tables_dir)
+            W.refresh_mart(spark, wh)
+            W.register_tables(spark, wh, *names)
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('source' = '{source}')")
+            return W.list_layers(spark, *names)
+        if {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("source") == source:
+            return W.list_layers(spark, *names)

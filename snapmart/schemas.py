@@ -36,19 +36,8 @@ def _schema(ddl: str) -> StructType:
         fields.append(StructField(name, _TYPES[type_name]))
     return StructType(fields)
 
-# Eight payload fields a loader takes from each API record, in table order.
-PAYLOAD_COLUMNS = [
-    "symbol",
-    "name",
-    "current_price",
-    "market_cap",
-    "total_volume",
-    "price_change_percentage_24h",
-    "market_cap_rank",
-]
+
 KEY_COLUMNS = ["coin_id", "snapshot_at"]
-MEASURE_FIELDS = ["current_price", "market_cap", "total_volume", "price_change_percentage_24h"]
-TEXT_FIELDS = ["id", "symbol", "name"]
 
 RAW_COLUMNS = [
     "coin_id",
@@ -98,20 +87,6 @@ MART_COLUMNS = [
 ]
 MART_GRAIN = ["coin_id", "symbol", "name", "snapshot_date"]
 
-STAGING_COLUMNS = [
-    "coin_id",
-    "symbol",
-    "name",
-    "current_price",
-    "market_cap",
-    "total_volume",
-    "price_change_percentage_24h",
-    "market_cap_rank",
-    "snapshot_at",
-    "snapshot_date",
-    "loaded_at",
-]
-
 # Lake layout: <root>/raw/<source>/<dataset>/ingestion_date=YYYY-MM-DD/ingestion_hour=HH/<file>.json
 LAKE_SOURCE = "marketfeed"
 LAKE_DATASET = "market_snapshot"

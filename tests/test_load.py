@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import shutil
+from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,8 @@ import pytest
 from snapmart.operators import warehouse as W
 from snapmart.plans import lake as lake_plans
 from snapmart.plans import load, streams
+from snapmart.sources.dated_table import DatedTable
+from snapmart.sources.tables import read_market_history
 from snapmart.streaming import lake_stream
 
 CLOCK = dt.datetime(2027, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -200,25 +203,97 @@ def test_hourly_runs_build_on_each_other(spark, small_dir, tmp_path):
     assert files[0] & files[1]  # dates that the second run did not touch keep their files
 
 
-def test_stop_between_removing_and_replacing_a_date_loses_nothing(spark, odd_dir, expected_raw, monkeypatch):
+class StoppingTable(DatedTable):
+    """Stops the first loads of each run: while writing, or when all is written but not yet shown."""
+
+    stops: list = []
+
+    def _write(self, rows, dates):
+        if self.stops and self.stops[0] == "writing":
+            some = sorted(dates)[:2]
+            super()._write(rows.where(rows.snapshot_date.isin(some)), some)
+            raise RuntimeError(self.stops.pop(0))
+        return super()._write(rows, dates)
+
+    def _point(self, spark, places):
+        if self.stops:
+            raise RuntimeError(self.stops.pop(0))
+        super()._point(spark, places)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    monkeypatch.setattr(W, "DatedTable", StoppingTable)
+    StoppingTable.stops = []
+    return StoppingTable.stops
+
+
+def test_batch_load_that_stops_shows_nothing_and_completes_when_started_again(spark, odd_dir, expected_raw, stopping):
+    want, _ = expected_raw
+    wh = load.new_warehouse(spark, odd_dir)
+    before = _as_table(r.asDict() for r in W.read_raw(spark, wh).collect())
+    stopping += ["writing", "writing", "showing"]
+    while stopping:
+        with pytest.raises(RuntimeError, match=stopping[0]):
+            load.raw_upsert(spark, odd_dir, loaded_at=CLOCK, warehouse=wh)
+        assert _as_table(r.asDict() for r in W.read_raw(spark, wh).collect()) == before
+    assert _as_table(r.asDict() for r in load.raw_upsert(spark, odd_dir, loaded_at=CLOCK, warehouse=wh).collect()) == want
+
+
+def test_retried_step_of_an_hourly_run_keeps_all_rows(spark, small_dir, tmp_path, stopping):
+    from snapmart.plans import ingest
+
+    whole = ingest.hourly_ingest_load(spark, small_dir, None, CLOCK, 0, None, str(tmp_path / "a")).collect()
+    wh = load.new_warehouse(spark, small_dir)
+    stopping += ["writing", "showing"]
+    again = ingest.hourly_ingest_load(spark, small_dir, None, CLOCK, 0, wh, str(tmp_path / "b")).collect()
+    assert not stopping and _as_table(r.asDict() for r in again) == _as_table(r.asDict() for r in whole)
+
+
+def test_stream_that_stops_loses_nothing(spark, odd_dir, expected_raw, stopping):
     want, _ = expected_raw
     wh = load.new_warehouse(spark, odd_dir)
-    write, stops = W.write_partitions, []
-
-    def stopping(df, path, dynamic):
-        if path == wh.raw_path and not stops:
-            day = df.agg({"snapshot_date": "min"}).first()[0]
-            stops.append(day)
-            shutil.rmtree(f"{path.removeprefix('file:')}/snapshot_date={day}")  # as if the job ended while replacing this date
-            raise RuntimeError("stopped")
-        write(df, path, dynamic)
-
-    monkeypatch.setattr(W, "write_partitions", stopping)
-    with pytest.raises(Exception, match="stopped"):
+    stopping.append("writing")
+    with pytest.raises(Exception, match="writing"):
         streams.incremental_load(spark, odd_dir, warehouse=wh)
     got = _as_table(r.asDict() for r in streams.incremental_load(spark, odd_dir, warehouse=wh).collect())
-    assert stops
-    assert got == want
+    assert not stopping and got == want
+
+
+def test_drill_shows_the_old_table_until_the_load_is_complete(spark, odd_dir):
+    from snapmart.plans import recovery
+
+    seen = {(r.reading, r.snapshot_date): (r.raw_rows, r.loaded_rows) for r in recovery.interrupted_load(spark, odd_dir, CLOCK).collect()}
+    count = lambda rows: Counter(r.snapshot_at.date() for r in rows)
+    stored, loaded = W.read_raw(spark, load.new_warehouse(spark, odd_dir)).collect(), load.raw_upsert(spark, odd_dir, CLOCK).collect()
+    new = count(r for r in loaded if r.loaded_at == CLOCK.replace(tzinfo=None))
+    want = {("stopped", d): (n, 0) for d, n in count(stored).items()} | {("finished", d): (n, new[d]) for d, n in count(loaded).items()}
+    assert seen == want
+
+
+def test_storage_holds_at_most_one_former_copy_of_a_date(spark, small_dir):
+    wh = load.new_warehouse(spark, small_dir)
+    size = lambda: sum(f.stat().st_size for f in Path(wh.raw.path.removeprefix("file:")).rglob("*.parquet"))
+    for _ in range(3):
+        load.raw_upsert(spark, small_dir, CLOCK, wh)
+    after = size()
+    load.raw_upsert(spark, small_dir, CLOCK, wh)
+    assert size() < 1.1 * after
+
+
+def test_layers_are_set_up_once(spark, odd_dir, small_dir):
+    from snapmart.plans import history
+    from tests.helpers import rows_of
+
+    first = rows_of(load.warehouse_layers(spark, odd_dir))
+    kinds = {"raw": "table", "staging": "view", "analytics": "table"}
+    want = []
+    for layer, query in {"raw": None, "staging": history.staging_market, "analytics": history.daily_metrics}.items():
+        table = query(spark, odd_dir) if query else read_market_history(spark, odd_dir)
+        want += [(layer, name, kind, kinds[layer], table.count()) for name, kind in table.dtypes]
+    assert first == sorted(want)
+    assert rows_of(load.warehouse_layers(spark, odd_dir)) == first
+    assert rows_of(load.warehouse_layers(spark, small_dir)) != first
 
 
 def test_cycles_together_equal_cycles_in_order(spark, data_root, tmp_path):
