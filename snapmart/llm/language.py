@@ -78,26 +78,28 @@ def _reach(cosines: np.ndarray, size: np.ndarray) -> list[float]:
     return out[1:]
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 800, clusters: int = 4) -> list[dict]:
-    """Centroids of every language, from about per_language whole texts of each.
+def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 800, clusters: int = 4, per_language_bytes: int = 32 << 20) -> list[dict]:
+    """Centroids of every language, from about per_language whole texts of each, fewer where these exceed per_language_bytes.
 
     The sample is drawn by a hash of the id, so it is the same in every run. Rows
-    without a language or a text are left out. Each centroid carries its language's reach:
+    without a language, and texts without a letter or longer than a thirty-second of those bytes, are left out. Each centroid carries its language's reach:
     how near nearly all of its training texts and their beginnings come, by their number of
     different grams, since a short text never comes as near as a long one.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
-    share = stored(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "shares")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = rows.where(F.col("lang").isNotNull() & (F.octet_length("text") <= per_language_bytes // 32) & F.col("text").rlike(r"\p{L}"))
+    shares = F.least(F.lit(float(per_language)) / F.count("*"), F.lit(float(per_language_bytes)) / F.sum(F.octet_length("text")))
+    share = stored(rows.groupBy("lang").agg(shares.alias("share")), "shares")
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema([("lang", pa.string()), ("text", pa.string())]))
         table = table.sort_by([("lang", "ascending"), ("text", "ascending")])
-        counts = _vectors(table["text"].combine_chunks(), lambda x: x.astype(np.float16))
+        counts = _vectors(table["text"].combine_chunks(), np.asarray)
         idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
         langs = np.array(table["lang"].to_pylist())
-        own = {lang: _clusters(unit_vectors(counts[langs == lang].astype(np.float32), idf), clusters) for lang in np.unique(langs)}
+        own = {lang: _clusters(unit_vectors(counts[langs == lang], idf), clusters) for lang in np.unique(langs)}
         if not own:
             return
         centroids, of = np.concatenate([*own.values()]).astype(np.float32), np.repeat([*own], [len(c) for c in own.values()])

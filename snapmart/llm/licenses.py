@@ -8,6 +8,7 @@ ordered: a detection that lies within one of a rule of higher priority is droppe
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -26,24 +27,26 @@ WORD[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = True
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # label, keyword (each of the names has a word that begins with it), its names in running text, its SPDX identifier (words only).
+# Where one name begins another, the longer one stands first.
 LICENSES = [
-    ("mit", "mit", r"(?:the )?mit (?:license|licence)", r"mit"),
     ("mit-0", "mit", r"mit no attribution(?: license)?", r"mit 0"),
+    ("mit", "mit", r"(?:the )?mit (?:license|licence)", r"mit"),
     ("apache-1.1", "apache", r"apache software license(?: version)? 1 1", r"apache 1 1"),
-    ("apache-2.0", "apache", r"apache license,?(?: version)? 2 0", r"apache 2 0"),
+    ("apache-2.0", "apache", r"apache license(?: version)? v?2(?: 0)?|apache 2 0", r"apache 2 0"),
     ("gpl-1.0", "gpl", r"gpl ?v?1(?: 0)?", r"gpl 1 0(?: only| or later)?"),
     ("gpl-2.0", "gpl", r"gpl ?v?(?:ersion )?2(?: 0)?", r"gpl 2 0(?: only| or later)?"),
-    ("gpl-2.0", "general", r"gnu general public license(?: as published by the free software foundation either)? version 2", r"gpl 2"),
+    ("gpl-2.0", "general", r"gnu general public license(?: as published by the free software foundation either)?(?: version)? v?2(?: 0)?", r"gpl 2"),
     ("gpl-3.0", "gpl", r"gpl ?v?(?:ersion )?3(?: 0)?", r"gpl 3 0(?: only| or later)?"),
-    ("gpl-3.0", "general", r"gnu general public license(?: as published by the free software foundation either)? version 3", r"gpl 3"),
+    ("gpl-3.0", "general", r"gnu general public license(?: as published by the free software foundation either)?(?: version)? v?3(?: 0)?", r"gpl 3"),
     ("lgpl-2.1", "lgpl", r"lgpl ?v?2(?: [01])?", r"lgpl 2 [01](?: only| or later)?"),
-    ("lgpl-2.1", "general", r"gnu (?:lesser|library) general public license(?: version 2(?: 1)?)?", r"lgpl 2"),
+    ("lgpl-3.0", "general", r"gnu lesser general public license(?: version)? v?3(?: 0)?", r"lgpl 3"),
+    ("lgpl-2.1", "general", r"gnu (?:lesser|library) general public license(?:(?: version)? v?2(?: [01])?)?", r"lgpl 2"),
     ("lgpl-3.0", "lgpl", r"lgpl ?v?3(?: 0)?", r"lgpl 3 0(?: only| or later)?"),
     ("agpl-3.0", "agpl", r"agpl ?v?3(?: 0)?", r"agpl 3 0(?: only| or later)?"),
-    ("agpl-3.0", "affero", r"gnu affero general public license(?: version 3)?", r"agpl 3"),
-    ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd license", r"bsd 2 clause"),
-    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause|three clause) bsd license", r"bsd 3 clause"),
-    ("bsd-4-clause", "bsd", r"(?:original|old|4 clause|four clause) bsd license", r"bsd 4 clause"),
+    ("agpl-3.0", "affero", r"gnu affero general public license(?:(?: version)? v?3(?: 0)?)?", r"agpl 3"),
+    ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) bsd license|bsd (?:2|two) clause(?: license)?", r"bsd 2 clause"),
+    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause|three clause) bsd license|bsd (?:3|three) clause(?: license)?", r"bsd 3 clause"),
+    ("bsd-4-clause", "bsd", r"(?:original|old|4 clause|four clause) bsd license|bsd (?:4|four) clause(?: license)?", r"bsd 4 clause"),
     ("0bsd", "bsd", r"(?:zero clause|0 clause) bsd(?: license)?", r"0bsd"),
     ("bsd", "bsd", r"bsd(?: style)? (?:license|licence)", r"bsd"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? 1 1", r"mpl 1 1"),
@@ -74,11 +77,11 @@ LICENSES = [
     ("cc-by-nc-sa-4.0", "cc", r"cc by nc sa 4 0", r"cc by nc sa 4 0"),
     ("cc-by-nd-4.0", "cc", r"cc by nd 4 0", r"cc by nd 4 0"),
     ("cc-by-nc-nd-4.0", "cc", r"cc by nc nd 4 0", r"cc by nc nd 4 0"),
-    ("cc-by", "creative", r"creative commons attribution(?: \d \d)?(?: international| unported)?(?: license)?", r"cc by"),
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike(?: \d \d)?(?: international| unported)?(?: license)?", r"cc by sa"),
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial(?: \d \d)?(?: international| unported)?(?: license)?", r"cc by nc"),
-    ("artistic-1.0", "artistic", r"artistic license(?: 1 0)?", r"artistic 1 0"),
+    ("cc-by", "creative", r"creative commons attribution(?: \d \d)?(?: international| unported)?(?: license)?", r"cc by"),
     ("artistic-2.0", "artistic", r"artistic license 2 0", r"artistic 2 0"),
+    ("artistic-1.0", "artistic", r"artistic license(?: 1 0)?", r"artistic 1 0"),
     ("python-2.0", "python", r"python software foundation license(?: version 2)?", r"psf 2 0"),
     ("php-3.01", "php", r"php license(?: version)?(?: 3 0 ?1)?", r"php 3 01"),
     ("ruby", "ruby", r"ruby license", r"ruby"),
@@ -137,11 +140,11 @@ class Rule(NamedTuple):
 
 @lru_cache(1)
 def rules() -> list[Rule]:
-    """All rules, the most telling first: whole sentences, then each form of notice for each licence, longer names first."""
+    """All rules, the most telling first: whole sentences, then each form of notice for each licence."""
     out = [Rule(label, keyword, re.compile(rf"\b{sentence}\b"), 1.0) for label, keyword, sentence in SENTENCES]
     for form, score in FORMS:
-        for label, keyword, name, spdx in sorted(LICENSES, key=lambda x: -len(x[2])):
-            out.append(Rule(label, "spdx" if "{id}" in form else keyword, re.compile(r"\b" + form.format(name=name, id=spdx)), score))
+        for label, keyword, name, spdx in LICENSES:
+            out.append(Rule(label, "spdx" if "{id}" in form else keyword, re.compile(r"\b" + form.format(name=f"(?:{name})", id=spdx)), score))
     return out
 
 
@@ -168,11 +171,19 @@ class Detection(NamedTuple):
 def detect(text: str, keywords: set[str]) -> list[Detection]:
     """Detections in a text of lower-case words, without those inside one of an earlier rule."""
     kept: list[Detection] = []
+    # Those of the kept spans that lie in no other one: by start, and so by end too.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule in rules():
         if rule.keyword in keywords:
             for m in rule.pattern.finditer(text):
-                if not any(d.start <= m.start() and m.end() <= d.end for d in kept):
-                    kept.append(Detection(m.start(), m.end(), rule.label, rule.score))
+                start, end = m.span()
+                at = bisect_right(starts, start)
+                if at and ends[at - 1] >= end:
+                    continue
+                kept.append(Detection(start, end, rule.label, rule.score))
+                first, last = bisect_left(starts, start), bisect_right(ends, end)
+                starts[first:last], ends[first:last] = [start], [end]
     return kept
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.llm.chunks import Chunk, ChunkTable
+from snapmart.llm.chunks import Chunk, ChunkTable, known
 from snapmart.llm.text import byte_sums, ranges, rolling_hash, span_hash
 from snapmart.session import scratch_dir
 
@@ -47,7 +47,8 @@ def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target_ids: D
     """Score every document by how much better the target model predicts it than the background model.
 
     target_ids has one column: ids of the documents the target model counts; the
-    background model counts all documents. Returns doc_id, n_tokens (bytes predicted),
+    background model counts all documents. A target document is scored without its own
+    counts in the target model, so being one is no advantage. Returns doc_id, n_tokens (bytes predicted),
     target_loss and background_loss (mean bits a byte) and difference (target minus
     background: the lower, the more the text is like the target). Texts below five
     bytes, null ones included, have no token and null losses. Without any target
@@ -55,7 +56,7 @@ def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target_ids: D
     """
 
     def counted(chunk: Chunk, answers: dict):
-        wanted = np.isin(chunk.ids.astype(np.uint64), answers[TARGET][0]) if TARGET in answers else np.zeros(len(chunk.ids), bool)
+        wanted = known(chunk.ids.astype(np.uint64), answers.get(TARGET))
         sums, parts = byte_sums(chunk.data), []
         for width in range(1, ORDER + 1):
             hashes = rolling_hash(sums, width)
@@ -74,34 +75,55 @@ def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target_ids: D
         totals = np.stack([np.bincount(same, weights=x, minlength=len(distinct)) for x in (values >> 32, values & 0xFFFFFFFF)], 1).astype(np.float32)
         return np.arange(len(keys)), totals.view(np.int64).ravel()[same]
 
+    def without_own(chunk: Chunk, doc: int, at: np.ndarray, counts: dict[tuple, np.ndarray]) -> float:
+        """The target loss of one document, whose 5-grams stand at the places ``at`` of the chunk's distinct ones."""
+        sums = byte_sums(chunk.data[chunk.offsets[doc] : chunk.offsets[doc + 1]])
+        own = {}
+        for width in range(1, ORDER + 1):
+            _, same, times = np.unique(rolling_hash(sums, width), return_inverse=True, return_counts=True)
+            own[width] = times.astype(np.float32)[same]
+        p, last = np.full(len(at), 1 / 256), len(at)
+        for width in range(2, ORDER + 1):
+            start = ORDER - width
+            seen, after = (counts[width, n][at] - own[n][start : start + last] for n in (width, width - 1))
+            p = (seen + SMOOTHING * p) / (after + SMOOTHING)
+        return float(-np.log2(p).mean())
+
     def scored(chunk: Chunk, answers: dict) -> pa.Table:
         n = np.maximum(np.diff(chunk.offsets) - ORDER + 1, 0)
         losses = np.full((2, len(n)), np.nan)
         if n.sum():
-            known, values = answers[COUNTS]
+            held, values = answers[COUNTS]
             counts = values.view(np.float32).reshape(-1, 2)
             sums = byte_sums(chunk.data)
             hashes = rolling_hash(sums, ORDER)
             start = np.flatnonzero(_inside(chunk.offsets, ORDER))
             grams, first = np.unique(hashes[start], return_index=True)
             first = start[first]
-            of = lambda at, width: counts[np.searchsorted(known, span_hash(sums, at, at + width))]
-            p = np.full((len(grams), 2), 1 / 256)
+            of = lambda at, width: counts[np.searchsorted(held, span_hash(sums, at, at + width))]
+            p, target = np.full((len(grams), 2), 1 / 256), {}
             for width in range(2, ORDER + 1):
                 at = first + ORDER - width
-                p = (of(at, width) + SMOOTHING * p) / (of(at, width - 1) + SMOOTHING)
+                seen, after = of(at, width), of(at, width - 1)
+                p = (seen + SMOOTHING * p) / (after + SMOOTHING)
+                target[width, width], target[width, width - 1] = seen[:, 0].copy(), after[:, 0].copy()
             bits = -np.log2(p)
             at = _positions(grams, hashes[start])
+            wanted = known(chunk.ids.astype(np.uint64), answers.get(TARGET))
             some = np.flatnonzero(n)
             begin = np.r_[0, np.cumsum(n[some])[:-1]]
             for i in range(2):
                 losses[i, some] = np.add.reduceat(bits[at, i], begin) / n[some]
+            for doc, start in zip(some, begin):
+                if wanted[doc]:
+                    losses[0, doc] = without_own(chunk, doc, at[start : start + n[doc]], target)
         columns = [pa.array(x, from_pandas=True) for x in (*losses, losses[0] - losses[1])]
         return pa.table([pa.array(chunk.ids), pa.array(n), *columns], [id_col, "n_tokens", "target_loss", "background_loss", "difference"])
 
     with ChunkTable(spark, docs, id_col, text_col, CHUNK_BYTES) as chunks:
-        counts = chunks.ask(counted, summed, COUNTS, chunks.mark(target_ids, TARGET))
+        marked = chunks.keep(chunks.mark(target_ids, TARGET))
+        counts = chunks.ask(counted, summed, COUNTS, marked)
         path = scratch_dir(spark, "scores")
-        chunks.each(scored, f"{id_col} long, n_tokens long, target_loss double, background_loss double, difference double", counts).write.parquet(path)
+        chunks.each(scored, f"{id_col} long, n_tokens long, target_loss double, background_loss double, difference double", counts.union(marked)).write.parquet(path)
     return spark.read.parquet(path)
 

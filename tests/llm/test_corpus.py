@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -180,6 +181,35 @@ def test_every_notice_holds_its_keyword(spark):
     assert [r.labels for r in got.orderBy("doc_id").collect()] == [*notices.values()]
 
 
+def test_names_with_versions_get_one_label(spark):
+    names = {
+        "Artistic License 2.0": "artistic-2.0", "The Artistic License": "artistic-1.0", "GNU Lesser General Public License version 3": "gpl,lgpl-3.0", "BSD 3-Clause License": "bsd-3-clause",
+        "GNU General Public License v3.0": "gpl,gpl-3.0", "Apache 2.0": "apache-2.0", "Creative Commons Attribution ShareAlike 4.0": "cc-by-sa", "SPDX-License-Identifier: MIT-0": "mit-0",
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([*enumerate(names)], "doc_id long, text string"))
+    assert [r.labels for r in got.orderBy("doc_id").collect()] == [*names.values()]
+
+
+def test_overlapping_notices_equal_plain_search():
+    rng = random.Random(30)
+    parts = ["licensed under the", "the mit license", "apache license 2 0", "gnu general public license", "version 2", "bsd license", "spdx license identifier mit", "all rights reserved", "word"]
+    text = " ".join(rng.choice(parts) for _ in range(600))
+    keywords, want = licenses.keywords_in(text.encode()), []
+    for rule in licenses.rules():
+        if rule.keyword in keywords:
+            for m in rule.pattern.finditer(text):
+                if not any(d.start <= m.start() and m.end() <= d.end for d in want):
+                    want.append(licenses.Detection(m.start(), m.end(), rule.label, rule.score))
+    assert len(want) > 300 and licenses.detect(text, keywords) == want
+
+
+def test_megabytes_of_notices_take_seconds():
+    text = "released under the mit license or gnu general public license version 2 " * 70_000
+    start = time.perf_counter()
+    assert len(licenses.detect(text, licenses.keywords_in(text.encode()))) == 140_000
+    assert time.perf_counter() - start < 60
+
+
 def test_archive_round_trip_and_filters(spark, tmp_path):
     pages = [(1, "http://a/ü", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://b/", None), (4, "http://b/", ""), (5, "http://c/", "é" * 100_000)]
     path = warc.archive_pages(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
@@ -261,6 +291,17 @@ def test_language_held_out_accuracy(spark, empty):
     assert language.identify(docs, language.fit(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_long_odd_texts_in_the_training_rows_change_nothing_else(spark):
+    rng = random.Random(16)
+    kinds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ver"]}
+    rows = [(i, made_up_language(rng, kinds["ab"[i % 2] * 2], 40), "ab"[i % 2] * 2) for i in range(300)]
+    odd = [(300, "0123456789" * 100_000, "bb"), (301, "a" * 900_000, "bb")]  # made up for the test
+    names = "doc_id long, text string, lang string"
+    asked = spark.createDataFrame(rows[200:], names)
+    predict = lambda training: {r.doc_id: r.lang_pred for r in language.identify(asked, language.fit(spark.createDataFrame(training, names))).collect()}
+    assert predict(rows[:200] + odd) == predict(rows[:200]) == {i: lang for i, _, lang in rows[200:]}
+
+
 def test_languages_not_learned_are_rejected(spark):
     rng = random.Random(15)
     kinds = {"aa": ["ka", "lo", "mi", "tu", "sen"], "bb": ["sch", "ein", "ung", "ver", "der"]}
@@ -284,6 +325,41 @@ def test_scores_prefer_texts_like_the_target(spark, empty):
     assert scoring.cross_entropy_difference(spark, empty, empty.select("doc_id")).count() == 0
 
 
+def test_losses_equal_those_of_written_out_counts(spark):
+    rng = random.Random(17)
+    texts = {i: made_up_language(rng, ["ka", "lo", "é"], rng.randrange(1, 12)) for i in range(12)} | {12: "kakakakakaka"}
+    target = {1, 4, 6, 12}
+    grams = lambda t, n: Counter(t[i : i + n] for i in range(len(t) - n + 1))
+    raw = {i: t.encode() for i, t in texts.items()}
+
+    def loss(text, docs):
+        counts = {n: sum((grams(raw[i], n) for i in docs), Counter()) for n in range(1, 6)}
+        bits = []
+        for end in range(5, len(text) + 1):
+            p = 1 / 256
+            for n in range(2, 6):
+                p = (counts[n][text[end - n : end]] + 4 * p) / (counts[n - 1][text[end - n : end - 1]] + 4)
+            bits.append(-np.log2(p))
+        return np.mean(bits) if bits else None
+
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    got = by_id(scoring.cross_entropy_difference(spark, docs, docs.where(docs.doc_id.isin(target)).select("doc_id")))
+    for i, t in raw.items():
+        want = loss(t, target - {i}), loss(t, raw)
+        if want[0] is not None:
+            assert got[i][2:4] == pytest.approx(want, rel=1e-5), i
+
+
+def test_being_in_the_target_set_is_no_advantage(spark):
+    rng = random.Random(18)
+    rows = [(i, " ".join(words(rng, 60))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = set(rng.sample(range(400), 130))
+    got = by_id(scoring.cross_entropy_difference(spark, docs, docs.where(docs.doc_id.isin(target)).select("doc_id")))
+    inside, outside = ([r.difference for i, r in got.items() if (i in target) == own] for own in (True, False))
+    assert 0.45 < np.mean(np.array(inside)[:, None] < np.array(outside)) < 0.55
+
+
 def test_benchmark_passages(spark, docs, texts, empty):
     rng = random.Random(9)
     item = words(rng, 40)
