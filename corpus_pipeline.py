@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with the
 columns of docs; the last returns sequences. What a stage returns is written, and read
 again as the next one's input, so a lost executor costs at most one stage's work.
+
+Documents have the columns doc_id, text, lang and n_chars; any others are carried along.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from snapmart.sources.tables import table_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the predicted language in lang; documents without a recognisable language go."""
-    found = language.identify(docs, language.fit(docs)).where("NOT rejected")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    own = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]  # so that none is replaced, whatever it is called
+    found = language.identify(docs.select(*own), language.fit(docs), f"_{docs.columns.index('text')}").where("NOT rejected")
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
