@@ -48,16 +48,15 @@ def daily_distinct_assets_approx(raw: DataFrame, relative_error: float = 0.01) -
     )
 
 
+def full_snapshots(raw: DataFrame, min_assets: int = 2) -> DataFrame:
+    """The values of snapshot_at that at least ``min_assets`` assets share."""
+    assets = raw.select("snapshot_at", "coin_id").distinct().groupBy("snapshot_at").agg(F.count(F.lit(1)).alias("assets"))
+    return assets.where(F.col("assets") >= min_assets).select("snapshot_at")
+
+
 def full_snapshot_hours(raw: DataFrame, min_assets: int = 2) -> DataFrame:
-    """Distinct UTC hour starts holding a snapshot_at with at least ``min_assets`` assets."""
-    per_snapshot = (
-        raw.select("snapshot_at", "coin_id")
-        .distinct()
-        .groupBy("snapshot_at")
-        .agg(F.count(F.lit(1)).alias("assets"))
-        .where(F.col("assets") >= min_assets)
-    )
-    return per_snapshot.select(utc_hour_start("snapshot_at").alias("hour")).distinct()
+    """Distinct UTC hour starts holding a full snapshot."""
+    return full_snapshots(raw, min_assets).select(utc_hour_start("snapshot_at").alias("hour")).distinct()
 
 
 def snapshot_gaps(raw: DataFrame, min_assets: int = 2) -> DataFrame:

@@ -82,6 +82,14 @@ def run_times(api_pages: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFra
     )
 
 
+def recorded_requests(api_pages: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """A request for every recorded page of a currency, with its ``recorded`` answers in the order of their attempts."""
+    asked = api_pages.where(F.col("vs_currency") == F.lit(currency))
+    answers = F.array_sort(F.collect_list(F.struct("attempt", "fetch_id", "status_code", "body")))
+    grouped = asked.groupBy(*PAGE_KEY).agg(F.max("per_page").alias("per_page"), answers.alias("recorded"))
+    return grouped.join(run_times(api_pages, currency), "run_at").withColumnRenamed("run_time", "requested_at")
+
+
 def lake_file_path(run_time: Column, page: Column, source: str = LAKE_SOURCE, dataset: str = LAKE_DATASET) -> Column:
     """Path of a page's envelope relative to the lake root, from the run time in UTC."""
     return F.concat(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.time import utc_date
 from snapmart.operators import history_reports as hr
-from snapmart.operators import models, quality, reports, series
+from snapmart.operators import markets, models, quality, reports, series
 from snapmart.session import configure_session
 from snapmart.sources.tables import read_market_history
 
@@ -160,6 +160,26 @@ def hourly_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.hourly_price_series(_raw(spark, tables_dir))
 
 
+def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals, leader, risers and fallers of every full snapshot."""
+    return markets.market_overview(_raw(spark, tables_dir))
+
+
+def asset_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every asset's names and symbols with their periods."""
+    return markets.asset_versions(_raw(spark, tables_dir))
+
+
+def asset_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, deepest fall and beta of every asset over its whole history."""
+    return markets.asset_risk(markets.hourly_returns(hourly_price_series(spark, tables_dir)))
+
+
+def asset_peers(spark: SparkSession, tables_dir: str, peers: int = 5, min_hours: int = 24) -> DataFrame:
+    """For every asset, the others whose hourly returns move most like its own."""
+    return markets.asset_peers(markets.hourly_returns(hourly_price_series(spark, tables_dir)), peers, min_hours)
+
+
 def freshness_check(spark: SparkSession, tables_dir: str, as_of=None, max_lag_minutes: int = 120) -> DataFrame:
     """Age of the newest snapshot at ``as_of`` (default: the newest load time in the table)."""
     raw = _raw(spark, tables_dir)
@@ -202,6 +222,10 @@ DAILY_DISTINCT_ASSETS_SQL = hr.DAILY_DISTINCT_ASSETS_SQL
 SNAPSHOT_GAPS_SQL = hr.SNAPSHOT_GAPS_SQL
 DAILY_KPIS_SQL = series.DAILY_KPIS_SQL
 HOURLY_PRICE_SERIES_SQL = series.HOURLY_PRICE_SERIES_SQL
+MARKET_OVERVIEW_SQL = markets.MARKET_OVERVIEW_SQL
+ASSET_VERSIONS_SQL = markets.ASSET_VERSIONS_SQL
+ASSET_RISK_SQL = markets.ASSET_RISK_SQL.replace("{series}", HOURLY_PRICE_SERIES_SQL)
+ASSET_PEERS_SQL = markets.ASSET_PEERS_SQL.replace("{series}", HOURLY_PRICE_SERIES_SQL)
 # With their default parameters: as of the newest load time; page 1 of 250 of the newest snapshot.
 FRESHNESS_CHECK_SQL = """
 SELECT max(snapshot_at) AS latest_snapshot_at, max(loaded_at) AS latest_loaded_at,

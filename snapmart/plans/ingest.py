@@ -22,6 +22,7 @@ from snapmart.operators import warehouse as W
 from snapmart.plans.load import load_files, opened
 from snapmart.session import configure_session, scratch_dir
 from snapmart.sources.lake_files import read_lake_dir, write_lake_files
+from snapmart.sources.market_api import Transport, fetch_pages, replay
 from snapmart.sources.tables import read_api_pages
 
 log = logging.getLogger(__name__)
@@ -66,15 +67,9 @@ def lake_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def land_pages(landed: DataFrame, lake_root: str) -> DataFrame:
-    """Write one envelope file per landed page under the lake root; returns the landed pages.
-
-    Pages whose final attempt failed are logged and not written.
-    """
-    files = landed.select("file_path", pages.envelope_text(landed).alias("content"))
-    written = write_lake_files(files, lake_root).checkpoint()
-    log.info("landed %d page files under %s", written.count(), lake_root)
-    return landed
+def land_pages(landed: DataFrame, lake_root: str) -> None:
+    """Write one envelope file per landed page under the lake root; the files appear when all are written."""
+    write_lake_files(landed.select("file_path", pages.envelope_text(landed).alias("content")), lake_root)
 
 
 def land_market_pages(
@@ -86,7 +81,7 @@ def land_market_pages(
     """
     api = _api(spark, tables_dir)
     root = lake_root or scratch_dir(spark, f"lake-{currency}")
-    landed = pages.landed_pages(api, currency)
+    landed = pages.landed_pages(api, currency).checkpoint()
     _report_failed_pages(api, currency, root)
     land_pages(landed, root)
     return landed.select(
@@ -94,6 +89,29 @@ def land_market_pages(
     )
 
 
+def fetch_and_land(spark: SparkSession, requests: DataFrame, transport: Transport, lake_root: str, currency: str = pages.DEFAULT_CURRENCY, retry_delay: float = RETRY_DELAY_SECONDS) -> DataFrame:
+    """Request pages of one currency, retry those that fail, and land the answers in the lake.
+
+    ``requests`` has a row (run_at, vs_currency, page, per_page) for each page. Returns one row per page with the
+    number of requests sent, the last status, and what the lake now holds of it: the path and
+    the number of records of its file, or NULL for a page that failed for good.
+    """
+    fetched = fetch_pages(requests, transport, retry_delay=retry_delay).checkpoint()
+    _report_failed_pages(fetched, currency, lake_root)
+    landed = pages.landed_pages(fetched, currency).checkpoint()
+    land_pages(landed, lake_root)
+    folders = [r[0] for r in landed.select(F.regexp_extract("file_path", "^(.*)/", 1)).distinct().collect()]
+    found = lake.parsed_files(lake.lake_scan(read_lake_dir(spark, lake_root, folders), keep_content=True))
+    held = landed.select("run_at", "page", "file_path").join(found.select("file_path", F.size("data").cast("bigint").alias("record_count")), "file_path")
+    return fetched.join(held, ["run_at", "page"], "left").select("run_at", "page", F.col("attempt").alias("requests"), "status_code", "file_path", "record_count")
+
+
+def fetch_and_land_pages(spark: SparkSession, tables_dir: str, currency: str = pages.DEFAULT_CURRENCY, lake_root: str | None = None) -> DataFrame:
+    """The ingestion job with recorded answers for the endpoint's: every recorded page is requested again and landed."""
+    requests = pages.recorded_requests(_api(spark, tables_dir), currency)
+    return fetch_and_land(spark, requests, replay, lake_root or scratch_dir(spark, f"lake-{currency}"), currency, retry_delay=0)
+
+
 FAILED_PAGES_DDL = "run_at TIMESTAMP, page INT, status_code INT, vs_currency STRING"
 
 
@@ -145,16 +163,16 @@ def hourly_ingest_load(
     attempts = api.where(F.col("run_at") == F.lit(run_at))
     lake_root = lake_root or scratch_dir(spark, "lake-usd")
     _report_failed_pages(attempts, pages.DEFAULT_CURRENCY, lake_root)
-    landed = pages.landed_pages(attempts)
-    if landed.isEmpty():
+    landed = pages.landed_pages(attempts).checkpoint()
+    folders = [r[0] for r in landed.select(F.regexp_extract("file_path", "^(.*)/", 1)).distinct().collect()]  # one: a run has one time
+    if not folders:
         raise W.LoadRejectedError(f"ingest: no page of run {run_at} landed; nothing was written")
     with_retries(lambda: land_pages(landed, lake_root), "land", delay=retry_delay)
     wh = opened(spark, tables_dir, warehouse)
     clock = W.load_clock(loaded_at)
 
     def load() -> None:
-        paths = landed.select("file_path")
-        files = read_lake_dir(spark, lake_root).join(paths, "file_path", "left_semi")
+        files = read_lake_dir(spark, lake_root, folders).join(landed.select("file_path"), "file_path", "left_semi")
         scanned = files.select(
             "file_path",
             "ingestion_date",

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators import lake
+from snapmart.operators import lake, run_monitor
+from snapmart.operators.warehouse import judged_files
 from snapmart.session import configure_session, scratch_dir
-from snapmart.sources.tables import read_lake_files, read_market_history
+from snapmart.sources.tables import read_api_pages, read_lake_files, read_market_history
 
 
 def _scanned(spark: SparkSession, tables_dir: str, keep_content: bool = True) -> DataFrame:
@@ -154,3 +155,9 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw_rows.alias("raw_rows"),
         F.greatest(distinct_keys - raw_rows, F.lit(0)).cast("bigint").alias("missing"),
     )
+
+
+def hourly_run_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hour from the first to the last that anything is known of: requests, files, loads and a state."""
+    judged = judged_files(_parsed(spark, tables_dir)).select("ingestion_date", "ingestion_hour", "reason")
+    return run_monitor.hourly_run_monitor(read_api_pages(spark, tables_dir), judged, read_market_history(spark, tables_dir))

@@ -14,7 +14,7 @@ a lost executor recomputes nothing upstream of the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from snapmart.operators import lake
 from snapmart.operators import warehouse as W
 from snapmart.session import configure_session, scratch_dir
+from snapmart.sources.lake_files import Folder, hour_folders, list_files, read_files
 from snapmart.sources.tables import read_lake_files, read_market_history, table_path
 
 
@@ -112,6 +113,46 @@ def load_latest_snapshot(spark: SparkSession, tables_dir: str, loaded_at: dt.dat
     return W.read_raw(spark, wh)
 
 
+def _newest_files(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The snapshot files of the lake's newest date and hour folder that has any; older folders are not even listed."""
+
+    def age(folder: Folder) -> tuple:
+        try:
+            return dt.date.fromisoformat(folder.ingestion_date), folder.ingestion_hour
+        except ValueError:  # like a missing date
+            return dt.date.min, folder.ingestion_hour
+
+    for _, same in groupby(sorted(hour_folders(spark, lake_root), key=age, reverse=True), key=age):
+        listed = list_files(spark, lake_root, [f.path for f in same]).checkpoint()
+        if not lake.lake_scan(listed).isEmpty():
+            return lake.lake_scan(read_files(spark, lake_root, listed), keep_content=True).checkpoint()
+    raise lake.EmptyLakeError(f"no snapshot files found in {lake_root}")
+
+
+def load_newest_folder(spark: SparkSession, lake_root: str, warehouse: str | W.Warehouse, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The default loader run on a lake folder: load its newest snapshot, whole or not at all.
+
+    Returns one row per file of that snapshot: ``status`` is 'loaded', the reason for which a file
+    was refused, or 'held_back' for a good one beside a refused one; ``records`` is the length
+    of a loaded file's ``data``, and ``raw_rows`` the raw rows that now name it as their source.
+    """
+    configure_session(spark)
+    wh = W.Warehouse(warehouse) if isinstance(warehouse, str) else warehouse
+    files = _newest_files(spark, lake_root)
+    chosen = files.join(lake.latest_snapshot(files).select("file_path"), "file_path", "left_semi")
+    judged = W.judged_files(lake.parsed_files(chosen)).checkpoint()
+    refused = not judged.where("reason IS NOT NULL").isEmpty()
+    if not refused:
+        W.upsert(spark, wh, lake.flatten_records(W.accepted_files(judged)), W.load_clock(loaded_at))
+    rows = W.read_raw(spark, wh).groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("raw_rows"))
+    return judged.join(rows, "file_path", "left").select(
+        "file_path",
+        F.coalesce("reason", F.lit("held_back" if refused else "loaded")).alias("status"),
+        (F.lit(None) if refused else F.size("data")).cast("bigint").alias("records"),
+        F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
+    )
+
+
 def named_file(lake_files: DataFrame, file_path: str) -> DataFrame:
     """One lake file by its path, whatever its name or folder, shaped like a scanned file."""
     hit = lake_files.where(F.col("file_path") == F.lit(file_path))

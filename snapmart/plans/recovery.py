@@ -22,7 +22,7 @@ class LoadStopped(RuntimeError):
 class _StoppingTable(DatedTable):
     """A table whose loads stop once they have written half of their dates."""
 
-    def replace(self, rows: DataFrame, dates: Iterable[dt.date], whole: bool = False) -> None:
+    def replace(self, rows: DataFrame, dates: Iterable[dt.date], whole: bool = False, emptied: Iterable[dt.date] = ()) -> None:
         some = sorted(dates)[: (len(set(dates)) + 1) // 2]
         self._write(rows.where(F.col(DATE_COLUMN).isin(some)), some)
         raise LoadStopped(f"stopped after writing {len(some)} dates")

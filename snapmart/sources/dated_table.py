@@ -57,14 +57,14 @@ class DatedTable:
             return spark.createDataFrame([], self.ddl)
         return spark.read.schema(self.ddl).option("basePath", self.path).parquet(*folders).drop(PLACE_COLUMN)
 
-    def replace(self, rows: DataFrame, dates: Iterable[dt.date], whole: bool = False) -> None:
+    def replace(self, rows: DataFrame, dates: Iterable[dt.date], whole: bool = False, emptied: Iterable[dt.date] = ()) -> None:
         """Put rows in place of all that their dates hold; with ``whole``, in place of the whole table.
 
-        ``dates`` are those that have rows. The rows may come from the table itself. Each
+        ``dates`` are those that have rows, ``emptied`` others that have none from now on. The rows may come from the table itself. Each
         date's rows meet in as few tasks as their size asks for, so that a date gets few files.
         """
         spark = rows.sparkSession
-        kept = {} if whole else self.places(spark)
+        kept = {} if whole else {day: place for day, place in self.places(spark).items() if day not in set(emptied)}
         self._point(spark, kept | self._write(rows, dates))
 
     def _write(self, rows: DataFrame, dates: Iterable[dt.date]) -> dict[dt.date, int]:

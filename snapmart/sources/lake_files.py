@@ -1,136 +1,187 @@
-"""Writing envelope files into the lake and reading a lake folder back as a whole-file listing.
+"""Writing envelope files into the lake, and reading chosen folders of it as a whole-file listing.
 
 The lake names every file itself (``.../ingestion_date=D/ingestion_hour=HH/<dataset>_<stamp>_pNNNNN.json``),
-which Spark's file writers cannot do: they name their own part files. Files are
-therefore written by the tasks that hold the envelopes, through Arrow's
-filesystem layer (local, HDFS or object stores alike), each first under a hidden
-name of its own and then renamed, so a reader never sees half a file and a task
-retried after a lost executor simply writes the same file again.
+which Spark's file writers cannot do, and Spark's file readers pass over empty files
+and those whose names begin with ``_`` or ``.``. Files are therefore written, listed and read by
+tasks through Arrow's filesystem layer (local, HDFS or object stores alike).
+
+Readers choose folders first: the driver lists only folders, one per hour, and only the
+files of chosen ones are listed and opened. Writers work in two steps: tasks write under a
+hidden folder, and the files move to their places when all tasks are done. A job that
+fails or dies before leaves nothing that a reader sees.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from snapmart.schemas import LAKE_DATASET, LAKE_FILES_SCHEMA, LAKE_SOURCE
 
-WRITTEN_SCHEMA = "file_path string, size_bytes bigint"
+READ_BYTES = 8 << 20  # text that a task holds before it passes it on
 
 
-def _opener(spark: SparkSession, lake_root: str) -> Callable[[], tuple]:
-    """A function for tasks that opens the lake's file system and gives the root's path in it.
-
-    A root without a scheme lies in Spark's default file system, as it does for reads.
-    The function refers to nothing of this package, so executors need only pyarrow.
-    """
+def _qualified(spark: SparkSession, lake_root: str) -> str:
+    """The root as a full URI. One without a scheme lies in Spark's default file system, as it does for reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
-    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    root = qualified.replace("s3a://", "s3://", 1)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _open(root: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a full URI, and the path in it."""
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root[len("file:"):].strip("/")
+    fs, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    return fs, base.rstrip("/")
+
+
+# ------------------------------------------------------------------------- writing
+
+
+@dataclass
+class _Written(WriterCommitMessage):
+    folder: str
+    paths: list[str]
+
+
+class LakeSink(DataSource):
+    """``df.write.format("snapshot_lake")``: each row's ``content`` becomes the file ``file_path`` below the root."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "snapshot_lake"
+
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        return LakeWriter(self.options["path"])
+
 
-    def open_root() -> tuple:
-        import pyarrow.fs as pafs
+class LakeWriter(DataSourceArrowWriter):
+    def __init__(self, root: str):
+        self.root, self.hidden = root, f".landing-{uuid.uuid4().hex}"
 
-        if root.startswith("file:"):
-            return pafs.LocalFileSystem(), "/" + root[len("file:"):].strip("/")
-        fs, base = pafs.FileSystem.from_uri(root)
-        return fs, base.rstrip("/")
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
+        """Write a task's files below a hidden folder of its own, so that an attempt that fails is in nobody's way."""
+        fs, base = _open(self.root)
+        folder, paths = f"{self.hidden}/{uuid.uuid4().hex}", []
+        for batch in iterator:
+            for path, text in zip(batch.column("file_path").to_pylist(), batch.column("content").to_pylist()):
+                fs.create_dir(f"{base}/{folder}/{path}".rpartition("/")[0], recursive=True)
+                with fs.open_output_stream(f"{base}/{folder}/{path}") as out:
+                    out.write(text.encode("utf-8"))
+                paths.append(path)
+        return _Written(folder, paths)
 
-    return open_root
+    def commit(self, messages: list[_Written | None]) -> None:
+        """Move all files to their places, those of one folder together; files of these names are replaced."""
+        fs, base = _open(self.root)
+        folders = defaultdict(list)
+        for message in filter(None, messages):
+            for path in message.paths:
+                folders[path.rpartition("/")[0]].append(f"{message.folder}/{path}")
+        for folder, files in folders.items():
+            whole = f"{base}/{self.hidden}/{uuid.uuid4().hex}"
+            fresh = fs.get_file_info(f"{base}/{folder}").type == pafs.FileType.NotFound
+            target = whole if fresh else f"{base}/{folder}"
+            fs.create_dir(target, recursive=True)
+            for file in files:
+                fs.move(f"{base}/{file}", f"{target}/{file.rpartition('/')[2]}")
+            if fresh:  # the usual case: a run's folder is new, and appears with all of its files in one step
+                fs.create_dir(f"{base}/{folder}".rpartition("/")[0], recursive=True)
+                fs.move(whole, f"{base}/{folder}")
+        self.abort(messages)
 
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Remove the hidden folder of this write."""
+        fs, base = _open(self.root)
+        if fs.get_file_info(f"{base}/{self.hidden}").type != pafs.FileType.NotFound:
+            fs.delete_dir(f"{base}/{self.hidden}")
 
-def write_lake_files(files: DataFrame, lake_root: str) -> DataFrame:
-    """Write each row's ``content`` to ``<lake_root>/<file_path>``; returns (file_path, size_bytes) per file.
 
-    Lazy: the files are written when the result is evaluated, once per row.
-    """
-    open_root = _opener(files.sparkSession, lake_root)
+def write_lake_files(files: DataFrame, lake_root: str) -> None:
+    """Write each row's ``content`` to ``<lake_root>/<file_path>``; all files appear when the last one is written."""
+    files.sparkSession.dataSource.register(LakeSink)
+    root = _qualified(files.sparkSession, lake_root)
+    files.select("file_path", "content").write.format("snapshot_lake").mode("append").save(root)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = open_root()
-        for pdf in batches:
-            sizes = []
-            for rel, text in zip(pdf["file_path"], pdf["content"]):
-                data = text.encode("utf-8")
-                folder, name = f"{base}/{rel}".rsplit("/", 1)
-                hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
-                fs.create_dir(folder, recursive=True)
-                with fs.open_output_stream(hidden) as out:
-                    out.write(data)
-                fs.move(hidden, f"{folder}/{name}")
-                sizes.append(len(data))
-            yield pd.DataFrame({"file_path": pdf["file_path"], "size_bytes": pd.Series(sizes, dtype="int64")})
 
-    return files.select("file_path", "content").mapInPandas(write, WRITTEN_SCHEMA)
+# ------------------------------------------------------------------------- reading
 
 
-def empty_files(spark: SparkSession, lake_root: str, source: str = LAKE_SOURCE, dataset: str = LAKE_DATASET) -> DataFrame:
-    """The zero-byte files in a lake's hour folders, which Spark's readers pass over: file_path, modified_at, size_bytes.
+class Folder(NamedTuple):
+    """An hour's folder of the lake, by its path below the root."""
 
-    Only the folders, one per hour, are found by the driver; tasks list their files.
-    """
-    open_root = _opener(spark, lake_root)
-    root = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
-    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    above = len(system.makeQualified(root).toUri().getPath().rstrip("/")) + 1
-    hours = spark._jvm.org.apache.hadoop.fs.Path(root, f"raw/{source}/{dataset}/ingestion_date=*/ingestion_hour=*")
-    folders = [(f.getPath().toUri().getPath()[above:],) for f in system.globStatus(hours) or [] if f.isDirectory()]
+    path: str
+    ingestion_date: str
+    ingestion_hour: str
+
+
+def hour_folders(spark: SparkSession, lake_root: str, source: str = LAKE_SOURCE, dataset: str = LAKE_DATASET) -> list[Folder]:
+    """The lake's folders, in the order of their names. Only folders are listed, one per hour."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(lake_root)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(hadoop.Path(root, f"raw/{source}/{dataset}/ingestion_date=*/ingestion_hour=*")) or []
+    paths = sorted(f.getPath().toUri().getPath() for f in found if f.isDirectory())
+    parts = [path.split("/")[-2:] for path in paths]
+    return [Folder(f"raw/{source}/{dataset}/{day}/{hour}", day.partition("=")[2], hour.partition("=")[2]) for day, hour in parts]
+
+
+def list_files(spark: SparkSession, lake_root: str, folders: Iterable[str]) -> DataFrame:
+    """The files of some folders: file_path below the root, modified_at and size_bytes, whatever their names and sizes."""
+    root = _qualified(spark, lake_root)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
-        fs, base = open_root()
-        for pdf in batches:
-            rows = [
-                (f"{folder}/{info.base_name}", info.mtime, info.size)
-                for folder in pdf["folder"]
-                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}"))
-                if info.type == pafs.FileType.File and info.size == 0
-            ]
-            found = pd.DataFrame(rows, columns=["file_path", "modified_at", "size_bytes"])
+        fs, base = _open(root)
+        for folder in (f for pdf in batches for f in pdf["folder"]):
+            files = [i for i in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}")) if i.type == pafs.FileType.File]
+            found = pd.DataFrame([(f"{folder}/{i.base_name}", i.mtime, i.size) for i in files], columns=["file_path", "modified_at", "size_bytes"])
             yield found.astype({"modified_at": "datetime64[us, UTC]", "size_bytes": "int64"})
 
-    schema = "file_path string, modified_at timestamp, size_bytes bigint"
-    return spark.createDataFrame(folders, "folder string").mapInPandas(listed, schema)
+    rows = spark.createDataFrame([(f,) for f in folders], "folder string")
+    return rows.mapInPandas(listed, "file_path string, modified_at timestamp, size_bytes bigint")
+
+
+def read_files(spark: SparkSession, lake_root: str, files: DataFrame) -> DataFrame:
+    """Listed files with their whole text, as in the ``lake_files`` table; bytes that are not UTF-8 become U+FFFD."""
+    root = _qualified(spark, lake_root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = _open(root)
+        for batch in batches:
+            texts, size, at = [], 0, 0
+            for i, path in enumerate(batch.column("file_path").to_pylist(), 1):
+                with fs.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                    texts.append(stream.read().decode("utf-8", "replace"))
+                size += len(texts[-1])
+                if size >= READ_BYTES or i == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([*batch.slice(at, len(texts)).columns, pa.array(texts, pa.string())], [*batch.schema.names, "content"])
+                    texts, size, at = [], 0, i
+
+    spread = files.repartition(spark.sparkContext.defaultParallelism)
+    day, hour = (F.regexp_extract("file_path", rf"{name}=([^/]+)/", 1) for name in ("ingestion_date", "ingestion_hour"))
+    text = spread.mapInArrow(read, "file_path string, modified_at timestamp, size_bytes bigint, content string")
+    dated = text.withColumn("ingestion_date", F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date"))).withColumn("ingestion_hour", F.when(hour != "", hour))
+    return dated.select(*[F.col(f.name).cast(f.dataType) for f in LAKE_FILES_SCHEMA.fields])
+
+
+def read_lake_dir(spark: SparkSession, lake_root: str, folders: Iterable[str] | None = None) -> DataFrame:
+    """A lake folder, or only some hours' folders of it, shaped like the ``lake_files`` table."""
+    chosen = [f.path for f in hour_folders(spark, lake_root)] if folders is None else folders
+    return read_files(spark, lake_root, list_files(spark, lake_root, chosen))
 
 
 def path_in_lake(uri: Column) -> Column:
     """A file's path below the lake root, without escapes, from the URI that Spark gives for it."""
     plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_extract(plain, r"^.*/(raw/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+)$", 1)
-
-
-def read_lake_dir(spark: SparkSession, lake_root: str, pattern: str = "raw/*/*/*/*/*") -> DataFrame:
-    """A lake folder as a whole-file listing shaped like the ``lake_files`` table.
-
-    Each matching file is one row holding its whole text; ``file_path`` is
-    relative to the lake root and the partition values are read from the path.
-    A zero-byte file yields no row with Spark's text reader; :func:`empty_files` lists those.
-    """
-    root = lake_root.rstrip("/")
-    text = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", False)
-        .text(f"{root}/{pattern}")
-        .select(
-            F.col("value").alias("content"),
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-        )
-    )
-    rel = path_in_lake(F.col("uri"))
-    day = F.regexp_extract(rel, r"ingestion_date=([^/]+)/", 1)
-    hour = F.regexp_extract(rel, r"ingestion_hour=([^/]+)/", 1)
-    listing = text.select(
-        rel.alias("file_path"),
-        F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date")).alias("ingestion_date"),
-        F.when(hour != "", hour).alias("ingestion_hour"),
-        "modified_at",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        "content",
-    )
-    return listing.select(*[F.col(f.name).cast(f.dataType) for f in LAKE_FILES_SCHEMA.fields])

@@ -26,6 +26,10 @@ CASES = {
     "rank_drift": history.RANK_DRIFT_SQL,
     "daily_kpis": history.DAILY_KPIS_SQL,
     "hourly_price_series": history.HOURLY_PRICE_SERIES_SQL,
+    "market_overview": history.MARKET_OVERVIEW_SQL,
+    "asset_versions": history.ASSET_VERSIONS_SQL,
+    "asset_risk": history.ASSET_RISK_SQL,
+    "asset_peers": history.ASSET_PEERS_SQL,
     "freshness_check": history.FRESHNESS_CHECK_SQL,
     "market_page": history.MARKET_PAGE_SQL,
 }
