@@ -275,6 +275,22 @@ def test_vectors_near_the_threshold_are_found(spark, empty):
     assert vectors.near_duplicate_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_vector_groups_equal_brute_force_and_grow_less_than_their_square(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((1500, 64))
+    x = np.concatenate([centres + rng.standard_normal(centres.shape) * 0.2 for _ in range(2)] + [rng.standard_normal((3000, 64))]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)] + [(0, x[0].tolist(), 1)], "vec_id long, embedding array<float>, label int")
+    got = by_id(vectors.near_duplicate_vectors(spark, frame))
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.93, 1))
+    want = dict(enumerate(range(len(x)))) | {int(b): int(a) for a, b in links}  # pairs here, no longer chains
+    assert len(got) == len(x) and len(links) > 1400
+    assert np.mean([got[i].component_id == c for i, c in want.items()]) > 0.999
+    books = [vectors._codebook(v, 16) for v in (unit[:, :32], unit[:, 32:])]
+    share = {k: np.mean([len(c) for c in vectors._nearest_cells(unit[:500], b, vectors._measured_reach(unit, b, 0.93, 0.998))]) / k**2 for k, b in ((4, [vectors._codebook(v, 4) for v in (unit[:, :32], unit[:, 32:])]), (16, books))}
+    assert share[16] < share[4] / 2
+
+
 def made_up_language(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(n))
 
