@@ -51,3 +51,9 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         base = _checkpoint_dir(spark) or base
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI. One without a scheme lies in Spark's default file system, as it does for Spark's own reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()

@@ -28,16 +28,11 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.types import StructType
 
 from snapmart.schemas import LAKE_DATASET, LAKE_FILES_SCHEMA, LAKE_SOURCE
+from snapmart.session import full_uri
 
 READ_BYTES = 8 << 20  # text that a task holds before it passes it on
 
 
-def _qualified(spark: SparkSession, lake_root: str) -> str:
-    """The root as a full URI. One without a scheme lies in Spark's default file system, as it does for reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def _open(root: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a full URI, and the path in it."""
     if root.startswith("file:"):
@@ -111,7 +106,7 @@ class LakeWriter(DataSourceArrowWriter):
 def write_lake_files(files: DataFrame, lake_root: str) -> None:
     """Write each row's ``content`` to ``<lake_root>/<file_path>``; all files appear when the last one is written."""
     files.sparkSession.dataSource.register(LakeSink)
-    root = _qualified(files.sparkSession, lake_root)
+    root = full_uri(files.sparkSession, lake_root)
     files.select("file_path", "content").write.format("snapshot_lake").mode("append").save(root)
 
 
@@ -139,7 +134,7 @@ def hour_folders(spark: SparkSession, lake_root: str, source: str = LAKE_SOURCE,
 
 def list_files(spark: SparkSession, lake_root: str, folders: Iterable[str]) -> DataFrame:
     """The files of some folders: file_path below the root, modified_at and size_bytes, whatever their names and sizes."""
-    root = _qualified(spark, lake_root)
+    root = full_uri(spark, lake_root)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _open(root)
@@ -154,7 +149,7 @@ def list_files(spark: SparkSession, lake_root: str, folders: Iterable[str]) -> D
 
 def read_files(spark: SparkSession, lake_root: str, files: DataFrame) -> DataFrame:
     """Listed files with their whole text, as in the ``lake_files`` table; bytes that are not UTF-8 become U+FFFD."""
-    root = _qualified(spark, lake_root)
+    root = full_uri(spark, lake_root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _open(root)
