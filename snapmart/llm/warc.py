@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, StringStartsWith, WriterCommitMessage
 
 from snapmart.llm.graph import stored
-from snapmart.session import scratch_dir
+from snapmart.session import full_uri, scratch_dir
 
 HEADERS = {
     "record_id": "WARC-Record-ID",
@@ -49,7 +49,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, as seen by any machine."""
     if re.match(r"file:/+", path):
         path = re.sub(r"file:/+", "/", path)
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path)) if "://" in path else (fs.LocalFileSystem(), path)
 
 
 def digest(payload: bytes) -> str:
@@ -290,15 +290,16 @@ def archive_pages(spark: SparkSession, pages: DataFrame, path: str | None = None
 
     Of pages with the same payload of at least least_bytes, the one with the largest id
     is the response and the others revisit it. A null payload counts as empty and a null
-    address is left out. Ids must be unique; records are named urn:page:<id>. path must
-    be a folder that all machines reach; by default a new one in the scratch folder.
+    address is left out. Records are named urn:page:<id>; repeated rows are written as they come.
+    path must be a folder that all machines reach, in Spark's default file system unless it
+    names another; by default a new one in the scratch folder.
     """
     register(spark)
-    path = path or scratch_dir(spark, "warc")
+    path = full_uri(spark, path or scratch_dir(spark, "warc"))
     rows = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("target_uri"), F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"))
     prints = stored(rows.where(F.length("payload") >= least_bytes).select("id", F.unhex(F.sha1("payload")).alias("print")), "prints")
     repeated = stored(prints.groupBy("print").agg(F.max("id").alias("last"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "repeated")
-    revisits = stored(prints.join(repeated, "print").where("id != last").select("id", "last"), "revisits")
+    revisits = stored(prints.join(repeated, "print").where("id != last").select("id", "last").distinct(), "revisits")
     urn = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
     rows.join(revisits, "id", "left").select(urn("id").alias("record_id"), "target_uri", "payload", urn("last").alias("refers_to")).write.format("warc").mode("append").save(path)
     return path

@@ -220,6 +220,16 @@ def test_archive_round_trip_and_filters(spark, tmp_path):
     assert records.where("record_type = 'revisit' AND target_uri LIKE 'http://a%'").select("target_uri").collect()[0][0] == "http://a/%C3%BC"
 
 
+def test_archives_in_object_stores_and_of_repeated_or_no_pages(spark, tmp_path):
+    system, path = warc.file_system("s3a://bucket/folder?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder")
+    names = "page_id long, url string, html string"
+    rows = spark.createDataFrame([(1, "http://a/", "<p>"), (1, "http://a/", "<p>"), (2, "http://b/", "<p>")], names)
+    found = spark.read.format("warc").load(warc.archive_pages(spark, rows, str(tmp_path / "a")))
+    assert sorted((r.record_id, r.record_type) for r in found.collect()) == [("urn:page:1", "revisit")] * 2 + [("urn:page:2", "response")]
+    assert spark.read.format("warc").load(warc.archive_pages(spark, rows.where("false"), str(tmp_path / "b"))).count() == 0
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
     blocks = [  # made up for the test
