@@ -163,14 +163,15 @@ def envelope_times(ok: DataFrame) -> DataFrame:
     )
 
 
-def _record_fields(ok: DataFrame) -> DataFrame:
-    """One row per element of ``data`` with each loaded field as a variant and its JSON kind."""
+def _record_fields(ok: DataFrame, *carried: str) -> DataFrame:
+    """One row per element of ``data`` with each loaded field as a variant and its JSON kind, and some of the file's columns."""
     exploded = ok.select(
         F.col("file_path").alias("source_file"),
         "snapshot_at",
+        *carried,
         F.posexplode("data").alias("record_pos", "record"),
     )
-    cols = [F.col("source_file"), F.col("record_pos").cast("int").alias("record_pos"), "snapshot_at"]
+    cols = [F.col("source_file"), F.col("record_pos").cast("int").alias("record_pos"), "snapshot_at", *carried]
     for name in LOADED_FIELDS:
         v = V.field(F.col("record"), name)
         cols.append(v.alias(f"v_{name}"))
@@ -235,37 +236,33 @@ def whole_records(ok: DataFrame) -> DataFrame:
     )
 
 
-def _bad_value_rows(typed: DataFrame) -> DataFrame:
-    """One row per (file, record, field) whose present value did not take its type."""
-    entries = []
-    for name, column in list(TEXT_COLUMNS.items()) + [(n, n) for n in DECIMAL_COLUMNS + [RANK_COLUMN]]:
-        v, kind, value = F.col(f"v_{name}"), F.col(f"k_{name}"), F.col(column)
-        if name in TEXT_COLUMNS:
-            bad = V.text_is_bad(v, kind)
-        else:
-            bad = V.value_is_bad(v, kind, value)
-        entries.append(F.when(bad, F.struct(F.lit(name).alias("field"), V.json_text(v, kind).alias("value"))))
-    return typed.select(
-        "source_file", "record_pos", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("bad")
-    ).select("source_file", "record_pos", "bad.field", "bad.value")
-
-
 def typed_records(ok: DataFrame) -> DataFrame:
     """Every loaded value that cannot take its column type, plus unparseable envelope times.
 
     One row per bad (file, record, field) with the value as JSON text, and one
     row per file whose ``ingested_at_utc`` does not parse (``record_pos`` NULL).
     Absent fields and JSON null are not bad values; other fields are never reported.
+    A bad time goes along as an empty record behind the others, so each file is parsed once.
     """
-    bad_values = _bad_value_rows(_typed(_record_fields(ok)))
-    ts = F.col("ingested_at_utc")
-    bad_times = ok.where(F.col("snapshot_at").isNull()).select(
-        F.col("file_path").alias("source_file"),
-        F.lit(None).cast("int").alias("record_pos"),
-        F.lit("ingested_at_utc").alias("field"),
-        V.json_text(ts, V.json_kind(ts)).alias("value"),
+    ts, empty = F.col("ingested_at_utc"), F.array(F.parse_json(F.lit(None).cast("string")))
+    bad_time = F.when(F.col("snapshot_at").isNull(), V.json_text(ts, V.json_kind(ts)))
+    files = ok.select("file_path", "snapshot_at", bad_time.alias("time"), F.size("data").alias("n"), F.when(F.col("snapshot_at").isNull(), F.concat("data", empty)).otherwise(F.col("data")).alias("data"))
+    is_time = F.col("record_pos") == F.col("n")
+    entries = [F.when(is_time, F.struct(F.lit("ingested_at_utc").alias("field"), F.col("time").alias("value")))]
+    for name, column in list(TEXT_COLUMNS.items()) + [(n, n) for n in DECIMAL_COLUMNS + [RANK_COLUMN]]:
+        v, kind, value = F.col(f"v_{name}"), F.col(f"k_{name}"), F.col(column)
+        bad = V.text_is_bad(v, kind) if name in TEXT_COLUMNS else V.value_is_bad(v, kind, value)
+        entries.append(F.when(bad, F.struct(F.lit(name).alias("field"), V.json_text(v, kind).alias("value"))))
+    found = _typed(_record_fields(files, "time", "n")).select(
+        "source_file", F.when(~is_time, F.col("record_pos")).alias("record_pos"), F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("bad")
     )
-    return bad_values.unionByName(bad_times)
+    return found.select("source_file", "record_pos", "bad.field", "bad.value")
+
+
+def distinct_ids(data: Column) -> Column:
+    """How many different ids the records of one file have."""
+    ids = F.transform(data, lambda r: V.text_value(V.field(r, "id"), V.json_kind(V.field(r, "id"))))
+    return F.size(F.array_distinct(F.filter(ids, lambda i: i.isNotNull())))
 
 
 def _bad_fields(record: Column) -> Column:

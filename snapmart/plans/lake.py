@@ -138,15 +138,11 @@ def unloaded_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid lake file: records, distinct ids, raw rows naming it and how many are missing."""
-    ok = _ok(spark, tables_dir)
-    keys = lake.flatten_records(ok).groupBy("source_file").agg(
-        F.count_distinct("coin_id").alias("distinct_keys")
-    )
-    per_file = ok.select("file_path", F.size("data").cast("bigint").alias("records")).join(
-        keys.withColumnRenamed("source_file", "file_path"), "file_path", "left"
+    per_file = _ok(spark, tables_dir).select(
+        "file_path", F.size("data").cast("bigint").alias("records"), lake.distinct_ids(F.col("data")).cast("bigint").alias("distinct_keys")
     )
     out = per_file.join(_stored_sources(spark, tables_dir), "file_path", "left")
-    distinct_keys = F.coalesce(F.col("distinct_keys"), F.lit(0)).cast("bigint")
+    distinct_keys = F.col("distinct_keys")
     raw_rows = F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint")
     return out.select(
         "file_path",

@@ -281,6 +281,22 @@ def test_storage_holds_at_most_one_former_copy_of_a_date(spark, small_dir):
     assert size() < 1.1 * after
 
 
+def test_dashboard_reads_only_the_days_it_shows(spark, small_dir):
+    from snapmart.plans import dashboard, history
+    from tests.helpers import norm, rows_of
+
+    wh = load.new_warehouse(spark, small_dir)
+    W.refresh_mart(spark, wh)
+    assert rows_of(dashboard.top_market_cap(spark, wh)) == rows_of(history.top_market_cap(spark, small_dir))
+    latest = max(wh.mart.places(spark))
+    assert all(f"snapshot_date={latest}/" in f for f in dashboard.latest_day_rows(spark, wh).inputFiles())
+    page = dashboard.price_history(spark, wh, 20)
+    ordered = lambda df: [tuple(map(norm, r)) for r in df.collect()]
+    assert [r[0] for r in ordered(page)] == [r[0] for r in ordered(history.price_history(spark, small_dir).limit(20))]
+    assert sorted(ordered(page), key=str) == sorted(ordered(history.price_history(spark, small_dir).limit(20)), key=str)
+    assert len({f.rpartition("/")[0] for f in page.inputFiles()}) < len(wh.mart.places(spark))
+
+
 def test_layers_are_set_up_once(spark, odd_dir, small_dir):
     from snapmart.plans import history
     from tests.helpers import rows_of
