@@ -86,7 +86,8 @@ class LakeWriter(DataSourceArrowWriter):
                 folders[path.rpartition("/")[0]].append(f"{message.folder}/{path}")
         for folder, files in folders.items():
             whole = f"{base}/{self.hidden}/{uuid.uuid4().hex}"
-            fresh = fs.get_file_info(f"{base}/{folder}").type == pafs.FileType.NotFound
+            # Object stores have no folders to move; each file appears there as a whole.
+            fresh = fs.type_name in ("local", "hdfs") and fs.get_file_info(f"{base}/{folder}").type == pafs.FileType.NotFound
             target = whole if fresh else f"{base}/{folder}"
             fs.create_dir(target, recursive=True)
             for file in files:

@@ -90,8 +90,8 @@ def fetch_pages(requests: DataFrame, transport: Transport, retries: int = RETRIE
                 at = request.get("requested_at")
                 rows.append((request["run_at"], started if pd.isna(at) else at, request["vs_currency"], request["page"], request["per_page"], sent, last.status_code, int((time.monotonic() - clock) * 1000), last.body))
             out = pd.DataFrame(rows, columns=["run_at", "requested_at", "vs_currency", "page", "per_page", "attempt", "status_code", "elapsed_ms", "body"])
-            out.insert(0, "fetch_id", range(len(out)))
+            out.insert(0, "fetch_id", 0)
             yield out.astype({"status_code": "Int32"})
 
     one_each = requests.repartition(F.col("run_at"), F.col("page"))
-    return one_each.mapInPandas(fetch, API_PAGES_DDL)
+    return one_each.mapInPandas(fetch, API_PAGES_DDL).withColumn("fetch_id", F.monotonically_increasing_id())

@@ -175,7 +175,7 @@ def test_end_to_end_names_its_layers(spark, small_dir):
 
 
 def test_existing_table_of_a_layers_name_survives(spark, small_dir, tmp_path):
-    spark.sql("CREATE DATABASE IF NOT EXISTS taken")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS taken LOCATION '{tmp_path}/taken.db'")
     spark.range(3).write.mode("overwrite").saveAsTable("taken.market_history")
     with pytest.raises(W.TableExistsError, match="taken.market_history already exists"):
         W.register_tables(spark, W.Warehouse(str(tmp_path)), raw_db="taken", staging_db="taken", mart_db="taken")
