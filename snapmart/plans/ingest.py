@@ -211,11 +211,17 @@ def hourly_cycles(
     with a rejected file changes no row, and on equal keys the later cycle wins. Rejected
     files go to quarantine, and every cycle gets a row in the warehouse's report of cycles.
     """
-    api = _api(spark, tables_dir).where(F.col("vs_currency") == pages.DEFAULT_CURRENCY)
+    api = _api(spark, tables_dir)
     if until is not None:
         api = api.where(F.col("run_at") <= F.lit(until))
     wh = opened(spark, tables_dir, warehouse)
-    clock = W.load_clock(loaded_at)
+    load_cycles(spark, wh, api, W.load_clock(loaded_at), lake_root)
+    return W.read_raw(spark, wh)
+
+
+def load_cycles(spark: SparkSession, wh: W.Warehouse, api: DataFrame, clock: dt.datetime, lake_root: str | None = None) -> None:
+    """Land and load the cycles among some page attempts, of the default currency, that the warehouse has not run yet."""
+    api = api.where(F.col("vs_currency") == pages.DEFAULT_CURRENCY)
     lake_root = lake_root or f"{wh.root}/lake"
     attempts = api.join(read_cycles(spark, wh).select("run_at"), "run_at", "left_anti")
     cycles = attempts.select("run_at").distinct().checkpoint()
@@ -251,7 +257,6 @@ def hourly_cycles(
     winners = W.last_wins(lake.flatten_records(accepted))
     W.put_rows(spark, wh, winners.withColumn("source_file", F.substring("source_file", 22, 1 << 30)), clock)
     report.write.mode("append").parquet(f"{wh.root}/reports/cycles")
-    return W.read_raw(spark, wh)
 
 
 def page_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from snapmart.session import full_uri
 READ_BYTES = 8 << 20  # text that a task holds before it passes it on
 
 
-def _open(root: str) -> tuple[pafs.FileSystem, str]:
+def open_root(root: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a full URI, and the path in it."""
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + root[len("file:"):].strip("/")
@@ -67,7 +67,7 @@ class LakeWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         """Write a task's files below a hidden folder of its own, so that an attempt that fails is in nobody's way."""
-        fs, base = _open(self.root)
+        fs, base = open_root(self.root)
         folder, paths = f"{self.hidden}/{uuid.uuid4().hex}", []
         for batch in iterator:
             for path, text in zip(batch.column("file_path").to_pylist(), batch.column("content").to_pylist()):
@@ -79,7 +79,7 @@ class LakeWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[_Written | None]) -> None:
         """Move all files to their places, those of one folder together; files of these names are replaced."""
-        fs, base = _open(self.root)
+        fs, base = open_root(self.root)
         folders = defaultdict(list)
         for message in filter(None, messages):
             for path in message.paths:
@@ -99,7 +99,7 @@ class LakeWriter(DataSourceArrowWriter):
 
     def abort(self, messages: list[_Written | None]) -> None:
         """Remove the hidden folder of this write."""
-        fs, base = _open(self.root)
+        fs, base = open_root(self.root)
         if fs.get_file_info(f"{base}/{self.hidden}").type != pafs.FileType.NotFound:
             fs.delete_dir(f"{base}/{self.hidden}")
 
@@ -138,7 +138,7 @@ def list_files(spark: SparkSession, lake_root: str, folders: Iterable[str]) -> D
     root = full_uri(spark, lake_root)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _open(root)
+        fs, base = open_root(root)
         for folder in (f for pdf in batches for f in pdf["folder"]):
             files = [i for i in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}")) if i.type == pafs.FileType.File]
             found = pd.DataFrame([(f"{folder}/{i.base_name}", i.mtime, i.size) for i in files], columns=["file_path", "modified_at", "size_bytes"])
@@ -153,7 +153,7 @@ def read_files(spark: SparkSession, lake_root: str, files: DataFrame) -> DataFra
     root = full_uri(spark, lake_root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, base = _open(root)
+        fs, base = open_root(root)
         for batch in batches:
             texts, size, at = [], 0, 0
             for i, path in enumerate(batch.column("file_path").to_pylist(), 1):

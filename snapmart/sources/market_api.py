@@ -65,6 +65,22 @@ def succeeded(answer: Answer) -> bool:
         return False
 
 
+def requested(request: dict, transport: Transport, retries: int, retry_delay: float) -> tuple:
+    """Request one page, again after a failure; returns the last answer as a recorded attempt without its ``fetch_id``."""
+    started, clock, sent, last = dt.datetime.now(dt.timezone.utc), time.monotonic(), 0, Answer(None, None)
+    while sent <= retries:
+        answer = transport(request, sent + 1)
+        if answer is None:
+            break
+        sent, last = sent + 1, answer
+        if succeeded(answer):
+            break
+        if sent <= retries and retry_delay:
+            time.sleep(retry_delay)
+    at = request.get("requested_at")
+    return request["run_at"], started if pd.isna(at) else at, request["vs_currency"], request["page"], request["per_page"], sent, last.status_code, int((time.monotonic() - clock) * 1000), last.body
+
+
 def fetch_pages(requests: DataFrame, transport: Transport, retries: int = RETRIES, retry_delay: float = 120) -> DataFrame:
     """Request every row's page (run_at, vs_currency, page, per_page), again after a failure, and return the last answers.
 
@@ -75,20 +91,7 @@ def fetch_pages(requests: DataFrame, transport: Transport, retries: int = RETRIE
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for request in pdf.to_dict("records"):
-                started, clock, sent, last = dt.datetime.now(dt.timezone.utc), time.monotonic(), 0, Answer(None, None)
-                while sent <= retries:
-                    answer = transport(request, sent + 1)
-                    if answer is None:
-                        break
-                    sent, last = sent + 1, answer
-                    if succeeded(answer):
-                        break
-                    if sent <= retries and retry_delay:
-                        time.sleep(retry_delay)
-                at = request.get("requested_at")
-                rows.append((request["run_at"], started if pd.isna(at) else at, request["vs_currency"], request["page"], request["per_page"], sent, last.status_code, int((time.monotonic() - clock) * 1000), last.body))
+            rows = [requested(request, transport, retries, retry_delay) for request in pdf.to_dict("records")]
             out = pd.DataFrame(rows, columns=["run_at", "requested_at", "vs_currency", "page", "per_page", "attempt", "status_code", "elapsed_ms", "body"])
             out.insert(0, "fetch_id", 0)
             yield out.astype({"status_code": "Int32"})
