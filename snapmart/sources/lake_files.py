@@ -64,15 +64,20 @@ class LakeSink(DataSource):
 class LakeWriter(DataSourceArrowWriter):
     def __init__(self, root: str):
         self.root, self.hidden = root, f".landing-{uuid.uuid4().hex}"
+        fs, base = open_root(root)
+        fs.create_dir(f"{base}/{self.hidden}", recursive=True)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        """Write a task's files below a hidden folder of its own, so that an attempt that fails is in nobody's way."""
+        """Write a task's files, by number, to a hidden folder of its own, so that an attempt that fails is in nobody's way.
+
+        Folders above it are not made here: a task that still runs after the write was given up fails, and leaves nothing.
+        """
         fs, base = open_root(self.root)
         folder, paths = f"{self.hidden}/{uuid.uuid4().hex}", []
+        fs.create_dir(f"{base}/{folder}", recursive=False)
         for batch in iterator:
             for path, text in zip(batch.column("file_path").to_pylist(), batch.column("content").to_pylist()):
-                fs.create_dir(f"{base}/{folder}/{path}".rpartition("/")[0], recursive=True)
-                with fs.open_output_stream(f"{base}/{folder}/{path}") as out:
+                with fs.open_output_stream(f"{base}/{folder}/{len(paths)}", compression=None) as out:
                     out.write(text.encode("utf-8"))
                 paths.append(path)
         return _Written(folder, paths)
@@ -82,16 +87,17 @@ class LakeWriter(DataSourceArrowWriter):
         fs, base = open_root(self.root)
         folders = defaultdict(list)
         for message in filter(None, messages):
-            for path in message.paths:
-                folders[path.rpartition("/")[0]].append(f"{message.folder}/{path}")
+            for n, path in enumerate(message.paths):
+                folder, _, name = path.rpartition("/")
+                folders[folder].append((f"{message.folder}/{n}", name))
         for folder, files in folders.items():
             whole = f"{base}/{self.hidden}/{uuid.uuid4().hex}"
             # Object stores have no folders to move; each file appears there as a whole.
             fresh = fs.type_name in ("local", "hdfs") and fs.get_file_info(f"{base}/{folder}").type == pafs.FileType.NotFound
             target = whole if fresh else f"{base}/{folder}"
             fs.create_dir(target, recursive=True)
-            for file in files:
-                fs.move(f"{base}/{file}", f"{target}/{file.rpartition('/')[2]}")
+            for file, name in files:
+                fs.move(f"{base}/{file}", f"{target}/{name}")
             if fresh:  # the usual case: a run's folder is new, and appears with all of its files in one step
                 fs.create_dir(f"{base}/{folder}".rpartition("/")[0], recursive=True)
                 fs.move(whole, f"{base}/{folder}")
