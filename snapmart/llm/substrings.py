@@ -7,6 +7,9 @@ anchors are ranked: by their own 32 bytes first, then with more and more of what
 surrounds them, up to the full length. Anchors whose string is unique drop out after
 each round, and so do those already known to repeat over the whole length; only
 the borders of repeats reach the last round, where single strings are compared.
+
+Of a string that most documents share, each chunk sends one value, not one for each
+place, so its different surroundings never gather in one task.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ from snapmart.session import scratch_dir
 OUTPUTS = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string", "kept": "binary"}
 GRAM = 32
 STEP = 16  # starts that one comparison settles together
-ANCHORS, SPREADS, SINGLES = 1, 2, 3
-REPEATED, COMPARE = 1, 2
+ANCHORS, WIDES, NARROWS, SINGLES = 1, 2, 3, 4
+REPEATED, SPEAKS = 1, 2  # told of a wide part
+UNIQUE, SEVERAL = 1, 2  # sent with a narrow part
+MIXED, OPEN = 1, 2  # told of a narrow part
 
 
 def _several(keys: np.ndarray, _, owner: np.ndarray):
@@ -36,26 +41,33 @@ def _several(keys: np.ndarray, _, owner: np.ndarray):
     return order[np.r_[False, same] | np.r_[same, False]], None
 
 
-def _settle(wide: np.ndarray, narrow: np.ndarray, owner: np.ndarray):
-    """Judge each group of strings that are equal in their narrow part.
+def _repeated(keys: np.ndarray, _, owner: np.ndarray):
+    """Keys that occur more than once, and for each of them one chunk that speaks for it.
 
-    Where the wide part repeats too, all strings between are repeated. Where it is
-    unique but others share the narrow part, single strings must be compared; then one
-    chunk for each repeated wide part takes part as well. The lowest bit of wide says
-    that its sender holds it several times.
+    The lowest bit of a key says that its sender holds it several times.
     """
-    content = wide >> np.uint64(1)
-    order = np.lexsort((content, narrow))
-    c, g = content[order], narrow[order]
-    new_group = np.r_[True, g[1:] != g[:-1]]
-    new = new_group | np.r_[True, c[1:] != c[:-1]]
+    order = np.argsort(keys, kind="stable")
+    content = keys[order] >> np.uint64(1)
+    new = np.r_[True, content[1:] != content[:-1]]
     run = np.cumsum(new) - 1
-    repeated = (np.bincount(run) > 1) | (np.bincount(run, weights=wide[order] & np.uint64(1)) > 0)
-    group = np.cumsum(new_group) - 1
-    group_of_run = group[new]
-    mixed = np.bincount(group_of_run) > 1
-    open_ = mixed & (np.bincount(group_of_run, weights=~repeated) > 0)
-    code = np.where(repeated[run], REPEATED + COMPARE * (open_[group] & new), COMPARE * mixed[group])
+    again = (np.bincount(run) > 1) | (np.bincount(run, weights=keys[order] & np.uint64(1)) > 0)
+    back = np.flatnonzero(again[run])
+    return order[back], REPEATED + SPEAKS * new[back]
+
+
+def _mixed(keys: np.ndarray, values: np.ndarray, owner: np.ndarray):
+    """Keys whose strings have different surroundings, and whether any of these is unique.
+
+    A chunk sends one value for a key, however many surroundings it holds: the least of them, with
+    two flags in its lowest bits.
+    """
+    order = np.lexsort((values, keys))
+    k, v = keys[order], values[order]
+    start = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+    last = np.r_[start[1:], len(k)] - 1
+    flags = np.bitwise_or.reduceat(v & (SEVERAL | UNIQUE), start)
+    mixed = (v[start] >> 2 != v[last] >> 2) | (flags & SEVERAL > 0)
+    code = np.repeat(np.where(mixed, MIXED + OPEN * (flags & UNIQUE > 0), 0), last - start + 1)
     back = np.flatnonzero(code)
     return order[back], code[back]
 
@@ -123,20 +135,37 @@ def remove_repeated_strings(
         keys = np.unique(_Anchored(chunk, length).hash)
         return keys, keys, None
 
-    def spreads(chunk: Chunk, answers: dict):
+    def wides(chunk: Chunk, answers: dict):
+        wide, count = np.unique(repeated_anchors(chunk, answers).spreads()[1], return_counts=True)
+        return wide, wide | (count > 1).astype(np.uint64), None
+
+    def told_of(wide: np.ndarray, answers: dict) -> np.ndarray:
+        told = answers.get(WIDES)
+        return value_of(wide, (told[0] & ~np.uint64(1), told[1]) if told else None, 0)
+
+    def narrows(chunk: Chunk, answers: dict):
         narrow, wide, *_ = repeated_anchors(chunk, answers).spreads()
-        wide, first, count = np.unique(wide, return_index=True, return_counts=True)
-        order = np.argsort(narrow[first])
-        return narrow[first][order], (wide | (count > 1).astype(np.uint64))[order], narrow[first][order]
+        order = np.lexsort((wide, narrow))
+        narrow, wide = narrow[order], wide[order]
+        start = np.flatnonzero(np.r_[True, narrow[1:] != narrow[:-1]][: len(narrow)])
+        last = np.r_[start[1:], len(narrow)][: len(start)] - 1
+        unique = np.r_[0, np.cumsum(told_of(wide, answers) == 0)]
+        value = wide[start].view(np.int64) & ~3 | SEVERAL * (wide[start] != wide[last]) | UNIQUE * (unique[last + 1] > unique[start])
+        return narrow[start], narrow[start], value
 
     def judged(chunk: Chunk, answers: dict):
-        """Starts known to repeat, and those to compare with the hashes of their strings."""
+        """Starts known to repeat, and those to compare with the hashes of their strings.
+
+        Where the wide part repeats, all strings between are repeated. Where it is unique but others
+        share the narrow part, single strings must be compared; then one chunk for each
+        repeated wide part takes part as well.
+        """
         found = repeated_anchors(chunk, answers)
-        _, wide, low, high = found.spreads()
-        told = answers.get(SPREADS)
-        code = value_of(wide, (told[0] & ~np.uint64(1), told[1]) if told else None, 0)
-        sure, _ = ranges(low[code & REPEATED > 0], high[code & REPEATED > 0])
-        single, _ = ranges(low[code & COMPARE > 0], high[code & COMPARE > 0])
+        narrow, wide, low, high = found.spreads()
+        own, group = told_of(wide, answers), value_of(narrow, answers.get(NARROWS), 0)
+        compare = np.where(own & REPEATED > 0, (own & SPEAKS > 0) & (group & OPEN > 0), group & MIXED > 0)
+        sure, _ = ranges(low[own & REPEATED > 0], high[own & REPEATED > 0])
+        single, _ = ranges(low[compare], high[compare])
         return sure, single, span_hash(found.sums, single, single + length)
 
     def singles(chunk: Chunk, answers: dict):
@@ -165,7 +194,8 @@ def remove_repeated_strings(
 
     with ChunkTable(spark, docs, id_col, text_col) as chunks:
         told = chunks.keep(chunks.ask(anchors, _several, ANCHORS))
-        told = told.unionByName(chunks.keep(chunks.ask(spreads, _settle, SPREADS, told)))
+        told = told.unionByName(chunks.keep(chunks.ask(wides, _repeated, WIDES, told)))
+        told = told.unionByName(chunks.keep(chunks.ask(narrows, _mixed, NARROWS, told)))
         told = told.unionByName(chunks.ask(singles, _several, SINGLES, told))
         path = scratch_dir(spark, "substrings")
         chunks.each(cut, f"{id_col} long, " + ", ".join(f"{k} {OUTPUTS[k]}" for k in outputs), told).write.parquet(path)

@@ -73,10 +73,9 @@ def test_repeated_passages(spark, docs, texts, empty):
     assert passages.remove_repeats(spark, empty).count() == 0
 
 
-def test_repeated_strings(spark, docs, texts, empty):
+def check_repeated_strings(got, texts):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(b[k : k + 200] for b in raw.values() for k in range(len(b) - 199))
-    got = by_id(substrings.remove_repeated_strings(spark, docs))
     for i, b in raw.items():
         gone = bytearray(len(b))
         for k in range(len(b) - 199):
@@ -84,9 +83,24 @@ def test_repeated_strings(spark, docs, texts, empty):
                 gone[k : k + 200] = b"\1" * 200
         kept = bytes(x for x, g in zip(b, gone) if not g)
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(b), sum(gone), (b"\0" + gone).count(b"\0\1"), kept)
+
+
+def test_repeated_strings(spark, docs, texts, empty):
+    check_repeated_strings(by_id(substrings.remove_repeated_strings(spark, docs)), texts)
     assert substrings.remove_repeated_strings(spark, empty).count() == 0
 
 
+def test_a_string_that_most_documents_share(spark):
+    """Strings just below, at and above the length, in surroundings that are all different or partly repeat, every document in a chunk of its own."""
+    rng = random.Random(8)
+    passage = " ".join(words(rng, 60))[:230]
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    sides = [noise(40) for _ in range(3)]
+    texts = {i: noise(rng.randrange(300)) + rng.choice(sides)[-rng.randrange(1, 40) :] + passage[: rng.choice([150, 185, 199, 230])] + rng.choice([noise(40), *sides]) + noise(100) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(60, "doc_id")
+    check_repeated_strings(by_id(substrings.remove_repeated_strings(spark, docs)), texts)
+
+
 def test_near_duplicates(spark, docs, texts, empty):
     sets = {}
     for i, t in texts.items():
