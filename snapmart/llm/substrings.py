@@ -91,7 +91,7 @@ class _Anchored:
         new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (self.doc[1:] != self.doc[:-1])]) if len(start) else np.empty(0, np.int64)
         last = np.r_[new[1:], len(start)] - 1 if len(start) else new
         self.at, self.low, self.high, self.doc = anchor[new], start[new], start[last], self.doc[new]
-        self.hash = grams[self.at]
+        self.hash = mix(grams[self.at])  # anchors have the least hashes; mixed again, they spread over all partitions
         self.length, self.offsets = length, chunk.offsets
 
     def pick(self, which: np.ndarray) -> None:
