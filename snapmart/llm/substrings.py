@@ -86,11 +86,14 @@ class _Anchored:
             step = min(done, width - done)
             least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
             done += step
-        start, self.doc = ranges(chunk.offsets[:-1], chunk.offsets[1:] - length + 1)
-        anchor = (least[start] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (self.doc[1:] != self.doc[:-1])]) if len(start) else np.empty(0, np.int64)
-        last = np.r_[new[1:], len(start)] - 1 if len(start) else new
-        self.at, self.low, self.high, self.doc = anchor[new], start[new], start[last], self.doc[new]
+        # Cut where the anchor changes and where a document's starts begin or end; each piece within a document has one anchor.
+        long = np.flatnonzero(np.diff(chunk.offsets) >= length)
+        begin, end = chunk.offsets[long], chunk.offsets[long + 1] - length + 1
+        cuts = np.unique(np.concatenate([begin, end, np.flatnonzero(least[1:] != least[:-1]) + 1]))
+        of = np.searchsorted(begin, cuts, "right") - 1
+        inside = np.flatnonzero((of >= 0) & (cuts < np.r_[end, 0][of]))
+        self.low, self.high, self.doc = cuts[inside], cuts[inside + 1] - 1, long[of[inside]]
+        self.at = (least[self.low] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         self.hash = mix(grams[self.at])  # anchors have the least hashes; mixed again, they spread over all partitions
         self.length, self.offsets = length, chunk.offsets
 
