@@ -19,7 +19,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,15 +142,15 @@ def list_files(spark: SparkSession, lake_root: str, folders: Iterable[str]) -> D
     """The files of some folders: file_path below the root, modified_at and size_bytes, whatever their names and sizes."""
     root = full_uri(spark, lake_root)
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = open_root(root)
-        for folder in (f for pdf in batches for f in pdf["folder"]):
+        for folder in (f for batch in batches for f in batch.column(0).to_pylist()):
             files = [i for i in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}")) if i.type == pafs.FileType.File]
-            found = pd.DataFrame([(f"{folder}/{i.base_name}", i.mtime, i.size) for i in files], columns=["file_path", "modified_at", "size_bytes"])
-            yield found.astype({"modified_at": "datetime64[us, UTC]", "size_bytes": "int64"})
+            columns = [pa.array([f"{folder}/{i.base_name}" for i in files], pa.string()), pa.array([i.mtime for i in files], pa.timestamp("us", "UTC")), pa.array([i.size for i in files], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["file_path", "modified_at", "size_bytes"])
 
     rows = spark.createDataFrame([(f,) for f in folders], "folder string")
-    return rows.mapInPandas(listed, "file_path string, modified_at timestamp, size_bytes bigint")
+    return rows.mapInArrow(listed, "file_path string, modified_at timestamp, size_bytes bigint")
 
 
 def read_files(spark: SparkSession, lake_root: str, files: DataFrame) -> DataFrame:

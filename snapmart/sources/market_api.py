@@ -15,7 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,10 @@ from snapmart.schemas import API_PAGES_DDL
 
 TIMEOUT_SECONDS = 30
 RETRIES = 2
+ATTEMPT_TYPES = {
+    "fetch_id": pa.int64(), "run_at": pa.timestamp("us", "UTC"), "requested_at": pa.timestamp("us", "UTC"), "vs_currency": pa.string(),
+    "page": pa.int32(), "per_page": pa.int32(), "attempt": pa.int32(), "status_code": pa.int32(), "elapsed_ms": pa.int32(), "body": pa.string(),
+}
 
 
 class Answer(NamedTuple):
@@ -78,7 +82,7 @@ def requested(request: dict, transport: Transport, retries: int, retry_delay: fl
         if sent <= retries and retry_delay:
             time.sleep(retry_delay)
     at = request.get("requested_at")
-    return request["run_at"], started if pd.isna(at) else at, request["vs_currency"], request["page"], request["per_page"], sent, last.status_code, int((time.monotonic() - clock) * 1000), last.body
+    return request["run_at"], at or started, request["vs_currency"], request["page"], request["per_page"], sent, last.status_code, int((time.monotonic() - clock) * 1000), last.body
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, retries: int = RETRIES, retry_delay: float = 120) -> DataFrame:
@@ -89,12 +93,11 @@ def fetch_pages(requests: DataFrame, transport: Transport, retries: int = RETRIE
     requested by one task. Write the result before using it twice, or pages are requested again.
     """
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = [requested(request, transport, retries, retry_delay) for request in pdf.to_dict("records")]
-            out = pd.DataFrame(rows, columns=["run_at", "requested_at", "vs_currency", "page", "per_page", "attempt", "status_code", "elapsed_ms", "body"])
-            out.insert(0, "fetch_id", 0)
-            yield out.astype({"status_code": "Int32"})
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(0, *requested(request, transport, retries, retry_delay)) for request in batch.to_pylist()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), ATTEMPT_TYPES.values())], list(ATTEMPT_TYPES))
 
     one_each = requests.repartition(F.col("run_at"), F.col("page"))
-    return one_each.mapInPandas(fetch, API_PAGES_DDL).withColumn("fetch_id", F.monotonically_increasing_id())
+    return one_each.mapInArrow(fetch, API_PAGES_DDL).withColumn("fetch_id", F.monotonically_increasing_id())
