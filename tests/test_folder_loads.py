@@ -137,3 +137,16 @@ def test_live_requests(monkeypatch):
     found = [get({"vs_currency": "usd", "per_page": 250, "page": n}, 1) for n in (1, 2, 3)]
     assert found == [(200, "[]"), (429, "{}"), (None, None)]
     assert asked[0] == ("https://prices.example/api/coins/markets?vs_currency=usd&order=market_cap_desc&per_page=250&page=1&sparkline=false", 30)
+
+
+def test_a_folder_stream_keeps_no_file_names_on_the_driver(spark, lake_root, warehouse):
+    root, files = lake_root
+    streams.load_lake_folder(spark, root, warehouse, files_per_trigger=2)
+    kept = [p.read_text() for p in Path(warehouse.checkpoint_path, "load_lake_folder").rglob("*") if p.is_file() and not p.name.startswith(".")]
+    assert kept and not any(path.rpartition("/")[2] in text for path in files for text in kept)
+    late = Path(root) / HOUR.format(1, 5) / "late.json"
+    late.write_text(envelope("2026-03-01T05:30:00Z", "a"), encoding="utf-8")
+    got = {r.file_path.rpartition("/")[2]: r.status for r in streams.load_lake_folder(spark, root, warehouse, files_per_trigger=2).collect()}
+    assert got == {".c.json": "loaded", "_b 100%+ü.json": "loaded", "a.json": "loaded", "empty.json": "invalid_json", "late.json": "loaded"}
+    batches = spark.read.parquet(f"{warehouse.root}/reports/streamed_files").groupBy("batch_id").agg(F.collect_list("file_path").alias("files")).collect()
+    assert max(len(b.files) for b in batches) <= 2 and sum(len(b.files) for b in batches) == 5
