@@ -70,14 +70,15 @@ class LakeWriter(DataSourceArrowWriter):
         """Write a task's files, by number, to a hidden folder of its own, so that an attempt that fails is in nobody's way.
 
         Folders above it are not made here: a task that still runs after the write was given up fails, and leaves nothing.
+        Texts go to their files as they are in the batch, UTF-8; as Python strings they could take five times its memory.
         """
         fs, base = open_root(self.root)
         folder, paths = f"{self.hidden}/{uuid.uuid4().hex}", []
         fs.create_dir(f"{base}/{folder}", recursive=False)
         for batch in iterator:
-            for path, text in zip(batch.column("file_path").to_pylist(), batch.column("content").to_pylist()):
+            for path, text in zip(batch.column("file_path").to_pylist(), batch.column("content")):
                 with fs.open_output_stream(f"{base}/{folder}/{len(paths)}", compression=None) as out:
-                    out.write(text.encode("utf-8"))
+                    out.write(text.as_buffer())
                 paths.append(path)
         return _Written(folder, paths)
 

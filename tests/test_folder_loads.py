@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import io
 import json
+import tracemalloc
 import urllib.error
 import urllib.request
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +152,16 @@ def test_a_folder_stream_keeps_no_file_names_on_the_driver(spark, lake_root, war
     assert got == {".c.json": "loaded", "_b 100%+ü.json": "loaded", "a.json": "loaded", "empty.json": "invalid_json", "late.json": "loaded"}
     batches = spark.read.parquet(f"{warehouse.root}/reports/streamed_files").groupBy("batch_id").agg(F.collect_list("file_path").alias("files")).collect()
     assert max(len(b.files) for b in batches) <= 2 and sum(len(b.files) for b in batches) == 5
+
+
+def test_texts_are_written_without_copies_in_memory(tmp_path):
+    texts = [f"{i} é€😀 " * 50_000 for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"file_path": [f"{HOUR.format(1, 1)}/{i}.json" for i in range(40)], "content": texts})
+    writer = lake_files.LakeWriter(f"file:{tmp_path}/lake")
+    tracemalloc.start()
+    written = writer.write(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    writer.commit([written])
+    assert [(tmp_path / "lake" / HOUR.format(1, 1) / f"{i}.json").read_text(encoding="utf-8") for i in range(40)] == texts
+    assert peak < batch.nbytes / 40
