@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.time import MICROS_PER_HOUR, utc_date
 
-BLOCK = 256  # assets whose returns meet those of as many others in one task
+BLOCK = 256  # assets whose returns are compared at once with those of as many others
+DEALT = 8  # groups that assets are dealt into; each asset goes to as many tasks, however many assets there are
+GROUP_ASSETS, GROUP_RETURNS = 1 << 11, 1 << 23  # what a group holds on average at most; beyond that there are more groups
 
 
 def market_overview(raw: DataFrame) -> DataFrame:
@@ -114,20 +116,25 @@ def correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.round(np.clip(out, -1, 1), 9) + 0.0, n.astype(int)
 
 
+def group_pairs(rows: DataFrame) -> DataFrame:
+    """Each asset's hours ``h`` and returns once for every two groups (i, j) that meet and one of which, ``own``, it is in."""
+    assets, hours = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("h")), F.lit(0))).first()
+    groups = max(DEALT, -(-assets // GROUP_ASSETS), -(-hours // GROUP_RETURNS))
+    own = F.pmod(F.xxhash64("coin_id"), F.lit(groups)).cast("int")
+    placed = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return placed.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+
+
 def asset_peers(returns: DataFrame, peers: int = 5, min_hours: int = 24) -> DataFrame:
     """For every asset, those whose hourly returns correlate most with its own over their common hours.
 
-    Every pair of assets counts. Assets are dealt into blocks and each two blocks meet in one
+    Every pair of assets counts. Assets are dealt into groups and each two groups meet in one
     task, which passes on only the best of each asset, so no pair is ever a row.
     """
     hour = (F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)).cast("int")
     by_asset = returns.where("r IS NOT NULL").groupBy("coin_id").agg(F.array_sort(F.collect_list(F.struct(hour.alias("h"), "r"))).alias("s"))
     rows = by_asset.select("coin_id", F.col("s.h").alias("h"), F.col("s.r").alias("r")).checkpoint()
-    blocks = -(-rows.count() // BLOCK) or 1
-    own = F.pmod(F.xxhash64("coin_id"), F.lit(blocks)).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    placed = rows.withColumn("own", own).withColumn("other", other)
-    pairs = placed.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    pairs = group_pairs(rows)
 
     def matrix(pdf: pd.DataFrame, first: int, last: int) -> np.ndarray:
         out = np.full((len(pdf), last - first + 1), np.nan)
@@ -139,12 +146,17 @@ def asset_peers(returns: DataFrame, peers: int = 5, min_hours: int = 24) -> Data
         pdf = pdf.sort_values("coin_id", ignore_index=True)
         first, last = min(h[0] for h in pdf["h"]), max(h[-1] for h in pdf["h"])
         left, right = (pdf[pdf["own"] == pdf[side].iloc[0]].reset_index(drop=True) for side in ("i", "j"))
-        found, hours = correlations(matrix(left, first, last), matrix(right, first, last))
-        found[hours < min_hours] = np.nan
         same = pdf["i"].iloc[0] == pdf["j"].iloc[0]
+        x = matrix(left, first, last)
+        y = x if same else matrix(right, first, last)
+        found, hours = np.zeros((len(x), len(y))), np.zeros((len(x), len(y)), int)
+        for a in range(0, len(x), BLOCK):
+            for b in range(a if same else 0, len(y), BLOCK):
+                found[a : a + BLOCK, b : b + BLOCK], hours[a : a + BLOCK, b : b + BLOCK] = correlations(x[a : a + BLOCK], y[b : b + BLOCK])
         if same:
-            found = np.triu(found, 1) + np.triu(found, 1).T
+            found, hours = (np.triu(m, 1) + np.triu(m, 1).T for m in (found, hours))
             np.fill_diagonal(found, np.nan)
+        found[hours < min_hours] = np.nan
         out = []
         for mine, theirs, c, n in [(left, right, found, hours)] + ([] if same else [(right, left, found.T, hours.T)]):
             for i, row in enumerate(c):

@@ -72,6 +72,14 @@ def test_peers_in_several_blocks_equal_those_in_one(spark, small_dir, monkeypatc
     assert one and rows_of(plans.asset_peers(spark, small_dir)) == one
 
 
+def test_more_assets_do_not_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(markets, "BLOCK", 2)
+    sent = lambda n: markets.group_pairs(spark.range(n).selectExpr("string(id) AS coin_id", "array(1, 2) AS h", "array(0.5D, 0.1D) AS r")).groupBy("coin_id").count().collect()
+    assert {r["count"] for r in sent(10)} == {r["count"] for r in sent(1000)} == {markets.DEALT}
+    monkeypatch.setattr(markets, "GROUP_ASSETS", 50)  # a task's memory has its limit
+    assert {r["count"] for r in sent(1000)} == {20}
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_alerts_match_reference_sql(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
