@@ -350,6 +350,13 @@ def newest_folder(scanned: DataFrame) -> tuple:
     return row.f.ingestion_date, row.f.ingestion_hour
 
 
+def envelope_instants(scanned_with_content: DataFrame) -> DataFrame:
+    """The instant of each file's envelope time, NULL without one; no record is looked at."""
+    stamp = F.variant_get(V.one_document(F.col("content")), "$.metadata.ingested_at_utc", "variant")
+    stamped = scanned_with_content.select("file_path", stamp.alias("ingested_at_utc"))
+    return stamped.select("file_path", snapshot_instant(F.col("ingested_at_utc")).alias("snapshot_at"))
+
+
 def stamp_time(parsed: DataFrame) -> Column:
     """A file's run time: the first compact stamp in its name, else its envelope time to the second."""
     envelope_time = snapshot_instant(F.col("ingested_at_utc"))

@@ -55,6 +55,10 @@ def load_files(
     quarantine table; otherwise any rejection fails the run before anything is written.
     """
     judged = W.judged_files(lake.parsed_files(scanned)).checkpoint()
+    return _load_judged(spark, wh, judged, loaded_at, quarantine_rejected), judged
+
+
+def _load_judged(spark: SparkSession, wh: W.Warehouse, judged: DataFrame, loaded_at: dt.datetime, quarantine_rejected: bool) -> W.UpsertResult:
     run = int(loaded_at.timestamp() * 1_000_000)
     if quarantine_rejected:
         W.quarantine(judged, wh, "load", run)
@@ -62,7 +66,7 @@ def load_files(
         W.require_accepted(judged, "load")
     accepted = W.accepted_files(judged)
     W.report_input(accepted, wh, run)
-    return W.upsert(spark, wh, lake.flatten_records(accepted), loaded_at), judged
+    return W.upsert(spark, wh, lake.flatten_records(accepted), loaded_at)
 
 
 def raw_upsert(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None, warehouse: str | W.Warehouse | None = None) -> DataFrame:
@@ -228,17 +232,19 @@ def end_to_end_refresh(
 
 
 def late_files(scanned: DataFrame, history: DataFrame) -> DataFrame:
-    """Snapshot files whose envelope time is before the history's newest snapshot and in no stored row.
+    """Snapshot files, valid or not, whose envelope time is before the history's newest snapshot and in no stored row.
 
+    The times are stored before any is compared: Spark would move a condition on them to the
+    scan, and parse each text there several times, in as few tasks as the listing has splits.
     The history's distinct snapshot times are joined by shuffle (they grow with
     the history), not collected.
     """
-    envelope = lake.envelope_times(lake.ok_files(lake.parsed_files(scanned))).where("parse_ok")
     newest = history.agg(F.max("snapshot_at")).scalar()
     if newest is None:
-        return envelope.where(F.lit(False)).select("file_path")
+        return scanned.where(F.lit(False)).select("file_path")
+    times = lake.envelope_instants(scanned).checkpoint()
     stored_times = history.select("snapshot_at").distinct()
-    candidates = envelope.where(F.col("snapshot_at") < F.lit(newest))
+    candidates = times.where(F.col("snapshot_at") < F.lit(newest))
     return candidates.join(stored_times, "snapshot_at", "left_anti").select("file_path")
 
 
@@ -251,7 +257,8 @@ def backfill_late_files(spark: SparkSession, tables_dir: str, loaded_at: dt.date
     scanned = _scan(spark, tables_dir)
     late = late_files(scanned, W.read_raw(spark, wh)).checkpoint()
     chosen = scanned.join(late, "file_path", "left_semi")
-    _, judged = load_files(spark, wh, chosen, W.load_clock(loaded_at), quarantine_rejected=True)
+    judged = W.judged_files(lake.parsed_files(chosen)).checkpoint().where(F.col("status") == lake.STATUS_OK)
+    _load_judged(spark, wh, judged, W.load_clock(loaded_at), quarantine_rejected=True)
     dates = W.touched_dates(W.accepted_files(judged))
     W.refresh_mart_dates(spark, wh, dates)
     return W.read_mart(spark, wh, dates)

@@ -157,6 +157,11 @@ def test_backfill_loads_only_late_files(spark, odd_dir):
     assert rows_of(got) == rows_of(want)
 
 
+def test_late_files_are_chosen_without_parsing_a_text_twice(spark, odd_dir):
+    late = load.late_files(load._scan(spark, odd_dir), read_market_history(spark, odd_dir))
+    assert late.count() and "parse_json" not in late._jdf.queryExecution().toString()
+
+
 def test_reload_range_only_touches_its_files(spark, odd_dir):
     first = dt.date(2026, 3, 28)
     raw = load.reload_date_range(spark, odd_dir, first, first, loaded_at=CLOCK).collect()
