@@ -102,7 +102,7 @@ def cascade(docs: DataFrame, rules: list[Rule] = RULES, text_col: str = "text",
     counts = sample.groupBy(*[c.alias(f"r{i}") for i, c in enumerate(fails)]).count().collect() if rules else []
     took = lambda column: min(_seconds(sample.agg(F.count_if(column)).collect) for _ in range(2))
     base = took(F.col("text").isNull())
-    cost = [max(took(c) - base, base / 100) for c in fails]
+    cost = [max(took(c) - base, base / 4) for c in fails]  # smaller differences between two runs are chance
     order, left = [], set(range(len(rules)))
     while left:
         rejects = {i: sum(r["count"] for r in counts if r[i] and not any(r[j] for j in order)) for i in left}
