@@ -368,7 +368,8 @@ def test_scores_prefer_texts_like_the_target(spark, empty):
 def test_losses_equal_those_of_written_out_counts(spark):
     rng = random.Random(17)
     texts = {i: made_up_language(rng, ["ka", "lo", "é"], rng.randrange(1, 12)) for i in range(12)} | {12: "kakakakakaka"}
-    target = {1, 4, 6, 12}
+    texts |= {13: "ka\0\0\0ka\0ka", 14: "\0\0\0\0\0\0\0"}  # made up for the test: zero bytes like those that pad the last n-grams
+    target = {1, 4, 6, 12, 13, 14}
     grams = lambda t, n: Counter(t[i : i + n] for i in range(len(t) - n + 1))
     raw = {i: t.encode() for i, t in texts.items()}
 
@@ -390,6 +391,19 @@ def test_losses_equal_those_of_written_out_counts(spark):
             assert got[i][2:4] == pytest.approx(want, rel=1e-5), i
 
 
+def test_scoring_many_short_target_documents_takes_little_longer(spark):
+    rng = random.Random(19)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 6))) for i in range(30_000)], "doc_id long, text string").coalesce(1).localCheckpoint()
+
+    def seconds(target):
+        start = time.perf_counter()
+        scoring.cross_entropy_difference(spark, docs, target.select("doc_id")).count()
+        return time.perf_counter() - start
+
+    none = seconds(docs.limit(0))
+    assert seconds(docs) < 3 * none
+
+
 def test_being_in_the_target_set_is_no_advantage(spark):
     rng = random.Random(18)
     rows = [(i, " ".join(words(rng, 60))) for i in range(400)]
