op8_minhash: compare near copies where their texts meet, and shuffle bands once

Symptom: near-duplicate search shuffled 1.6 times its input, and this grew with the 1.2th power of the documents.
Evidence: the shingle sets of candidates were shuffled five times, once for each side of two joins and once by group; the bands of all documents twice, to count them and to join the counts. Of 813 MB over 0.51 GB of documents that was 771.
Fix: texts, which are smaller than their shingle sets, go to their group's centre once and are compared there, in blocks of about 1024. Bands are counted by a window over one shuffle. Groups of several blocks still get the second comparison between groups. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 439 -> 362 s, shuffle 0.79 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 71 -> 67 MB; at 6 GB of input CPU 1763 -> 1461 s, shuffle 8.80 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 18.36 -> 14.81 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 629 -> 268 MB; with hot keys, at 0.6 GB of input CPU 411 -> 409 s, shuffle 0.49 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 75 -> 68 MB.

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.graph import components, stored
@@ -71,55 +70,85 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _common(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """How many shingles each left set has in common with each right one."""
-    sizes = [np.diff(np.concatenate([[0], np.cumsum([len(x) for x in t["shingles"]])])) for t in (left, right)]
-    hashes = [np.concatenate([x.values.to_numpy() for x in t["shingles"]]) for t in (left, right)]
-    shared = np.intersect1d(*map(np.unique, hashes), assume_unique=True)
-    found = []
-    for values, size in zip(hashes, sizes):
-        row, at = np.repeat(np.arange(len(size)), size), np.searchsorted(shared, values)
-        here = np.r_[shared, 0][at] == values if len(shared) else np.zeros(len(values), bool)
-        order = np.argsort(at[here], kind="stable")
-        found.append((row[here][order], at[here][order]))
-    out = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
-    for start in range(0, len(shared), COLUMNS):
-        dense = []
-        for (row, at), size in zip(found, sizes):
-            a, b = np.searchsorted(at, [start, start + COLUMNS])
-            x = np.zeros((len(size), min(COLUMNS, len(shared) - start)), np.float32)
-            x[row[a:b], at[a:b] - start] = 1
-            dense.append(x)
-        out += dense[0] @ dense[1].T
-    return out
-
-
-def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+class _Sets:
+    """The shingle sets of a few texts, to be compared with each other."""
+
+    def __init__(self, texts: pa.ChunkedArray, width: int) -> None:
+        parts = [shingle_sets(data, offsets, width) for _, _, data, offsets in text_slices(texts.combine_chunks(), 1 << 20)]
+        self.sizes = np.concatenate([np.diff(ends) for _, ends in parts])
+        self.row = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        _, self.shingle, self.rows = np.unique(np.concatenate([sets for sets, _ in parts]), return_inverse=True, return_counts=True)
+
+    def similar(self, left: np.ndarray, percent: int) -> np.ndarray:
+        """Whether each of the left sets is similar to each set by at least percent."""
+        of_left = np.zeros(len(self.sizes), bool)
+        of_left[left] = True
+        shared = np.zeros(len(self.rows), bool)
+        shared[self.shingle[of_left[self.row]]] = True
+        shared &= self.rows > 1
+        here = shared[self.shingle]
+        row, column = self.row[here], (np.cumsum(shared) - 1)[self.shingle[here]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(left), len(self.sizes)), np.float32)
+        for start in range(0, np.count_nonzero(shared), COLUMNS):
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            dense = np.zeros((len(self.sizes), column[b - 1] - start + 1), np.float32)
+            dense[row[a:b], column[a:b] - start] = 1
+            common += dense[left] @ dense.T
+        return 100 * common >= percent * (self.sizes[left][:, None] + self.sizes - common)
+
+
+def _one_link_a_group(left: np.ndarray, similar: np.ndarray, ids: np.ndarray, group: np.ndarray) -> pa.Table:
+    """Of the links of a document to another group, one is enough."""
+    x, y = np.nonzero(similar & (group[left][:, None] != group))
+    _, one = np.unique(np.stack([x, group[y]], 1), axis=0, return_index=True)
+    return pa.table({"a": ids[left[x[one]]], "b": ids[y[one]]})
+
+
+def _links_to_centres(members: DataFrame, large: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents of one centre: to the centre itself, and of those unlike it to any other.
+
+    The documents of a large centre are compared in several blocks, each with the centre.
+    """
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int")))
+    placed = members.join(large, "centre", "left").select("doc_id", "centre", F.explode(own).alias("block"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, centre = rows["doc_id"].to_numpy(), rows["centre"][0].as_py()
+        sets, first = _Sets(rows["text"], width), np.flatnonzero(ids == centre)
+        near = sets.similar(first, percent).any(0)
+        near[first] = True
+        group, rest = np.where(near, centre, ids), np.flatnonzero(~near)
+        links = pa.table({"a": ids[near], "b": group[near]})
+        if len(rest) and len(ids) > 2:
+            links = pa.concat_tables([links, _one_link_a_group(rest, sets.similar(rest, percent), ids, group)])
+        return links.append_column("centre", pa.array(np.full(len(links), centre)))
+
+    return texts.join(placed, "doc_id").groupBy("centre", "block").applyInArrow(compare, "a long, b long, centre long")
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents of one centre that are still in different groups.
 
-    All but a centre's largest group meet all its documents, in blocks of bounded size;
-    of the links of a document to another group, one is enough.
+    All but a centre's largest group meet all its documents, in blocks of bounded size.
     """
     placed = stored(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
     sizes = placed.groupBy("centre", "component").agg(F.count("*").alias("size")).groupBy("centre").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     sizes = sizes.where("all > main.size").select("centre", F.col("main.component").alias("main"), blocks(F.col("all") - F.col("main.size")).alias("few"), blocks(F.col("all")).alias("many"))
-    apart = placed.join(stored(sizes, "sizes"), "centre").join(sets, "doc_id")
+    apart = placed.join(stored(sizes, "sizes"), "centre").join(texts, "doc_id")
     own, every = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["centre", "doc_id", "component", "shingles"]
+    columns = ["centre", "doc_id", "component", "text"]
     left = apart.where("component != main").select(*columns, F.lit(True).alias("left"), own("few").alias("i"), "many").select("*", every("many").alias("j")).drop("many")
     right = apart.select(*columns, F.lit(False).alias("left"), own("many").alias("j"), "few").select("*", every("few").alias("i")).drop("few")
 
     def compare(rows: pa.Table) -> pa.Table:
-        left, right = rows.filter(rows["left"]), rows.filter(pc.invert(rows["left"]))
-        if not left.num_rows or not right.num_rows:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        n, m = (np.array([len(x) for x in t["shingles"]]) for t in (left, right))
-        common = _common(left, right)
-        group = right["component"].to_numpy()
-        x, y = np.nonzero((100 * common >= percent * (n[:, None] + m[None, :] - common)) & (left["component"].to_numpy()[:, None] != group[None, :]))
-        _, one = np.unique(np.stack([x, group[y]], 1), axis=0, return_index=True)
-        return pa.table({"a": left["doc_id"].to_numpy()[x[one]], "b": right["doc_id"].to_numpy()[y[one]]})
+        left = np.flatnonzero(rows["left"].to_numpy())
+        similar = _Sets(rows["text"], width).similar(left, percent)
+        similar[:, left] = False
+        return _one_link_a_group(left, similar, rows["doc_id"].to_numpy(), rows["component"].to_numpy())
 
     return left.unionByName(right).groupBy("centre", "i", "j").applyInArrow(compare, "a long, b long")
 
@@ -150,28 +179,24 @@ def near_duplicates(
                 [ids, pa.array(n), *(pa.array(x.view(np.int64)) for x in prints), _lists(bands.ravel(), np.r_[0, np.cumsum(n > 0)] * BANDS)], ["doc_id", "n", "print1", "print2", "bands"]
             )
 
-    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets, ends in _each_set(batches, width):
-            yield pa.RecordBatch.from_arrays([ids, _lists(sets, ends)], ["doc_id", "shingles"])
-
     signed = stored(source.mapInArrow(sign, "doc_id long, n long, print1 long, print2 long, bands array<long>"), "signatures")
     alike = ["n", "print1", "print2"]
     classes = stored(signed.where("n > 0").groupBy(*alike).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "classes")
     copies = stored(signed.select("doc_id", *alike).join(classes, alike).where("doc_id != first").select("doc_id", "first"), "copies")
-    distinct = signed.join(copies, "doc_id", "left_anti").select("doc_id", "n", F.explode("bands").alias("band"))
+    distinct = signed.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("bands").alias("band"))
 
-    sizes = stored(distinct.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "bands")
-    shared = stored(distinct.join(sizes, "band"), "shared")
+    # Every document has as many bands, so even one that all share holds no more than a 22nd of the rows.
+    shared = stored(distinct.withColumn("size", F.count("*").over(Window.partitionBy("band"))).where("size > 1"), "shared")
     weight = stored(shared.groupBy("doc_id").agg(F.sum("size").alias("weight")), "weights")
     # The document that shares most is the likeliest origin of a band's copies.
-    centre = stored(shared.join(weight, "doc_id").groupBy("band").agg(F.max(F.struct("weight", -F.col("doc_id"), "n")).alias("c")).select("band", (-F.col("c.col2")).alias("centre"), F.col("c.n").alias("m")), "centres")
-    members = stored(shared.join(centre, "band").select("doc_id", "n", "centre", "m").distinct(), "members")
-    sets = stored(source.join(weight.select("doc_id"), "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, shingles array<long>"), "sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = F.size(F.array_intersect("of_doc_id", "of_centre"))
-    pairs = members.where(f"doc_id != centre AND 100 * least(n, m) >= {percent} * greatest(n, m)").join(side("doc_id"), "doc_id").join(side("centre"), "centre")
-    links = stored(pairs.where(100 * both >= percent * (F.col("n") + F.col("m") - both)).select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), "links")
-    more = stored(_links_between_groups(members.select("doc_id", "centre"), stored(components(links), "groups"), sets, percent), "links")
+    centre = stored(shared.join(weight, "doc_id").groupBy("band").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("c")).select("band", (-F.col("c.col2")).alias("centre")), "centres")
+    members = stored(shared.join(centre, "band").select("doc_id", "centre").distinct(), "members")
+    large = stored(members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1"), "large")
+    texts = stored(source.join(weight.select("doc_id"), "doc_id", "left_semi"), "texts")
+    found = stored(_links_to_centres(members, large, texts, width, percent), "links")
+    links, of_large = found.select("a", "b"), large.select("centre")
+    groups = stored(components(found.join(of_large, "centre", "left_semi").select("a", "b")), "groups")
+    more = stored(_links_between_groups(members.join(of_large, "centre", "left_semi"), groups, texts, width, percent), "links")
 
     every = links.union(more).union(copies.select("doc_id", "first"))
     found = stored(components(every), "groups").withColumnRenamed("node", "doc_id")

@@ -122,6 +122,28 @@ def test_near_duplicates(spark, docs, texts, empty):
     assert neardup.near_duplicates(spark, empty).count() == 0
 
 
+def test_near_duplicates_of_a_large_group_unlike_its_centre(spark, monkeypatch):
+    """Made-up texts that each resemble only the next few, compared in one block and in many."""
+    rng = random.Random(12)
+    base, other = words(rng, 300), words(rng, 300)
+    chain = {i: " ".join(other[: 9 * i] + base[9 * i :]) for i in range(30)}
+    docs = spark.createDataFrame([*chain.items(), (30, chain[4]), (31, None), (32, "")], "doc_id long, text string")
+    for block in (1024, 3):
+        monkeypatch.setattr(neardup, "BLOCK", block)
+        assert {r.doc_id: r.component_id for r in neardup.near_duplicates(spark, docs).collect()} == dict.fromkeys(range(31), 0) | {31: 31, 32: 32}
+
+
+def test_bands_of_near_duplicates_are_shuffled_once(spark, docs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(neardup, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or graph.stored(df, purpose))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        neardup.near_duplicates(spark, docs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(p.count("Exchange hashpartitioning(band") for p in plans if "explode(bands" in p) == 1
+
+
 def test_components_of_a_long_path(spark):
     order = list(range(60))
     random.Random(1).shuffle(order)
