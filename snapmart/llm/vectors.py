op10_embedding_dedup: send vectors to strips of cells instead of to every cell

Symptom: the shuffle of the vector search grew with the 1.2th power of the table.
Evidence: every vector was sent, whole, to each cell where it looks for neighbours. That were 10 cells in a table of 10,256 vectors and 27 in one of 51,282, and made 174 of the 217 MB shuffled. The vectors were also read and grouped three times.
Fix: neighbouring cells are put together into strips that fill a task, and a vector goes once to each strip where it looks. The strip's task compares it with the same cells as before, in blocks of the same size. Rows are grouped by id once and kept. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 299 -> 249 s, shuffle 0.78 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 34 MB; at 6 GB of input CPU 1502 -> 651 s, shuffle 19.33 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.00 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 252 -> 109 MB; with hot keys, at 0.6 GB of input CPU 268 -> 257 s, shuffle 0.48 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 35 MB.

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from snapmart.llm.graph import components, stored
 
-BLOCK = 2048
+BLOCK = 2048  # vectors compared with as many others at once
+NUMBERS = 1 << 20  # components in the vectors that a task takes from each side; BLOCK vectors in any case
 ROWS = 1024  # vectors that look for cells at once
 
 
@@ -112,12 +113,14 @@ def near_duplicate_vectors(
     their vectors the greatest counts. Other columns are ignored.
     """
     rows = vectors.groupBy(F.col(id_col).cast("long").alias("vec_id")).agg(F.max(F.struct(F.col(label_col).alias("label"), F.col(vector_col).cast("array<float>").alias("v"))).alias("r")).select("vec_id", "r.*")
+    rows = stored(rows, "rows")
     sound = F.expr("label IS NOT NULL AND v IS NOT NULL AND exists(v, x -> x != 0) AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
     valid = rows.where(sound).select("vec_id", "label", F.size("v").alias("size"), "v")
     classes = stored(valid.groupBy("label", "size", "v").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
-    copies = stored(valid.join(classes.where("copies > 1").select("label", "v", "first", "copies"), ["label", "v"]).select("vec_id", "first", "copies"), "copies")
+    repeated = stored(classes.where("copies > 1").select("label", "v", "first", "copies"), "repeated")
+    copies = stored(valid.join(repeated, ["label", "v"]).select("vec_id", "first", "copies"), "copies")
 
-    total = classes.count()
+    total, largest = classes.groupBy("label", "size").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.max("count")).first()
     words = int(min(codewords, max(2, np.sqrt(total / per_cell))))
     sample = max(4096, 32 * words)
     drawn = classes.where(F.pmod(F.xxhash64("first"), F.lit(1 << 20)) < min(1.0, sample / max(total, 1)) * (1 << 20)).select("first", "size", "v").orderBy("first").toArrow() if total else None
@@ -128,6 +131,8 @@ def near_duplicate_vectors(
         half = max(1, dimensions // 2)
         books = [_codebook(x[:, :half], words), _codebook(x[:, half:], words)] if dimensions > 1 else None
     reach = _measured_reach(x, books, cosine, recall) if books else 0.0
+    held = lambda size: F.greatest(F.lit(BLOCK), F.floor(NUMBERS / size))
+    width = max(1, len(books[0]) * len(books[1]) * max(BLOCK, NUMBERS // dimensions) // (2 * largest)) if books else 1
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The cells where each vector looks, nearest first; its own cell leads."""
@@ -141,10 +146,11 @@ def near_duplicate_vectors(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
     placed = stored(classes.mapInArrow(visits, _ddl(classes) + ", cells array<int>"), "cells")
-    key = ["label", "size", "cell"]
-    base = placed.withColumn("cell", F.col("cells")[0]).drop("cells")
-    queries = placed.withColumn("cell", F.explode("cells")).drop("cells")
-    blocks = lambda df, name: stored(df.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name)), "blocks")
+    # Cells are put together into strips that fill a task: a vector goes once to each strip where it looks, not to every cell.
+    key, strip = ["label", "size", "strip"], lambda cell: F.floor(cell / width).cast("int")
+    base = placed.withColumn("cells", F.slice("cells", 1, 1)).withColumn("strip", strip(F.col("cells")[0]))
+    queries = placed.withColumn("strip", F.explode(F.array_distinct(F.transform("cells", strip)))).withColumn("cells", F.filter("cells", lambda cell: strip(cell) == F.col("strip")))
+    blocks = lambda df, name: stored(df.groupBy(*key).agg(F.ceil(F.count("*") / held(F.col("size"))).cast("int").alias(name)), "blocks")
     sizes = stored(blocks(base, "many").join(blocks(queries, "few"), key), "blocks")
     own, every = lambda n: F.pmod(F.xxhash64("first"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = queries.join(sizes, key).withColumn("i", own("few")).withColumn("j", every("many")).withColumn("query", F.lit(True))
@@ -155,16 +161,29 @@ def near_duplicate_vectors(
         ids = np.concatenate([left["first"].to_numpy(), right["first"].to_numpy()])
         size = rows["size"][0].as_py()
         x, y = (_unit(_matrix(t["v"].combine_chunks(), size)) for t in (left, right))
-        a, b = np.nonzero(x @ y.T >= cosine) if len(x) and len(y) else (np.empty(0, int),) * 2
-        other = ids[a] != ids[len(x) + b]
-        a, b = a[other], b[other]
-        count = np.bincount(a, weights=right["copies"].to_numpy()[b], minlength=len(ids)).astype(np.int64)
         order = np.argsort(ids, kind="stable")
         rank = np.empty(len(ids), int)
         rank[order] = np.arange(len(ids))
-        group = ids[order][_local_groups(rank[a], rank[len(x) + b], len(ids))[rank]]
-        touched = np.unique(np.r_[a, len(x) + b])
-        return pa.table({"a": ids[touched], "b": group[touched], "links": count[touched]})
+        group, count, linked, copies = np.arange(len(ids)), np.zeros(len(ids), np.int64), np.zeros(len(ids), bool), right["copies"].to_numpy()
+        flat = lambda cells: cells.combine_chunks().flatten().to_numpy()
+        looks, own = flat(left["cells"]), flat(right["cells"])
+        at = np.argsort(looks, kind="stable")
+        who, looks = np.repeat(np.arange(len(x)), pc.list_value_length(left["cells"]).to_numpy())[at], looks[at]
+        for cell in np.unique(own):
+            there = np.flatnonzero(own == cell)
+            first, last = np.searchsorted(looks, [cell, cell + 1])
+            step = max(1, BLOCK * BLOCK // len(there))
+            for start in range(first, last, step):
+                some = who[start : min(last, start + step)]
+                a, b = np.nonzero(x[some] @ y[there].T >= cosine)
+                a, b = some[a], len(x) + there[b]
+                other = ids[a] != ids[b]
+                a, b = a[other], b[other]
+                if len(a):
+                    np.add.at(count, a, copies[b - len(x)])
+                    linked[a] = linked[b] = True
+                    group = _local_groups(group[rank[a]], group[rank[b]], len(ids))[group]
+        return pa.table({"a": ids[linked], "b": ids[order][group[rank[linked]]], "links": count[linked]})
 
     found = stored(left.unionByName(right).groupBy(*key, "i", "j").applyInArrow(compare, "a long, b long, links long"), "found")
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))

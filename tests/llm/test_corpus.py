@@ -337,6 +337,27 @@ def test_vector_groups_equal_brute_force_and_grow_less_than_their_square(spark):
     assert share[16] < share[4] / 2
 
 
+def test_vectors_in_many_strips_and_blocks(spark, monkeypatch):
+    """Made-up vectors around a few centres; one centre has most of them."""
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal((6, 16))[np.minimum(rng.integers(0, 20, 900), 5)] + rng.standard_normal((900, 16)) * 0.25
+    frame = spark.createDataFrame([(i, v.tolist(), i % 2) for i, v in enumerate(x)] + [(900, x[3].tolist(), 1)], "vec_id long, embedding array<float>, label int")
+    search = lambda: by_id(vectors.near_duplicate_vectors(spark, frame, per_cell=10))
+    whole = search()
+    assert sum(r.n_links > 10 for r in whole.values()) > 300 and whole[900].component_id == whole[3].component_id
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    monkeypatch.setattr(vectors, "NUMBERS", 0)
+    assert search() == whole
+
+
+def test_vectors_are_read_once(spark, monkeypatch):
+    plans = []
+    plan = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df
+    monkeypatch.setattr(vectors, "stored", lambda df, purpose: graph.stored(plan(df), purpose))
+    plan(vectors.near_duplicate_vectors(spark, spark.createDataFrame([(1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1)], "vec_id long, embedding array<float>, label int")))
+    assert sum(p.count("Scan ExistingRDD") for p in plans) == 1
+
+
 def made_up_language(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(n))
 
