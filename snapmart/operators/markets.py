@@ -6,6 +6,9 @@ or hours, so that an asset polled every few seconds is no bigger than another.
 
 from __future__ import annotations
 
+from itertools import count
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 from snapmart.functions.time import MICROS_PER_HOUR, utc_date
 
 BLOCK = 256  # assets whose returns are compared at once with those of as many others
-DEALT = 8  # groups that assets are dealt into; each asset goes to as many tasks, however many assets there are
-GROUP_ASSETS, GROUP_RETURNS = 1 << 11, 1 << 23  # what a group holds on average at most; beyond that there are more groups
+DEALT = 6  # tasks that each asset goes to, however many assets there are: one more than a prime
+GROUP_ASSETS, GROUP_RETURNS = 1 << 11, 1 << 24  # about what a task holds on average at most; beyond that there are more tasks
 
 
 def market_overview(raw: DataFrame) -> DataFrame:
@@ -117,55 +120,55 @@ def correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def group_pairs(rows: DataFrame) -> DataFrame:
-    """Each asset's hours ``h`` and returns once for every two groups (i, j) that meet and one of which, ``own``, it is in."""
+    """Each asset's row once for every task that it goes to, so that any two assets meet.
+
+    Assets are dealt into a square of fields whose side is a prime. A task, ``slope`` and ``line``, gets
+    the fields of one line: those that climb by ``slope`` from one column to the next, starting again at
+    the bottom, or all of one column ``x``, which is ``upright``. Two fields of different columns are on
+    one climbing line only, so these tasks compare assets of different columns, and upright ones all.
+    """
     assets, hours = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("h")), F.lit(0))).first()
-    groups = max(DEALT, -(-assets // GROUP_ASSETS), -(-hours // GROUP_RETURNS))
-    own = F.pmod(F.xxhash64("coin_id"), F.lit(groups)).cast("int")
-    placed = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return placed.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    tasks = max(DEALT, -(-assets // GROUP_ASSETS), -(-hours // GROUP_RETURNS))
+    side = next(n for n in count(tasks - 1) if all(n % k for k in range(2, isqrt(n) + 1)))
+    field = F.pmod(F.xxhash64("coin_id"), F.lit(side * side)).cast("int")
+    x, y, slope = F.col("x"), F.floor(field / side).cast("int"), F.col("slope")
+    placed = rows.withColumn("x", field % side).withColumn("y", y).withColumn("slope", F.explode(F.sequence(F.lit(0), F.lit(side))))
+    line = F.when(slope == side, x).otherwise(F.pmod(F.col("y") - slope * x, F.lit(side)))
+    return placed.withColumn("line", line).withColumn("upright", slope == side).drop("y")
 
 
 def asset_peers(returns: DataFrame, peers: int = 5, min_hours: int = 24) -> DataFrame:
     """For every asset, those whose hourly returns correlate most with its own over their common hours.
 
-    Every pair of assets counts. Assets are dealt into groups and each two groups meet in one
-    task, which passes on only the best of each asset, so no pair is ever a row.
+    Every pair of assets counts. Any two meet in one task, which passes on only the best of each
+    asset, so no pair is ever a row.
     """
     hour = (F.unix_micros("hour") / F.lit(MICROS_PER_HOUR)).cast("int")
-    by_asset = returns.where("r IS NOT NULL").groupBy("coin_id").agg(F.array_sort(F.collect_list(F.struct(hour.alias("h"), "r"))).alias("s"))
+    by_asset = returns.where("r IS NOT NULL").groupBy("coin_id").agg(F.sort_array(F.collect_list(F.struct(hour.alias("h"), "r"))).alias("s"))
     rows = by_asset.select("coin_id", F.col("s.h").alias("h"), F.col("s.r").alias("r")).checkpoint()
     pairs = group_pairs(rows)
 
-    def matrix(pdf: pd.DataFrame, first: int, last: int) -> np.ndarray:
-        out = np.full((len(pdf), last - first + 1), np.nan)
-        for row, h, r in zip(out, pdf["h"], pdf["r"]):
-            row[np.asarray(h) - first] = r
-        return out
-
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("coin_id", ignore_index=True)
         first, last = min(h[0] for h in pdf["h"]), max(h[-1] for h in pdf["h"])
-        left, right = (pdf[pdf["own"] == pdf[side].iloc[0]].reset_index(drop=True) for side in ("i", "j"))
-        same = pdf["i"].iloc[0] == pdf["j"].iloc[0]
-        x = matrix(left, first, last)
-        y = x if same else matrix(right, first, last)
-        found, hours = np.zeros((len(x), len(y))), np.zeros((len(x), len(y)), int)
+        x = np.full((len(pdf), last - first + 1), np.nan)
+        for row, h, r in zip(x, pdf["h"], pdf["r"]):
+            row[np.asarray(h) - first] = r
+        found, hours = np.zeros((len(x), len(x))), np.zeros((len(x), len(x)), np.int32)
         for a in range(0, len(x), BLOCK):
-            for b in range(a if same else 0, len(y), BLOCK):
-                found[a : a + BLOCK, b : b + BLOCK], hours[a : a + BLOCK, b : b + BLOCK] = correlations(x[a : a + BLOCK], y[b : b + BLOCK])
-        if same:
-            found, hours = (np.triu(m, 1) + np.triu(m, 1).T for m in (found, hours))
-            np.fill_diagonal(found, np.nan)
-        found[hours < min_hours] = np.nan
-        out = []
-        for mine, theirs, c, n in [(left, right, found, hours)] + ([] if same else [(right, left, found.T, hours.T)]):
-            for i, row in enumerate(c):
-                some = np.flatnonzero(~np.isnan(row))
-                some = some[np.argsort(-row[some], kind="stable")[:peers]]  # rows are in the order of their ids
-                out += [(mine["coin_id"][i], theirs["coin_id"][k], row[k], n[i, k]) for k in some]
+            for b in range(a, len(x), BLOCK):
+                for out, some in zip((found, hours), correlations(x[a : a + BLOCK], x[b : b + BLOCK])):
+                    some = np.triu(some, 1) + np.triu(some, 1).T if a == b else some
+                    out[a : a + BLOCK, b : b + BLOCK], out[b : b + BLOCK, a : a + BLOCK] = some, some.T
+        column = pdf["x"].to_numpy()
+        out, upright = [], pdf["upright"].iloc[0]
+        for i, row in enumerate(found):
+            some = np.flatnonzero(~np.isnan(row) & (hours[i] >= min_hours) & (upright | (column != column[i])) & (np.arange(len(row)) != i))
+            some = some[np.argsort(-row[some], kind="stable")[:peers]]  # rows are in the order of their ids
+            out += [(pdf["coin_id"][i], pdf["coin_id"][k], row[k], hours[i, k]) for k in some]
         return pd.DataFrame(out, columns=["coin_id", "peer_id", "correlation", "hours"])
 
-    kept = pairs.groupBy("i", "j").applyInPandas(best, "coin_id string, peer_id string, correlation double, hours bigint")
+    kept = pairs.groupBy("slope", "line").applyInPandas(best, "coin_id string, peer_id string, correlation double, hours bigint")
     position = F.row_number().over(Window.partitionBy("coin_id").orderBy(F.desc("correlation"), "peer_id"))
     return kept.select("coin_id", position.alias("position"), "peer_id", "correlation", "hours").where(F.col("position") <= peers)
 

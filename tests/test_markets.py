@@ -80,6 +80,32 @@ def test_more_assets_do_not_go_to_more_tasks(spark, monkeypatch):
     assert {r["count"] for r in sent(1000)} == {20}
 
 
+def test_any_two_assets_are_compared_in_one_task(spark):
+    rows = markets.group_pairs(spark.range(150).selectExpr("string(id) AS coin_id", "array(1, 2) AS h", "array(0.5D, 0.1D) AS r")).collect()
+    tasks: dict = {}
+    for r in rows:
+        tasks.setdefault((r.slope, r.line), []).append(r)
+    pairs = [(a.coin_id, b.coin_id) for some in tasks.values() for a in some for b in some if a.coin_id < b.coin_id and (a.upright or a.x != b.x)]
+    assert len(pairs) == len(set(pairs)) == 150 * 149 // 2
+    assert len(rows) == 6 * 150 and max(map(len, tasks.values())) < 60
+
+
+def test_peers_of_returns_with_gaps_and_repeated_hours(spark):
+    """Made-up returns: each asset lacks some hours, and one has an hour twice."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 1, (3, 60))[rng.integers(0, 3, 12)] + rng.normal(0, 1, (12, 60))
+    x[rng.random(x.shape) < 0.3] = np.nan
+    rows = [(f"a{i:02d}", DAY + dt.timedelta(hours=h), float(r)) for i, row in enumerate(x) for h, r in enumerate(row) if not np.isnan(r)]
+    rows += [(*rows[5][:2], rows[5][2] - 1), rows[5], ("short", DAY, 0.5), ("none", DAY, None)]
+    got = {(r.coin_id, r.position): (r.peer_id, r.correlation, r.hours) for r in markets.asset_peers(spark.createDataFrame(rows, "coin_id string, hour timestamp, r double")).collect()}
+    want = {}
+    found, hours = markets.correlations(x, x)
+    for i in range(12):
+        best = sorted((-found[i, k], f"a{k:02d}", hours[i, k]) for k in range(12) if k != i and hours[i, k] >= 24)[:5]
+        want |= {(f"a{i:02d}", n): (peer, -c, common) for n, (c, peer, common) in enumerate(best, 1)}
+    assert len(want) > 40 and got == want
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_alerts_match_reference_sql(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
